@@ -167,25 +167,38 @@ def file_fingerprint(spark: SparkSession, paths: list[str]) -> list[tuple[str, i
     return out
 
 
+def number_lines(raw: DataFrame, file_count: int | None = None) -> DataFrame:
+    """Position of every line in its file from a text scan.
+
+    ``raw`` has ``_path``, ``file_name``, ``line`` and ``_pos``, a
+    monotonically increasing id taken right after the scan. Each gzip file is
+    read whole by one task, so a line's position is its id minus the file's
+    first id. Only the per-file minimum (one row per file) is aggregated and
+    joined back; the lines themselves never move.
+    """
+    first = raw.groupBy("_path").agg(F.min("_pos").alias("_first"))
+    if file_count is not None and file_count <= BROADCAST_FILE_LIMIT:
+        first = F.broadcast(first)
+    return (raw.join(first, "_path")
+               .select("file_name", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line"))
+
+
+def tag_text_scan(text: DataFrame) -> DataFrame:
+    """The columns ``number_lines`` needs, from a ``text`` source scan."""
+    return text.select(F.col("_metadata.file_path").alias("_path"),
+                       F.col("_metadata.file_name").alias("file_name"),
+                       F.col("value").alias("line"),
+                       F.monotonically_increasing_id().alias("_pos"))
+
+
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every line of the given files: file_name, line_no (1-based), line.
 
-    Blank and broken lines are kept. ``line_no`` is the row's offset from the
-    first row its task read from the same file, which is the position in the
-    file because a gzip file is never split.
+    Blank and broken lines are kept.
     """
     if not paths:
         raise ValueError("no archive files to read")
-    raw = (spark.read.text(paths)
-           .select(F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_name").alias("file_name"),
-                   F.col("value").alias("line"),
-                   F.monotonically_increasing_id().alias("_pos")))
-    first = raw.groupBy("_path").agg(F.min("_pos").alias("_first"))
-    if len(paths) <= BROADCAST_FILE_LIMIT:
-        first = F.broadcast(first)
-    return (raw.join(first, "_path")
-               .select("file_name", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line"))
+    return number_lines(tag_text_scan(spark.read.text(paths)), len(paths))
 
 
 def scan_archive(spark: SparkSession, folder: str, dates: list[DateLike]) -> DataFrame:
