@@ -46,8 +46,13 @@ def utc_instant(value: dt.datetime | str) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
+# A repeated key in a JSON object keeps its last value, as JSON readers do.
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Adds ``is_blank`` and ``_event``, the line as a VARIANT when it is a record."""
+    lines.sparkSession.conf.set(DUPLICATE_KEYS_SETTING, "true")
     line = F.col("line")
     return lines.select(
         "*", raw_json.is_blank(line).alias("is_blank"),
