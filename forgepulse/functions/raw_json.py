@@ -11,28 +11,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, Unicode-aware.
-EDGE_SPACE = r"(?U)^\s+|\s+$"
-ONLY_SPACE = r"(?U)^\s*$"
+# The characters Python's str.strip() removes: ASCII white space, the
+# information separators and the Unicode space characters.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
+
+def stripped(line: Column) -> Column:
+    """The line without leading and trailing white space."""
+    return F.trim(line, F.lit(WHITE_SPACE))
 
 
 def is_blank(line: Column) -> Column:
     """Empty or only white space."""
-    return line.rlike(ONLY_SPACE)
+    return stripped(line) == ""
 
 
-def stripped(line: Column) -> Column:
-    return F.regexp_replace(line, EDGE_SPACE, "")
+def parse(text: Column) -> Column:
+    """Stripped text as a VARIANT, NULL when it is not valid JSON."""
+    return F.try_parse_json(text)
+
 
+def is_single_object(text: Column, parsed: Column) -> Column:
+    """Stripped text that parsed and is exactly one JSON object.
 
-def parse_object(line: Column) -> Column:
-    """The line as a VARIANT when it is exactly one JSON object, else NULL."""
-    text = stripped(line)
-    parsed = F.try_parse_json(text)
-    # Wrapping the text in an array with one more element makes any text after
-    # the object (a second value, a stray bracket, garbage) change the length.
+    The parser stops after the first value, so text after it is caught by
+    wrapping the line in an array with one more element: any extra value, a
+    stray bracket or garbage changes the length or fails.
+    """
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.when(text.startswith("{") & parsed.isNotNull() & single, parsed)
+    return text.startswith("{") & parsed.isNotNull() & F.coalesce(single, F.lit(False))
 
 
 def _field(v: Column, path: str) -> Column:

@@ -51,12 +51,32 @@ DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``is_blank`` and ``_event``, the line as a VARIANT when it is a record."""
+    """Adds ``is_blank`` and ``_event``, the line as a VARIANT when it is a record.
+
+    Each line is stripped once and parsed once.
+    """
     lines.sparkSession.conf.set(DUPLICATE_KEYS_SETTING, "true")
-    line = F.col("line")
-    return lines.select(
-        "*", raw_json.is_blank(line).alias("is_blank"),
-        F.when(~raw_json.is_blank(line), raw_json.parse_object(line)).alias("_event"))
+    text = lines.select("*", raw_json.stripped(F.col("line")).alias("_text"))
+    parsed = text.select("*", raw_json.parse(F.col("_text")).alias("_parsed"))
+    record = raw_json.is_single_object(F.col("_text"), F.col("_parsed"))
+    return parsed.select(
+        *lines.columns, (F.col("_text") == "").alias("is_blank"),
+        F.when(record, F.col("_parsed")).alias("_event"))
+
+
+def keep_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows whose boolean column ``flag`` is true, without ``flag``.
+
+    A plain filter on a computed column is moved by the optimizer below the
+    projection that computes it, so the JSON parse behind the flag would run
+    once for the filter and again for the output. Rows leave through a
+    generator of zero or one element instead, which filters are not pushed
+    through, so every expression is evaluated once per line.
+    """
+    cols = [c for c in df.columns if c != flag]
+    one_or_none = F.filter(F.array(F.struct(*cols, F.col(flag).alias(flag))),
+                           lambda r: F.coalesce(r[flag], F.lit(False)))
+    return df.select(F.inline(one_or_none)).drop(flag)
 
 
 def flat_columns(v: Column) -> list[Column]:
@@ -78,8 +98,10 @@ def flat_columns(v: Column) -> list[Column]:
 
 def flatten_events(lines: DataFrame) -> DataFrame:
     """One flat record per line that is exactly one JSON object."""
-    parsed = parse_lines(lines).where(F.col("_event").isNotNull())
-    return parsed.select("file_name", "line_no", *flat_columns(F.col("_event")))
+    parsed = parse_lines(lines).select(
+        "file_name", "line_no", "_event", F.col("_event").isNotNull().alias("_keep"))
+    flat = parsed.select("file_name", "line_no", *flat_columns(F.col("_event")), "_keep")
+    return keep_where(flat, "_keep")
 
 
 def ingest_counts(lines: DataFrame) -> DataFrame:
@@ -159,9 +181,11 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
 
 def ingest_rejects(lines: DataFrame) -> DataFrame:
     """Every line that cannot be loaded, with its reason and exact text."""
-    out = line_outcomes(lines)
-    return (out.where(F.col("outcome").isin(MALFORMED, BAD_TIMESTAMP, OFF_DATE))
-               .select("file_name", "line_no", F.col("outcome").alias("reason"), "line"))
+    out = line_outcomes(lines).select(
+        "file_name", "line_no", F.col("outcome").alias("reason"), "line",
+        F.coalesce(F.col("outcome").isin(MALFORMED, BAD_TIMESTAMP, OFF_DATE),
+                   F.lit(False)).alias("_reject"))
+    return keep_where(out, "_reject")
 
 
 def to_event_rows(typed: DataFrame) -> DataFrame:

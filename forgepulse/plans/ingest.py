@@ -21,7 +21,7 @@ import json
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,17 +151,21 @@ def _run_key(table: str, folder: str, dates: list[dt.date], cap: int, budget: in
 def classify_archive_lines(lines: DataFrame, cap: int) -> DataFrame:
     """Every line with its outcome, records past the per-file cap marked ``capped``.
 
-    Columns: file_name, file_date, line_no, line, outcome and the typed event
-    columns. ``outcome`` is NULL for a loadable row.
+    Columns: file_name, file_date, line_no, line, outcome, record_rank and the
+    typed event columns. ``outcome`` is NULL for a loadable row. Records are
+    ranked within their file in one window over all lines (records and
+    non-records rank separately), so each line is parsed once.
     """
     out = ingest.line_outcomes(lines)
-    is_record = ~F.col("outcome").isin(ingest.BLANK, ingest.MALFORMED) | F.col("outcome").isNull()
-    records = ingest.rank_records(out.where(is_record))
-    kept = records.withColumn(
-        "outcome", F.when(F.col("record_rank") > cap, F.lit("capped")).otherwise(F.col("outcome")))
-    others = out.where(~is_record).withColumn("record_rank", F.lit(None).cast("long"))
-    return kept.unionByName(others).select(
-        "file_name", "file_date", "line_no", "line", "outcome", "record_rank",
+    is_record = ~F.coalesce(F.col("outcome").isin(ingest.BLANK, ingest.MALFORMED), F.lit(False))
+    ranked = out.withColumn("_is_record", is_record).withColumn(
+        "record_rank", F.row_number().over(
+            Window.partitionBy("file_name", "_is_record").orderBy("line_no")).cast("long"))
+    outcome = (F.when(F.col("_is_record") & (F.col("record_rank") > cap), F.lit("capped"))
+               .otherwise(F.col("outcome")))
+    return ranked.select(
+        "file_name", "file_date", "line_no", "line", outcome.alias("outcome"),
+        F.when(F.col("_is_record"), F.col("record_rank")).alias("record_rank"),
         "event_id", "event_type", "actor_login", "repo_name", "repo_owner",
         F.col("_created_ts").alias("created_at"), F.col("_event_dt").alias("event_date"),
         "payload", "public")
