@@ -148,29 +148,62 @@ def _run_key(table: str, folder: str, dates: list[dt.date], cap: int, budget: in
     return hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
-def classify_archive_lines(lines: DataFrame, cap: int) -> DataFrame:
-    """Every line with its outcome, records past the per-file cap marked ``capped``.
+def classify_archive_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its outcome and typed event columns, in one projection.
 
-    Columns: file_name, file_date, line_no, line, outcome, record_rank and the
-    typed event columns. ``outcome`` is NULL for a loadable row. Records are
-    ranked within their file in one window over all lines (records and
-    non-records rank separately), so each line is parsed once.
+    Columns: file_name, file_date, line_no, line, outcome (NULL for a loadable
+    row), is_record and the typed event columns. No shuffle: the per-file cap
+    is applied afterwards by ``apply_cap``.
     """
     out = ingest.line_outcomes(lines)
     is_record = ~F.coalesce(F.col("outcome").isin(ingest.BLANK, ingest.MALFORMED), F.lit(False))
-    ranked = out.withColumn("_is_record", is_record).withColumn(
-        "record_rank", F.row_number().over(
-            Window.partitionBy("file_name", "_is_record").orderBy("line_no")).cast("long"))
-    outcome = (F.when(F.col("_is_record") & (F.col("record_rank") > cap), F.lit("capped"))
-               .otherwise(F.col("outcome")))
-    return ranked.select(
-        "file_name", "file_date", "line_no", "line", outcome.alias("outcome"),
-        F.when(F.col("_is_record"), F.col("record_rank")).alias("record_rank"),
+    return out.select(
+        "file_name", "file_date", "line_no", "line", "outcome", is_record.alias("is_record"),
         "event_id", "event_type", "actor_login", "repo_name", "repo_owner",
         F.col("_created_ts").alias("created_at"), F.col("_event_dt").alias("event_date"),
         "payload", "public")
 
 
+# Settings key of the per-group row limit Spark applies before a window's shuffle.
+WINDOW_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def cap_thresholds(classified: DataFrame, cap: int) -> DataFrame | None:
+    """(file_name, last_kept_line) of every file with more than ``cap`` records.
+
+    Only files over the cap are ranked, on two narrow columns; Spark keeps at
+    most ``cap`` rows per file in each task before the window's shuffle, so a
+    file never moves more than ``cap`` positions. Returns None when no file is
+    over the cap.
+    """
+    spark = classified.sparkSession
+    records = classified.where(F.col("is_record")).select("file_name", "line_no")
+    over = [r["file_name"] for r in records.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > cap).select("file_name").collect()]
+    if not over:
+        return None
+    current = int(spark.conf.get(WINDOW_GROUP_LIMIT, "1000"))
+    spark.conf.set(WINDOW_GROUP_LIMIT, str(max(current, cap)))
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+    kept = records.where(F.col("file_name").isin(over)).withColumn("_rank", rank)
+    return (kept.where(F.col("_rank") <= cap).groupBy("file_name")
+                .agg(F.max("line_no").alias("last_kept_line")))
+
+
+def apply_cap(classified: DataFrame, cap: int) -> DataFrame:
+    """Mark records past the first ``cap`` of their file with outcome ``capped``."""
+    thresholds = cap_thresholds(classified, cap)
+    if thresholds is None:
+        return classified
+    # One row per file over the cap, and files are few (they are listed on the
+    # driver), so the thresholds are broadcast.
+    joined = classified.join(F.broadcast(thresholds), "file_name", "left")
+    past = (F.col("is_record") & F.col("last_kept_line").isNotNull()
+            & (F.col("line_no") > F.col("last_kept_line")))
+    return (joined.withColumn("outcome", F.when(past, F.lit("capped")).otherwise(F.col("outcome")))
+                  .drop("last_kept_line").select(*classified.columns))
+
+
 def _date_counts(classified: DataFrame) -> dict[dt.date, dict[str, int]]:
     """Per file date: the number of lines of each outcome (a few rows per date)."""
     outcome = F.coalesce(F.col("outcome"), F.lit("good"))
@@ -216,8 +249,8 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
         if with_files:
             lines = archive.read_lines(spark, [p for d in with_files for p in listing[d]])
             classified_path = f"{attempt}/classified"
-            classify_archive_lines(lines, cap).write.partitionBy("file_date").parquet(classified_path)
-            classified = spark.read.parquet(classified_path)
+            classify_archive_lines(lines).write.partitionBy("file_date").parquet(classified_path)
+            classified = apply_cap(spark.read.parquet(classified_path), cap)
             counts = _date_counts(classified)
             quarantine_rejects(
                 classified.where(F.col("outcome").isin(

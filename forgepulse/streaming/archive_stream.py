@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.operators import ingest, marts, staging
 from forgepulse.plans.ingest import (DEFAULT_LOADED_AT, LOADED, NO_ROWS, OVER_BUDGET, DateOutcome,
-                                     classify_archive_lines, verify_loaded)
+                                     apply_cap, classify_archive_lines, verify_loaded)
 from forgepulse.schemas import EVENT_COLUMNS
 from forgepulse.sources import archive, sinks
 
@@ -106,7 +106,7 @@ class ArchiveStreamIngest:
         if self.storage.exists(self._done_marker(batch_id)):
             return
         lines = _numbered(batch).where(archive.file_date(F.col("file_name")).isNotNull())
-        _commit_once(self.storage, classify_archive_lines(lines, self.cap),
+        _commit_once(self.storage, classify_archive_lines(lines),
                      f"{self.classified_folder}/batch={batch_id}", f"{self.work}/attempts",
                      "file_date")
         self.storage.write_text(self._done_marker(batch_id), "done")
@@ -146,7 +146,8 @@ class ArchiveStreamIngest:
         generation = int(record.get("generation", 0)) + 1
         step = f"{self.work}/publish/{day.isoformat()}/{generation}"
         paths = [f"{self.classified_folder}/batch={b}/file_date={day.isoformat()}" for b in batches]
-        rows = self.spark.read.option("basePath", self.classified_folder).parquet(*paths)
+        rows = apply_cap(self.spark.read.option("basePath", self.classified_folder).parquet(*paths),
+                         self.cap)
         outcome_col = F.coalesce(F.col("outcome"), F.lit("good"))
         counts = {r["o"]: int(r["n"]) for r in rows.groupBy(outcome_col.alias("o"))
                   .agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -176,3 +176,26 @@ def test_csv_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]) as f:
         assert f.readline().strip() == "event_type,ratio"
+
+
+def test_cap_in_the_load(spark, table, scratch):
+    folder = os.path.join(scratch, "archive")
+    af.write_file(folder, "2024-01-02-01.json.gz", [
+        af.line("a", "2024-01-02T01:00:00Z"), "{broken", af.line("b", ""),
+        af.line("c", "2024-01-02T01:00:02Z"), af.line("d", "2024-01-02T01:00:03Z")])
+    af.write_file(folder, "2024-01-02-02.json.gz", [af.line("e", "2024-01-02T02:00:00Z")])
+    outcomes = ingest_jobs.load_archive_dates(spark, folder, table, [D2], cap=2,
+                                              work_folder=os.path.join(scratch, "w"))
+    o = outcomes[0]
+    assert (o.status, o.records, o.bad_records, o.rows_loaded) == ("loaded", 3, 1, 2)
+    ids = {r[0] for r in sinks.read_event_table(spark, table).where(F.col("event_date") == D2)
+           .select("event_id").collect()}
+    assert ids == {"a", "e"}
+
+
+def test_cap_thresholds_limit_before_the_shuffle(spark):
+    rows = [("f1", i, i % 3 != 0) for i in range(1, 50)] + [("f2", 1, True)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, is_record boolean")
+    thresholds = ingest_jobs.cap_thresholds(df, 5)
+    assert [(r[0], r[1]) for r in thresholds.collect()] == [("f1", 7)]
+    assert "WindowGroupLimit" in thresholds._jdf.queryExecution().executedPlan().toString()
