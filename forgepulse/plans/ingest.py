@@ -168,36 +168,40 @@ def classify_archive_lines(lines: DataFrame) -> DataFrame:
 WINDOW_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def cap_thresholds(classified: DataFrame, cap: int) -> DataFrame | None:
-    """(file_name, last_kept_line) of every file with more than ``cap`` records.
+def files_over_cap(classified: DataFrame, cap: int) -> list[str]:
+    """Files with more than ``cap`` records (one small aggregate, one row per file)."""
+    records = classified.where(F.col("is_record"))
+    counts = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+    return [r["file_name"] for r in counts.where(F.col("n") > cap).select("file_name").collect()]
 
-    Only files over the cap are ranked, on two narrow columns; Spark keeps at
+
+def cap_thresholds(classified: DataFrame, cap: int, files: list[str]) -> DataFrame:
+    """(file_name, last_kept_line) of the given files: the line of their cap-th record.
+
+    Only these files are ranked, on two narrow columns, and Spark keeps at
     most ``cap`` rows per file in each task before the window's shuffle, so a
-    file never moves more than ``cap`` positions. Returns None when no file is
-    over the cap.
+    file never moves more than ``cap`` positions.
     """
     spark = classified.sparkSession
-    records = classified.where(F.col("is_record")).select("file_name", "line_no")
-    over = [r["file_name"] for r in records.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > cap).select("file_name").collect()]
-    if not over:
-        return None
     current = int(spark.conf.get(WINDOW_GROUP_LIMIT, "1000"))
     spark.conf.set(WINDOW_GROUP_LIMIT, str(max(current, cap)))
+    records = (classified.where(F.col("is_record") & F.col("file_name").isin(files))
+               .select("file_name", "line_no"))
     rank = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
-    kept = records.where(F.col("file_name").isin(over)).withColumn("_rank", rank)
-    return (kept.where(F.col("_rank") <= cap).groupBy("file_name")
-                .agg(F.max("line_no").alias("last_kept_line")))
+    return (records.withColumn("_rank", rank).where(F.col("_rank") <= cap)
+                   .groupBy("file_name").agg(F.max("line_no").alias("last_kept_line")))
 
 
 def apply_cap(classified: DataFrame, cap: int) -> DataFrame:
     """Mark records past the first ``cap`` of their file with outcome ``capped``."""
-    thresholds = cap_thresholds(classified, cap)
-    if thresholds is None:
+    files = files_over_cap(classified, cap)
+    if not files:
         return classified
-    # One row per file over the cap, and files are few (they are listed on the
-    # driver), so the thresholds are broadcast.
-    joined = classified.join(F.broadcast(thresholds), "file_name", "left")
+    thresholds = cap_thresholds(classified, cap, files)
+    # One row per file over the cap; their number is known, which bounds what
+    # is broadcast.
+    side = F.broadcast(thresholds) if len(files) <= archive.BROADCAST_FILE_LIMIT else thresholds
+    joined = classified.join(side, "file_name", "left")
     past = (F.col("is_record") & F.col("last_kept_line").isNotNull()
             & (F.col("line_no") > F.col("last_kept_line")))
     return (joined.withColumn("outcome", F.when(past, F.lit("capped")).otherwise(F.col("outcome")))

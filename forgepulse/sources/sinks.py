@@ -97,15 +97,18 @@ def partition_dir(table: str, column: str, value: DateLike) -> str:
 # Writing
 
 
-def clustered(df: DataFrame, partition_by: str, cluster_by: list[str]) -> DataFrame:
+def clustered(df: DataFrame, partition_by: str, cluster_by: list[str],
+              tie_breaker: str | None = None) -> DataFrame:
     """Rows range-partitioned and sorted on (partition column, clustering keys).
 
     Range partitioning samples the keys, so a hot date or repository is split
     across tasks instead of landing on one, and each task writes a few sorted
-    files per date. Parquet row-group statistics on the sorted keys then let
-    lookups by date and key skip most of the data.
+    files per date. ``tie_breaker`` (a fine-grained column such as the event
+    time) is appended to the range keys so that even one hot key group, say a
+    bot in one repository on one day, is split across tasks. Parquet row-group
+    statistics on the sorted keys let lookups by date and key skip data.
     """
-    keys = [partition_by, *cluster_by]
+    keys = [partition_by, *cluster_by] + ([tie_breaker] if tie_breaker else [])
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
@@ -113,7 +116,8 @@ def write_clustered(df: DataFrame, path: str, partition_by: str = "event_date",
                     cluster_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write a day-partitioned table clustered on ``cluster_by`` inside each day."""
     keys = EVENT_CLUSTER_KEYS if cluster_by is None else cluster_by
-    clustered(df, partition_by, keys).write.mode(mode).partitionBy(partition_by).parquet(path)
+    tie = "created_at" if cluster_by is None and "created_at" in df.columns else None
+    clustered(df, partition_by, keys, tie).write.mode(mode).partitionBy(partition_by).parquet(path)
 
 
 def read_event_table(spark: SparkSession, table: str) -> DataFrame:

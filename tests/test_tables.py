@@ -196,6 +196,8 @@ def test_cap_in_the_load(spark, table, scratch):
 def test_cap_thresholds_limit_before_the_shuffle(spark):
     rows = [("f1", i, i % 3 != 0) for i in range(1, 50)] + [("f2", 1, True)]
     df = spark.createDataFrame(rows, "file_name string, line_no long, is_record boolean")
-    thresholds = ingest_jobs.cap_thresholds(df, 5)
+    files = ingest_jobs.files_over_cap(df, 5)
+    assert files == ["f1"]
+    thresholds = ingest_jobs.cap_thresholds(df, 5, files)
     assert [(r[0], r[1]) for r in thresholds.collect()] == [("f1", 7)]
     assert "WindowGroupLimit" in thresholds._jdf.queryExecution().executedPlan().toString()
