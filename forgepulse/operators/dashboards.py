@@ -227,6 +227,18 @@ def ai_adoption(timeline: DataFrame) -> DataFrame:
     ).orderBy("event_date")
 
 
+def weekly_ai_share(stg: DataFrame) -> DataFrame:
+    """Per Sunday-start week: all events, AI events, other events and the AI percentage."""
+    counts = stg.groupBy("event_week").agg(
+        F.count(F.lit(1)).alias("total_events"),
+        F.count_if(F.col("is_ai_agent")).alias("ai_events"),
+        F.count_if(~F.col("is_ai_agent")).alias("human_events"),
+        F.count_distinct(F.when(F.col("is_ai_agent"), F.col("actor_login"))).alias("ai_logins"))
+    pct = F.round(F.try_divide(F.col("ai_events").cast("double"), F.col("total_events")) * 100.0, 2)
+    return counts.select("event_week", "total_events", "ai_events", "human_events",
+                         pct.alias("ai_percentage"), "ai_logins").orderBy("event_week")
+
+
 def ai_vs_human(timeline: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
     """AI and non-AI events in the window and the AI share in percent."""
     sums = last_n_days(timeline, "event_date", days, as_of).agg(

@@ -251,6 +251,21 @@ FROM ai_ratio_timeline ORDER BY event_date
 """, "ai_ratio_timeline")
 
 
+def weekly_ai_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The AI share of activity per Sunday-start week, over the whole table."""
+    return dash.weekly_ai_share(_staged(spark, tables_dir))
+
+
+WEEKLY_AI_SHARE_SQL = rs.with_staged("""
+SELECT event_week, CAST(count(*) AS BIGINT) AS total_events,
+  CAST(count_if(is_ai_agent) AS BIGINT) AS ai_events,
+  CAST(count_if(NOT is_ai_agent) AS BIGINT) AS human_events,
+  round(CAST(count_if(is_ai_agent) AS DOUBLE) / nullif(count(*), 0) * 100, 2) AS ai_percentage,
+  CAST(count(DISTINCT CASE WHEN is_ai_agent THEN actor_login END) AS BIGINT) AS ai_logins
+FROM staged_events GROUP BY event_week ORDER BY event_week
+""")
+
+
 def ai_vs_human(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                 days: int = 7) -> DataFrame:
     return dash.ai_vs_human(marts.ai_ratio_timeline(_staged(spark, tables_dir)), as_of, days)
