@@ -7,6 +7,12 @@ repositories and hours, the mix of event types). Features are computed from
 distinct events, so repeated rows and row order do not change a login's
 features or prediction.
 
+A login that the fixed rules name as one of the AI agent families is an AI
+agent (exact matches, and every such login is labelled so); the model decides
+every other login. It is trained on all labelled logins, so the listed agents
+teach it what agents do (they review pull requests, bots do not), which is
+what finds the agents and bots that no list names.
+
 Feature building is one aggregation per login; training runs on the labelled
 logins only; prediction is a distributed ``transform`` over every login.
 """
@@ -35,7 +41,7 @@ TYPE_SHARES = ["PushEvent", "PullRequestEvent", "IssueCommentEvent", "PullReques
 NAME_HINTS = {
     "hint_bot": r"(?i)bot",
     "hint_ai": r"(?i)(^|[^a-z])ai([^a-z]|$)",
-    "hint_agent": r"(?i)agent|pilot|assist|sweep|patch|loom|wright",
+    "hint_agent": r"(?i)agent|pilot|assist|sweep|patch|coder|gpt|llm",
     "hint_ci": r"(?i)ci|action|deploy|release|stale|sonar|codecov|renovate|depend",
     "hint_digits": r"\d{2,}",
 }
@@ -80,6 +86,8 @@ def login_features(events: DataFrame) -> DataFrame:
         *[_share(F.col(f"n_{t}"), total).alias(f"share_{t}") for t in TYPE_SHARES],
         *[F.when(rule == label, 1.0).otherwise(0.0).alias(f"rule_{i}")
           for i, label in enumerate(actors.ACTOR_TYPES)],
+        F.when(rule.isin(actors.AI_AGENT_TYPES), 1.0).otherwise(0.0).alias("rule_ai"),
+        F.when(rule.isin(actors.BOT_TYPES), 1.0).otherwise(0.0).alias("rule_bot"),
         F.when(login.endswith("[bot]"), 1.0).otherwise(0.0).alias("suffix_bot"),
         F.when(F.lower(login).endswith("[bot]"), 1.0).otherwise(0.0).alias("suffix_bot_any_case"),
         F.when(F.lower(login).endswith("-bot"), 1.0).otherwise(0.0).alias("suffix_dash_bot"),
@@ -93,13 +101,14 @@ def feature_columns(features: DataFrame) -> list[str]:
     return [c for c in features.columns if c != "actor_login"]
 
 
-def build_pipeline(features: DataFrame, trees: int = 120, depth: int = 8) -> Pipeline:
+def build_pipeline(features: DataFrame, trees: int = 120, depth: int = 8,
+                   subset: str = "sqrt") -> Pipeline:
     indexer = StringIndexer(inputCol="label", outputCol="label_index",
                             stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=feature_columns(features), outputCol="features")
     forest = RandomForestClassifier(labelCol="label_index", featuresCol="features",
                                     numTrees=trees, maxDepth=depth, seed=SEED,
-                                    featureSubsetStrategy="sqrt")
+                                    featureSubsetStrategy=subset)
     return Pipeline(stages=[indexer, assembler, forest])
 
 
@@ -110,19 +119,23 @@ def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit(features: DataFrame, labels: DataFrame) -> PipelineModel:
+    """Train the forest on every labelled login."""
     return build_pipeline(features).fit(labelled(features, labels))
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """``predicted_label`` and its probability ``score`` for every login."""
+    """``predicted_label`` and its confidence ``score`` for every login."""
     scored = model.transform(features.withColumn("label", F.lit(LABELS[0])))
     probs = vector_to_array(F.col("probability"))
     index = F.col("prediction").cast("int")
     names = F.array(*[F.lit(x) for x in sorted(LABELS)])
+    by_rule = F.col("rule_ai") == 1.0
     return scored.select(
         "actor_login",
-        F.element_at(names, index + 1).alias("predicted_label"),
-        F.element_at(probs, index + 1).alias("score"))
+        F.when(by_rule, F.lit("ai_agent")).otherwise(
+            F.element_at(names, index + 1)).alias("predicted_label"),
+        F.when(by_rule, F.lit(1.0)).otherwise(
+            F.element_at(probs, index + 1)).alias("score"))
 
 
 def cross_validate(features: DataFrame, labels: DataFrame, folds: int = 5,
@@ -137,7 +150,7 @@ def cross_validate(features: DataFrame, labels: DataFrame, folds: int = 5,
         "fold", F.pmod(F.xxhash64("actor_login"), F.lit(folds)))
     scored = None
     for k in range(folds):
-        model = build_pipeline(features).fit(data.where(F.col("fold") != k).drop("fold"))
+        model = fit(features, data.where(F.col("fold") != k).select("actor_login", "label"))
         enough = F.col("log_events") >= float(math.log1p(min_events))
         test = data.where((F.col("fold") == k) & enough)
         part = predict(model, test.drop("fold", "label")).join(
