@@ -196,3 +196,26 @@ def test_manifest(spark):
     assert len(rows) == 24
     assert {r["target_date"] for r in rows} == {dt.date(2023, 12, 31)}
     assert sorted(r["file_name"] for r in rows)[5] == "2023-12-31-05.json.gz"
+
+
+def test_ndjson_round_trip(spark, scratch):
+    import os
+    from forgepulse.schemas import FLAT_COLUMNS, FLAT_RECORD
+    from forgepulse.sources import sinks
+    # Made-up lines with odd values: unicode, quotes, an embedded newline,
+    # an empty date and a null payload.
+    texts = [variant(), variant(id="ü\"x\"", type="Push\nEvent"), variant(created_at=_ABSENT),
+             variant(payload=None), variant(repo={"name": "a/" + "b" * 300})]
+    flat = ingest.flatten_events(lines_frame(spark, texts))
+    path = os.path.join(scratch, "ndjson")
+    sinks.write_ndjson(flat, path, "event_date")
+    back = sinks.read_ndjson(spark, path, FLAT_RECORD).select(*FLAT_COLUMNS)
+
+    def norm(rows):
+        return sorted((tuple(json.loads(v) if k == "payload" and v is not None else v
+                             for k, v in r.asDict().items()) for r in rows), key=repr)
+    assert norm(back.collect()) == norm(flat.collect())
+    folders = sorted(os.listdir(path))
+    assert any(f.startswith("date_folder=2024-01-06") for f in folders)
+    assert all(n.endswith(".json.gz") for f in folders if f.startswith("date_folder=")
+               for n in os.listdir(os.path.join(path, f)) if n.startswith("part-"))
