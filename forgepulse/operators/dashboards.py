@@ -58,6 +58,22 @@ def hour_heatmap(df: DataFrame, key: str, hour: str = "event_hour") -> DataFrame
     ])
 
 
+def share_of_total(df: DataFrame, measure: str, name: str = "share") -> DataFrame:
+    """Each row's share of the grand total of ``measure``.
+
+    ``df`` is an aggregated result; the total is a one-row global aggregate
+    joined back by broadcast, so no window gathers the rows in one task.
+    """
+    total = df.agg(F.sum(measure).alias("__total"))
+    return with_scalar(df, total).select(
+        *df.columns, F.try_divide(F.col(measure).cast("double"), F.col("__total")).alias(name))
+
+
+def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """A few rows; sorted first when an order is given, so the rows are stable."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def moving_average(df: DataFrame, keys: list[str], date_col: str, measure: str,
                    days: int = 7) -> Column:
     """Mean of ``measure`` over the series' rows in the trailing ``days`` dates.
@@ -166,6 +182,21 @@ def apply_controls(stg: DataFrame, start: DateLike, end: DateLike,
 # AI agents
 
 
+def blend_ai_ratio(agent_stats: DataFrame, daily_stats: DataFrame) -> DataFrame:
+    """Per date: AI events over all events, from the two marts.
+
+    Each side is summed to one row per date first, so the join is one-to-one;
+    the AI side is left-joined to the totals and a date without AI rows has 0.
+    """
+    ai = agent_stats.groupBy("stats_date").agg(F.sum("total_events").alias("ai_events"))
+    total = daily_stats.groupBy("stats_date").agg(F.sum("total_events").alias("total_events"))
+    joined = total.join(ai, "stats_date", "left").select(
+        "stats_date", F.coalesce(F.col("ai_events"), F.lit(0)).cast("long").alias("ai_events"),
+        "total_events")
+    return joined.withColumn(
+        "ai_ratio", F.try_divide(F.col("ai_events").cast("double"), F.col("total_events")))
+
+
 def ai_scorecards(agent_stats: DataFrame, daily_stats: DataFrame, as_of: DateLike,
                   days: int = 30) -> DataFrame:
     """One row: AI events, families seen, repo-family-days and the AI share."""

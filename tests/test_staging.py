@@ -105,3 +105,21 @@ def test_agent_stats_sum_to_timeline(spark, medium):
     for day, t in timeline.items():
         assert per_day.get(day, 0) == t["ai_events"]
         assert t["ai_events"] + t["human_events"] == t["total_events"]
+
+
+def test_blend_share_and_preview(spark, medium):
+    from forgepulse.operators import dashboards
+    from forgepulse.plans import models
+    stg = models.staged(spark, medium)
+    blended = {r["stats_date"]: r for r in dashboards.blend_ai_ratio(
+        marts.ai_agent_stats(stg), marts.daily_stats(stg)).collect()}
+    timeline = {r["event_date"]: r for r in marts.ai_ratio_timeline(stg).collect()}
+    assert set(blended) == set(timeline)
+    for day, t in timeline.items():
+        assert blended[day]["ai_events"] == t["ai_events"]
+        assert blended[day]["total_events"] == t["total_events"]
+    counts = stg.groupBy("actor_type").count()
+    shares = dashboards.share_of_total(counts, "count").collect()
+    assert abs(sum(r["share"] for r in shares) - 1.0) < 1e-9
+    first = dashboards.preview(counts, 3, ["actor_type"]).collect()
+    assert [r["actor_type"] for r in first] == sorted(r["actor_type"] for r in counts.collect())[:3]
