@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.operators import marts, quality, staging
 from forgepulse.plans import models
-from forgepulse.plans import reference_sql as rs
+from forgepulse.plans import sql_statements as rs
 from forgepulse.sources.tables import DateLike, read_table
 
 

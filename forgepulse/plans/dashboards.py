@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.operators import dashboards as dash
 from forgepulse.operators import marts
 from forgepulse.plans import models
-from forgepulse.plans import reference_sql as rs
+from forgepulse.plans import sql_statements as rs
 from forgepulse.sources.tables import DateLike, lookup_events, table_path
 
 # Dashboards are evaluated as of this date unless told otherwise.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.operators import marts, staging
-from forgepulse.plans import reference_sql as rs
+from forgepulse.plans import sql_statements as rs
 from forgepulse.sources.tables import read_table
 
 EVENTS_TABLE = "loaded_events"
