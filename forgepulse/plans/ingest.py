@@ -148,6 +148,20 @@ def _run_key(table: str, folder: str, dates: list[dt.date], cap: int, budget: in
     return hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
+def spread_for_parse(lines: DataFrame, file_count: int) -> DataFrame:
+    """Spread lines over the cluster's task slots before the JSON parse.
+
+    Gzip files are read by one task each, so a daily load of 24 files would
+    parse on 24 cores however large the cluster. When there are fewer files
+    than slots, the lines (already numbered) are hash-partitioned on
+    (file_name, line_no), a deterministic layout that retries reproduce.
+    """
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if file_count >= slots:
+        return lines
+    return lines.repartition(slots, "file_name", "line_no")
+
+
 def classify_archive_lines(lines: DataFrame) -> DataFrame:
     """Every line with its outcome and typed event columns, in one projection.
 
@@ -251,7 +265,8 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
         outcomes = {d: DateOutcome(d, files_read=len(listing[d])) for d in todo}
         with_files = [d for d in todo if listing[d]]
         if with_files:
-            lines = archive.read_lines(spark, [p for d in with_files for p in listing[d]])
+            paths = [p for d in with_files for p in listing[d]]
+            lines = spread_for_parse(archive.read_lines(spark, paths), len(paths))
             classified_path = f"{attempt}/classified"
             classify_archive_lines(lines).write.partitionBy("file_date").parquet(classified_path)
             classified = apply_cap(spark.read.parquet(classified_path), cap)

@@ -33,7 +33,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.operators import ingest, marts, staging
 from forgepulse.plans.ingest import (DEFAULT_LOADED_AT, LOADED, NO_ROWS, OVER_BUDGET, DateOutcome,
-                                     apply_cap, classify_archive_lines, verify_loaded)
+                                     apply_cap, classify_archive_lines, spread_for_parse,
+                                     verify_loaded)
 from forgepulse.schemas import EVENT_COLUMNS
 from forgepulse.sources import archive, sinks
 
@@ -106,6 +107,7 @@ class ArchiveStreamIngest:
         if self.storage.exists(self._done_marker(batch_id)):
             return
         lines = _numbered(batch).where(archive.file_date(F.col("file_name")).isNotNull())
+        lines = spread_for_parse(lines, 1)
         _commit_once(self.storage, classify_archive_lines(lines),
                      f"{self.classified_folder}/batch={batch_id}", f"{self.work}/attempts",
                      "file_date")
