@@ -266,10 +266,11 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
         with_files = [d for d in todo if listing[d]]
         if with_files:
             paths = [p for d in with_files for p in listing[d]]
-            lines = spread_for_parse(archive.read_lines(spark, paths), len(paths))
+            lines = spread_for_parse(archive.read_lines_in_order(spark, paths), len(paths))
             classified_path = f"{attempt}/classified"
             classify_archive_lines(lines).write.partitionBy("file_date").parquet(classified_path)
-            classified = apply_cap(spark.read.parquet(classified_path), cap)
+            classified = apply_cap(archive.positions_from_order(
+                spark.read.parquet(classified_path), len(paths)), cap)
             counts = _date_counts(classified)
             quarantine_rejects(
                 classified.where(F.col("outcome").isin(

@@ -191,6 +191,35 @@ def tag_text_scan(text: DataFrame) -> DataFrame:
                        F.monotonically_increasing_id().alias("_pos"))
 
 
+def read_lines_in_order(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every line of the given files with an id that increases in file order.
+
+    ``line_no`` here is a monotonically increasing id, not yet a position: it
+    orders the lines of a file and is turned into a 1-based position by
+    ``positions_from_order`` once the lines have been written, which spares
+    reading (and decompressing) every file a second time.
+    """
+    if not paths:
+        raise ValueError("no archive files to read")
+    return tag_text_scan(spark.read.text(paths)).select(
+        "file_name", F.col("_pos").alias("line_no"), "line")
+
+
+def positions_from_order(df: DataFrame, file_count: int | None = None) -> DataFrame:
+    """Replace the ordering id ``line_no`` by the 1-based position in the file.
+
+    Only ``file_name`` and ``line_no`` are read to find each file's first id,
+    one row per file, which is joined back (broadcast when the file count is
+    known to be bounded).
+    """
+    first = df.groupBy("file_name").agg(F.min("line_no").alias("_first"))
+    if file_count is not None and file_count <= BROADCAST_FILE_LIMIT:
+        first = F.broadcast(first)
+    return (df.join(first, "file_name")
+              .withColumn("line_no", F.col("line_no") - F.col("_first") + 1)
+              .drop("_first").select(*df.columns))
+
+
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every line of the given files: file_name, line_no (1-based), line.
 

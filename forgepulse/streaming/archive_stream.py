@@ -67,13 +67,15 @@ def _commit_once(storage: sinks.Storage, df: DataFrame, final: str, attempts: st
     storage.move(attempt, final)
 
 
-def _numbered(batch: DataFrame) -> DataFrame:
-    """Lines of a micro-batch with their position in their file."""
-    tagged = batch.select(F.col("_metadata.file_path").alias("_path"),
-                          F.col("_metadata.file_name").alias("file_name"),
-                          F.col("value").alias("line"),
-                          F.monotonically_increasing_id().alias("_pos"))
-    return archive.number_lines(tagged)
+def _in_order(batch: DataFrame) -> DataFrame:
+    """Lines of a micro-batch with an id that increases in file order.
+
+    Positions are derived from it when the date is published; a file always
+    lies whole in one micro-batch.
+    """
+    return batch.select(F.col("_metadata.file_name").alias("file_name"),
+                        F.monotonically_increasing_id().alias("line_no"),
+                        F.col("value").alias("line"))
 
 
 # --------------------------------------------------------------------------
@@ -106,7 +108,7 @@ class ArchiveStreamIngest:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.storage.exists(self._done_marker(batch_id)):
             return
-        lines = _numbered(batch).where(archive.file_date(F.col("file_name")).isNotNull())
+        lines = _in_order(batch).where(archive.file_date(F.col("file_name")).isNotNull())
         lines = spread_for_parse(lines, 1)
         _commit_once(self.storage, classify_archive_lines(lines),
                      f"{self.classified_folder}/batch={batch_id}", f"{self.work}/attempts",
@@ -148,8 +150,8 @@ class ArchiveStreamIngest:
         generation = int(record.get("generation", 0)) + 1
         step = f"{self.work}/publish/{day.isoformat()}/{generation}"
         paths = [f"{self.classified_folder}/batch={b}/file_date={day.isoformat()}" for b in batches]
-        rows = apply_cap(self.spark.read.option("basePath", self.classified_folder).parquet(*paths),
-                         self.cap)
+        read = self.spark.read.option("basePath", self.classified_folder).parquet(*paths)
+        rows = apply_cap(archive.positions_from_order(read), self.cap)
         outcome_col = F.coalesce(F.col("outcome"), F.lit("good"))
         counts = {r["o"]: int(r["n"]) for r in rows.groupBy(outcome_col.alias("o"))
                   .agg(F.count(F.lit(1)).alias("n")).collect()}
