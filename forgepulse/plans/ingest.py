@@ -355,8 +355,17 @@ def outcome_report(spark: SparkSession, outcomes: list[DateOutcome]) -> DataFram
 def daily_archive_ingest(spark: SparkSession, archive_folder: str, table: str,
                          run_dates: list[DateLike], loaded_at: dt.datetime = DEFAULT_LOADED_AT,
                          cap: int = ingest.DEFAULT_CAP, lag_days: int = 1,
-                         work_folder: str | None = None) -> list[DateOutcome]:
-    """The scheduled job: load the archive of each run date's previous day."""
+                         work_folder: str | None = None,
+                         raise_on_failure: bool = False) -> list[DateOutcome]:
+    """The scheduled job: load the archive of each run date's previous day.
+
+    With ``raise_on_failure`` a date that could not be loaded (no file, over
+    the bad-record budget, no loadable row) fails the job after the other
+    dates are loaded, so a scheduler sees it and can run the date again.
+    """
     targets = [as_date(r) - dt.timedelta(days=lag_days) for r in run_dates]
-    return load_archive_dates(spark, archive_folder, table, targets, loaded_at, cap,
-                              work_folder=work_folder)
+    outcomes = load_archive_dates(spark, archive_folder, table, targets, loaded_at, cap,
+                                  work_folder=work_folder)
+    if raise_on_failure and any(o.status != LOADED for o in outcomes):
+        raise LoadFailed(outcomes)
+    return outcomes
