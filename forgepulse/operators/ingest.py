@@ -115,6 +115,21 @@ def ingest_counts(lines: DataFrame) -> DataFrame:
         F.count_if(is_record).alias("records"))
 
 
+# Settings key of the per-group row limit Spark applies before a window's shuffle.
+WINDOW_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def allow_group_limit(spark, n: int) -> None:
+    """Let Spark cut each group to its first ``n`` rows before a ranking window.
+
+    With ``rank <= n`` over a window, Spark keeps at most ``n`` rows per group
+    in every task before the shuffle, but only for ``n`` up to this setting.
+    """
+    current = int(spark.conf.get(WINDOW_GROUP_LIMIT, "1000"))
+    if n > current:
+        spark.conf.set(WINDOW_GROUP_LIMIT, str(n))
+
+
 def rank_records(flat: DataFrame) -> DataFrame:
     """Adds ``record_rank``, the 1-based rank of a record in its file by line."""
     w = Window.partitionBy("file_name").orderBy("line_no")
@@ -122,7 +137,12 @@ def rank_records(flat: DataFrame) -> DataFrame:
 
 
 def cap_per_file(flat: DataFrame, n: int = DEFAULT_CAP) -> DataFrame:
-    """The first ``n`` records of each file in file order, with their rank."""
+    """The first ``n`` records of each file in file order, with their rank.
+
+    Each file moves at most ``n`` rows per task into the ranking window, so a
+    file holding a large share of all lines does not load one task with it.
+    """
+    allow_group_limit(flat.sparkSession, n)
     return rank_records(flat).where(F.col("record_rank") <= n)
 
 

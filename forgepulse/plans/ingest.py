@@ -178,10 +178,6 @@ def classify_archive_lines(lines: DataFrame) -> DataFrame:
         "payload", "public")
 
 
-# Settings key of the per-group row limit Spark applies before a window's shuffle.
-WINDOW_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
-
-
 def files_over_cap(classified: DataFrame, cap: int) -> list[str]:
     """Files with more than ``cap`` records (one small aggregate, one row per file)."""
     records = classified.where(F.col("is_record"))
@@ -196,9 +192,7 @@ def cap_thresholds(classified: DataFrame, cap: int, files: list[str]) -> DataFra
     most ``cap`` rows per file in each task before the window's shuffle, so a
     file never moves more than ``cap`` positions.
     """
-    spark = classified.sparkSession
-    current = int(spark.conf.get(WINDOW_GROUP_LIMIT, "1000"))
-    spark.conf.set(WINDOW_GROUP_LIMIT, str(max(current, cap)))
+    ingest.allow_group_limit(classified.sparkSession, cap)
     records = (classified.where(F.col("is_record") & F.col("file_name").isin(files))
                .select("file_name", "line_no"))
     rank = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))

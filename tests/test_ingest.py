@@ -219,3 +219,11 @@ def test_ndjson_round_trip(spark, scratch):
     assert any(f.startswith("date_folder=2024-01-06") for f in folders)
     assert all(n.endswith(".json.gz") for f in folders if f.startswith("date_folder=")
                for n in os.listdir(os.path.join(path, f)) if n.startswith("part-"))
+
+
+def test_cap_limits_each_file_before_the_shuffle(spark):
+    texts = [variant(id=str(i)) for i in range(30)]
+    flat = ingest.flatten_events(lines_frame(spark, texts))
+    kept = ingest.cap_per_file(flat, 2000)
+    assert "WindowGroupLimit" in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 30
