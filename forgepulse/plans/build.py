@@ -74,6 +74,27 @@ def publish_table(df: DataFrame, path: str, spec: ModelSpec) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def materialize(df: DataFrame, name: str, kind: str, folder: str | None = None,
+                partition_by: str | None = None, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    """Publish a model as a temporary view or as a fully rebuilt table.
+
+    A view stays lazy; a table is written below ``folder`` partitioned by
+    ``partition_by`` and clustered on ``cluster_by``. Either way the model is
+    registered under ``name`` for SQL and returned.
+    """
+    if kind == "view":
+        published = df
+    elif kind == "table":
+        if folder is None or partition_by is None:
+            raise ValueError("a table needs a folder and a partition column")
+        published = publish_table(df, mart_path(folder, name),
+                                  ModelSpec(name, kind, partition_by, tuple(cluster_by)))
+    else:
+        raise ValueError(f"unknown kind {kind}")
+    published.createOrReplaceTempView(name)
+    return published
+
+
 def model_build(events: DataFrame, folder: str, run_checks: bool = True
                 ) -> tuple[DataFrame, DataFrame | None, dict[str, DataFrame]]:
     """Build and publish all models from the event table.
@@ -84,15 +105,10 @@ def model_build(events: DataFrame, folder: str, run_checks: bool = True
     spark = events.sparkSession
     published: dict[str, DataFrame] = {}
     stg = staging.staged_events(events)
-    stg.createOrReplaceTempView("staged_events")
-    published["staged_events"] = stg
-    for spec in TABLE_SPECS:
-        published[spec.name] = publish_table(MART_BUILDERS[spec.name](stg),
-                                             mart_path(folder, spec.name), spec)
-        published[spec.name].createOrReplaceTempView(spec.name)
-    timeline = marts.ai_ratio_timeline(stg)
-    timeline.createOrReplaceTempView("ai_ratio_timeline")
-    published["ai_ratio_timeline"] = timeline
+    for spec in MODEL_SPECS:
+        df = stg if spec.name == "staged_events" else MART_BUILDERS[spec.name](stg)
+        published[spec.name] = materialize(df, spec.name, spec.kind, folder,
+                                           spec.partition_column, spec.cluster_columns)
 
     rows = []
     for spec in MODEL_SPECS:

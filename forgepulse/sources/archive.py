@@ -69,14 +69,20 @@ def hourly_manifest(runs: DataFrame, lag_days: int = 1) -> DataFrame:
 
 
 def landing_listing(spark: SparkSession, root: str) -> DataFrame:
-    """The objects below ``root``: path, file_name, length, modification_time.
+    """The objects below ``root``: path (relative to ``root``), file_name,
+    length, modification_time.
 
     Uses the binary-file source without its content column, so no object is
-    read, only listed.
+    read, only listed; the listing itself runs as a distributed job.
     """
+    _, base = _hadoop_path(spark, root)
+    prefix = str(base.toUri().getPath()).rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root))
+    full = F.expr("parse_url(path, 'PATH')")
+    relative = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 20))
     return files.select(
-        F.col("path"), F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+        F.coalesce(relative, F.col("path")).alias("path"),
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
         F.col("length"), F.col("modificationTime").alias("modification_time"))
 
 

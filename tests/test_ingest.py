@@ -227,3 +227,22 @@ def test_cap_limits_each_file_before_the_shuffle(spark):
     kept = ingest.cap_per_file(flat, 2000)
     assert "WindowGroupLimit" in kept._jdf.queryExecution().executedPlan().toString()
     assert kept.count() == 30
+
+
+def test_listing_of_a_real_landing_area(spark, scratch):
+    import os
+    root = os.path.join(scratch, "bucket")
+    af.write_file(os.path.join(root, "landing", "data"), "2024-01-01-00.json.gz", ["a"])
+    af.write_file(os.path.join(root, "landing", "data"), "2024-01-01-7.json.gz", ["b"])
+    af.write_file(os.path.join(root, "landing", "old"), "2024-01-01-01.json.gz", ["c"])
+    files = archive.landing_listing(spark, root)
+    paths = sorted(r["path"] for r in files.collect())
+    assert paths == ["landing/data/2024-01-01-00.json.gz", "landing/data/2024-01-01-7.json.gz",
+                     "landing/old/2024-01-01-01.json.gz"]
+    audit = archive.landing_audit(files).first()
+    assert (audit["valid"], audit["file_count"]) == (True, 2)
+    assert audit["total_size_bytes"] == sum(
+        os.path.getsize(os.path.join(root, "landing", "data", n))
+        for n in os.listdir(os.path.join(root, "landing", "data")))
+    cov = archive.archive_coverage(files, archive.date_range_frame(spark, "2024-01-01", "2024-01-01")).first()
+    assert (cov["hours_present"], cov["first_hour"], cov["last_hour"]) == (2, 0, 7)

@@ -201,3 +201,19 @@ def test_cap_thresholds_limit_before_the_shuffle(spark):
     thresholds = ingest_jobs.cap_thresholds(df, 5, files)
     assert [(r[0], r[1]) for r in thresholds.collect()] == [("f1", 7)]
     assert "WindowGroupLimit" in thresholds._jdf.queryExecution().executedPlan().toString()
+
+
+def test_model_build_publishes_every_model(spark, small, scratch):
+    from forgepulse.plans import build, models
+    summary, report, published = build.model_build(models.events(spark, small),
+                                                   os.path.join(scratch, "marts"))
+    rows = {r["model_name"]: r for r in summary.collect()}
+    assert [r["model_name"] for r in summary.collect()] == [
+        "staged_events", "daily_stats", "repo_health", "ai_agent_stats", "ai_ratio_timeline"]
+    assert rows["daily_stats"]["partition_column"] == "stats_date"
+    assert rows["repo_health"]["cluster_columns"] == ["repo_owner", "repo_name"]
+    assert rows["staged_events"]["kind"] == "view" and rows["staged_events"]["cluster_columns"] == []
+    assert rows["daily_stats"]["row_count"] == spark.table("daily_stats").count()
+    assert report.count() == 32 and report.where("not passed").count() == 0
+    assert sinks.partition_dates(spark, os.path.join(scratch, "marts", "repo_health"),
+                                 "snapshot_date")
