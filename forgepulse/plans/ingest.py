@@ -65,10 +65,12 @@ def typed_load_job(spark: SparkSession, tables_dir: str,
     return ingest.typed_load(flat, loaded_at, budget)
 
 
-def quarantine_rejects(rejects: DataFrame, folder: str) -> DataFrame:
-    """Write rejects under ``folder`` by file date and return them read back."""
+def quarantine_rejects(rejects: DataFrame, folder: str, read_back: bool = True) -> DataFrame | None:
+    """Write rejects under ``folder`` by file date; return them read back if asked."""
     keyed = rejects.withColumn("file_date", archive.file_date(F.col("file_name")))
     keyed.write.mode("errorifexists").partitionBy("file_date").parquet(folder)
+    if not read_back:
+        return None
     spark = rejects.sparkSession
     return spark.read.parquet(folder).select("file_name", "line_no", "reason", "line")
 
@@ -200,9 +202,12 @@ def cap_thresholds(classified: DataFrame, cap: int, files: list[str]) -> DataFra
                    .groupBy("file_name").agg(F.max("line_no").alias("last_kept_line")))
 
 
-def apply_cap(classified: DataFrame, cap: int) -> DataFrame:
-    """Mark records past the first ``cap`` of their file with outcome ``capped``."""
-    files = files_over_cap(classified, cap)
+def apply_cap(classified: DataFrame, cap: int, files: list[str] | None = None) -> DataFrame:
+    """Mark records past the first ``cap`` of their file with outcome ``capped``.
+
+    ``files`` are the files over the cap when already known.
+    """
+    files = files_over_cap(classified, cap) if files is None else files
     if not files:
         return classified
     thresholds = cap_thresholds(classified, cap, files)
@@ -216,17 +221,51 @@ def apply_cap(classified: DataFrame, cap: int) -> DataFrame:
                   .drop("last_kept_line").select(*classified.columns))
 
 
-def _date_counts(classified: DataFrame) -> dict[dt.date, dict[str, int]]:
-    """Per file date: the number of lines of each outcome (a few rows per date)."""
+def _file_counts(classified: DataFrame) -> list:
+    """Lines per (file, outcome): a few rows per file, collected once."""
     outcome = F.coalesce(F.col("outcome"), F.lit("good"))
-    rows = (classified.groupBy("file_date", outcome.alias("o"))
+    return (classified.groupBy("file_name", "file_date", outcome.alias("o"))
             .agg(F.count(F.lit(1)).alias("n")).collect())
+
+
+def _date_counts(rows: list) -> dict[dt.date, dict[str, int]]:
+    """Per file date: the number of lines of each outcome."""
     out: dict[dt.date, dict[str, int]] = {}
     for r in rows:
-        out.setdefault(r["file_date"], {})[r["o"]] = int(r["n"])
+        day = out.setdefault(r["file_date"], {})
+        day[r["o"]] = day.get(r["o"], 0) + int(r["n"])
     return out
 
 
+def _over_cap(rows: list, cap: int) -> list[str]:
+    """Files with more than ``cap`` records, from the per-file counts."""
+    records: dict[str, int] = {}
+    for r in rows:
+        if r["o"] not in (ingest.BLANK, ingest.MALFORMED):
+            records[r["file_name"]] = records.get(r["file_name"], 0) + int(r["n"])
+    return sorted(f for f, n in records.items() if n > cap)
+
+
+def capped_counts(classified: DataFrame, cap: int
+                  ) -> tuple[DataFrame, dict[dt.date, dict[str, int]], dict[dt.date, int]]:
+    """The lines with the cap applied, their counts per date and outcome, and
+    the number of files per date.
+
+    One aggregate gives the per-file counts; only when some file is over the
+    cap are the thresholds computed and the counts taken again.
+    """
+    rows = _file_counts(classified)
+    files: dict[dt.date, set[str]] = {}
+    for r in rows:
+        files.setdefault(r["file_date"], set()).add(r["file_name"])
+    file_count = {d: len(names) for d, names in files.items()}
+    over = _over_cap(rows, cap)
+    if not over:
+        return classified, _date_counts(rows), file_count
+    capped = apply_cap(classified, cap, over)
+    return capped, _date_counts(_file_counts(capped)), file_count
+
+
 def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
                        target_dates: list[DateLike],
                        loaded_at: dt.datetime = DEFAULT_LOADED_AT,
@@ -263,14 +302,13 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
             lines = spread_for_parse(archive.read_lines_in_order(spark, paths), len(paths))
             classified_path = f"{attempt}/classified"
             classify_archive_lines(lines).write.partitionBy("file_date").parquet(classified_path)
-            classified = apply_cap(archive.positions_from_order(
+            classified, counts, _ = capped_counts(archive.positions_from_order(
                 spark.read.parquet(classified_path), len(paths)), cap)
-            counts = _date_counts(classified)
             quarantine_rejects(
                 classified.where(F.col("outcome").isin(
                     ingest.MALFORMED, ingest.BAD_TIMESTAMP, ingest.OFF_DATE))
                 .select("file_name", "line_no", F.col("outcome").alias("reason"), "line"),
-                f"{attempt}/quarantine")
+                f"{attempt}/quarantine", read_back=False)
             loadable = []
             for d in with_files:
                 c = counts.get(d, {})

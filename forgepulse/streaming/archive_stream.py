@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.operators import ingest, marts, staging
 from forgepulse.plans.ingest import (DEFAULT_LOADED_AT, LOADED, NO_ROWS, OVER_BUDGET, DateOutcome,
-                                     apply_cap, classify_archive_lines, spread_for_parse,
+                                     capped_counts, classify_archive_lines, spread_for_parse,
                                      verify_loaded)
 from forgepulse.schemas import EVENT_COLUMNS
 from forgepulse.sources import archive, sinks
@@ -151,11 +151,9 @@ class ArchiveStreamIngest:
         step = f"{self.work}/publish/{day.isoformat()}/{generation}"
         paths = [f"{self.classified_folder}/batch={b}/file_date={day.isoformat()}" for b in batches]
         read = self.spark.read.option("basePath", self.classified_folder).parquet(*paths)
-        rows = apply_cap(archive.positions_from_order(read), self.cap)
-        outcome_col = F.coalesce(F.col("outcome"), F.lit("good"))
-        counts = {r["o"]: int(r["n"]) for r in rows.groupBy(outcome_col.alias("o"))
-                  .agg(F.count(F.lit(1)).alias("n")).collect()}
-        files = rows.select("file_name").distinct().count()
+        rows, by_date, file_count = capped_counts(archive.positions_from_order(read), self.cap)
+        counts = by_date.get(day, {})
+        files = file_count.get(day, 0)
         o = DateOutcome(day, files_read=files, blank_lines=counts.get(ingest.BLANK, 0),
                         malformed_lines=counts.get(ingest.MALFORMED, 0),
                         bad_records=counts.get(ingest.BAD_TIMESTAMP, 0),
