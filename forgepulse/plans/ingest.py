@@ -283,9 +283,9 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
     """
     loaded_at = ingest.utc_instant(loaded_at)
     dates = sorted(set(map(as_date, target_dates)))
-    listing = archive.list_archive_files(spark, archive_folder, dates)
-    all_paths = [p for d in dates for p in listing[d]]
-    fingerprint = archive.file_fingerprint(spark, all_paths)
+    statuses = archive.list_archive_file_status(spark, archive_folder, dates)
+    listing = {d: [path for path, _, _ in files] for d, files in statuses.items()}
+    fingerprint = [f for d in dates for f in statuses[d]]
     key = _run_key(table, archive_folder, dates, cap, budget, loaded_at, fingerprint)
     work = (work_folder or f"{shared_folder(spark)}/forgepulse/ingest-{key}").rstrip("/")
     storage = sinks.Storage(spark)

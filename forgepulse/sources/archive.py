@@ -151,26 +151,28 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def list_archive_files(spark: SparkSession, folder: str,
-                       dates: list[DateLike]) -> dict[dt.date, list[str]]:
-    """The archive files of each date in ``folder`` (padded or unpadded hours)."""
-    out: dict[dt.date, list[str]] = {}
+def list_archive_file_status(spark: SparkSession, folder: str, dates: list[DateLike]
+                             ) -> dict[dt.date, list[tuple[str, int, int]]]:
+    """(path, length, modification time) of the archive files of each date.
+
+    One glob per date (padded or unpadded hours); the listing's own metadata
+    is kept, so no file is asked for its status again.
+    """
+    out: dict[dt.date, list[tuple[str, int, int]]] = {}
     for d in sorted(set(map(as_date, dates))):
         pattern = f"{folder.rstrip('/')}/{d.isoformat()}-{{[0-9],[0-9][0-9]}}.json.gz"
         fs, p = _hadoop_path(spark, pattern)
         statuses = fs.globStatus(p) or []
-        out[d] = sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
+        out[d] = sorted((str(s.getPath().toString()), int(s.getLen()), int(s.getModificationTime()))
+                        for s in statuses if s.isFile())
     return out
 
 
-def file_fingerprint(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
-    """(path, length, modification time) of each file, for telling runs apart."""
-    out = []
-    for path in paths:
-        fs, p = _hadoop_path(spark, path)
-        status = fs.getFileStatus(p)
-        out.append((path, int(status.getLen()), int(status.getModificationTime())))
-    return out
+def list_archive_files(spark: SparkSession, folder: str,
+                       dates: list[DateLike]) -> dict[dt.date, list[str]]:
+    """The archive files of each date in ``folder`` (padded or unpadded hours)."""
+    return {d: [path for path, _, _ in files]
+            for d, files in list_archive_file_status(spark, folder, dates).items()}
 
 
 def number_lines(raw: DataFrame, file_count: int | None = None) -> DataFrame:

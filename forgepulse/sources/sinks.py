@@ -82,6 +82,12 @@ class Storage:
         finally:
             stream.close()
 
+    def list_files(self, path: str) -> list[str]:
+        fs, p = self._path(path)
+        if not fs.exists(p):
+            return []
+        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile())
+
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):

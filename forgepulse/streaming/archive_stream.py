@@ -17,14 +17,15 @@ after an earlier publish gets its pre-stream rows back.
 
 Streaming AI share. Lines are flattened, typed and classified; a stateful
 aggregation per event date (no watermark: late rows count under their own
-date, nothing is dropped) emits updated per-date counts, which each batch
-appends under its batch id. The current figure of a date is its most recent
-update.
+date, nothing is dropped) emits the whole per-date result after every
+micro-batch, one row per date, written under the batch id; a pointer names
+the latest committed batch, which is the current result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,30 +106,39 @@ class ArchiveStreamIngest:
     def _done_marker(self, batch_id: int) -> str:
         return f"{self.work}/batches/{batch_id}.done"
 
+    def _date_index(self, day: dt.date) -> str:
+        return f"{self.work}/dates/{day.isoformat()}.json"
+
+    def _indexed_batches(self, day: dt.date) -> list[int]:
+        text = self.storage.read_text(self._date_index(day))
+        return json.loads(text) if text else []
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.storage.exists(self._done_marker(batch_id)):
             return
         lines = _in_order(batch).where(archive.file_date(F.col("file_name")).isNotNull())
         lines = spread_for_parse(lines, 1)
-        _commit_once(self.storage, classify_archive_lines(lines),
-                     f"{self.classified_folder}/batch={batch_id}", f"{self.work}/attempts",
+        out = f"{self.classified_folder}/batch={batch_id}"
+        _commit_once(self.storage, classify_archive_lines(lines), out, f"{self.work}/attempts",
                      "file_date")
+        # Each date keeps the list of batches holding its lines, so publishing
+        # never has to list every batch the stream has seen.
+        for name in self.storage.list_dirs(out):
+            if name.startswith("file_date="):
+                day = dt.date.fromisoformat(name[len("file_date="):])
+                ids = self._indexed_batches(day)
+                if batch_id not in ids:
+                    self.storage.write_text(self._date_index(day), json.dumps(sorted(ids + [batch_id])))
         self.storage.write_text(self._done_marker(batch_id), "done")
         self.publish(final=False)
 
     def _batches_by_date(self) -> dict[dt.date, list[int]]:
         out: dict[dt.date, list[int]] = {}
-        for batch_dir in self.storage.list_dirs(self.classified_folder):
-            if not batch_dir.startswith("batch="):
-                continue
-            batch_id = int(batch_dir[len("batch="):])
-            if not self.storage.exists(self._done_marker(batch_id)):
-                continue
-            for date_dir in self.storage.list_dirs(f"{self.classified_folder}/{batch_dir}"):
-                if date_dir.startswith("file_date="):
-                    day = dt.date.fromisoformat(date_dir[len("file_date="):])
-                    out.setdefault(day, []).append(batch_id)
-        return {d: sorted(b) for d, b in out.items()}
+        for name in self.storage.list_files(f"{self.work}/dates"):
+            if name.endswith(".json"):
+                day = dt.date.fromisoformat(name[:-len(".json")])
+                out[day] = self._indexed_batches(day)
+        return out
 
     def publish(self, final: bool) -> list[DateOutcome]:
         """Publish every complete date whose files changed since its last publish."""
@@ -239,20 +249,22 @@ class AiRatioStream:
     def updates_folder(self) -> str:
         return f"{self.work}/updates"
 
+    @property
+    def latest_pointer(self) -> str:
+        return f"{self.work}/latest.json"
+
     def _write_updates(self, batch: DataFrame, batch_id: int) -> None:
-        marker = f"{self.work}/batches/{batch_id}.done"
-        if self.storage.exists(marker):
-            return
-        _commit_once(self.storage, batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                     f"{self.updates_folder}/batch={batch_id}", f"{self.work}/attempts")
-        self.storage.write_text(marker, "done")
+        """Each batch carries the whole per-date result (complete output mode)."""
+        _commit_once(self.storage, batch, f"{self.updates_folder}/batch={batch_id}",
+                     f"{self.work}/attempts")
+        self.storage.write_text(self.latest_pointer, json.dumps({"batch": batch_id}))
 
     def start(self, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int = 1) -> StreamingQuery:
         lines = archive_line_stream(self.spark, self.archive_folder, max_files_per_trigger).select(
             F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
         counts = marts.actor_type_counts(timeline_records(lines))
-        writer = (counts.writeStream.outputMode("update").foreachBatch(self._write_updates)
+        writer = (counts.writeStream.outputMode("complete").foreachBatch(self._write_updates)
                   .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime="1 minute")
@@ -266,10 +278,8 @@ class AiRatioStream:
 
     def current(self) -> DataFrame:
         """The latest counts of every date with the AI percentage, by date."""
-        updates = self.spark.read.parquet(self.updates_folder)
-        cols = [c for c in updates.columns if c not in ("event_date", "batch_id", "batch")]
-        latest = updates.groupBy("event_date").agg(
-            F.max_by(F.struct(*cols), "batch_id").alias("s")).select("event_date", "s.*")
+        pointer = json.loads(self.storage.read_text(self.latest_pointer))
+        latest = self.spark.read.parquet(f"{self.updates_folder}/batch={pointer['batch']}")
         pct = F.round(F.try_divide(F.col("ai_events").cast("double"), F.col("total_events")) * 100.0, 2)
         return latest.select(
             "event_date", "total_events", "ai_events", "human_events", pct.alias("ai_percentage"),
