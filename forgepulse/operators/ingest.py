@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions import raw_json, repos
-from forgepulse.schemas import EVENT_COLUMNS
 from forgepulse.sources.archive import file_date
 
 BLANK, MALFORMED, BAD_TIMESTAMP, OFF_DATE = "blank", "malformed", "bad_timestamp", "off_date"
@@ -207,8 +206,3 @@ def ingest_rejects(lines: DataFrame) -> DataFrame:
                    F.lit(False)).alias("_reject"))
     return keep_where(out, "_reject")
 
-
-def to_event_rows(typed: DataFrame) -> DataFrame:
-    """The ten event-table columns of typed rows."""
-    return typed.select(*EVENT_COLUMNS)
-

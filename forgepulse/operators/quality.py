@@ -72,9 +72,6 @@ DECLARED_CHECKS: list[Check] = [
     *_range("ai_ratio_timeline", 0, 100, "ai_percentage"),
 ]
 
-MODEL_ORDER = ["loaded_events", "staged_events", "daily_stats", "repo_health",
-               "ai_agent_stats", "ai_ratio_timeline"]
-
 
 def _by_model(checks: list[Check]) -> dict[str, list[Check]]:
     grouped: dict[str, list[Check]] = {}

@@ -63,10 +63,6 @@ def mart_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def read_mart(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(mart_path(folder, name)).select(*schema.fieldNames())
-
-
 def publish_table(df: DataFrame, path: str, spec: ModelSpec) -> DataFrame:
     """Write a mart as a date-partitioned, clustered table (full rebuild) and read it back."""
     sinks.write_clustered(df, path, spec.partition_column, list(spec.cluster_columns),

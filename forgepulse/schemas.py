@@ -19,9 +19,6 @@ EVENT_TABLE = T.StructType([
 ])
 EVENT_COLUMNS = [f.name for f in EVENT_TABLE.fields]
 
-# Columns that must never be null in the event table (all but payload).
-EVENT_REQUIRED = [c for c in EVENT_COLUMNS if c != "payload"]
-
 # Clustering keys of the event table, applied inside each date partition.
 EVENT_CLUSTER_KEYS = ["repo_name", "actor_login", "event_type"]
 
@@ -41,13 +38,6 @@ FLAT_RECORD = T.StructType([
 ])
 FLAT_COLUMNS = [f.name for f in FLAT_RECORD.fields]
 
-# Raw lines as they are tagged after a scan of the archive.
-ARCHIVE_LINE = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
-
 STAGED_COLUMNS = [
     "event_id", "event_type", "actor_login", "actor_login_lower", "repo_name",
     "repo_owner", "repo_owner_parsed", "repo_name_parsed", "created_at",
