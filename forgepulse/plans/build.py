@@ -64,10 +64,17 @@ def mart_path(folder: str, name: str) -> str:
 
 
 def publish_table(df: DataFrame, path: str, spec: ModelSpec) -> DataFrame:
-    """Write a mart as a date-partitioned, clustered table (full rebuild) and read it back."""
-    sinks.write_clustered(df, path, spec.partition_column, list(spec.cluster_columns),
-                          mode="overwrite")
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    """Write a mart as a date-partitioned, clustered table (full rebuild) and read it back.
+
+    The new version is written beside the old one and swapped in; the old
+    version is moved into a work folder below the shared folder.
+    """
+    spark = df.sparkSession
+    sinks.publish_folder(
+        spark, lambda out: sinks.write_clustered(df, out, spec.partition_column,
+                                                 list(spec.cluster_columns)),
+        path, new_work_folder(spark, f"publish-{spec.name}"))
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def materialize(df: DataFrame, name: str, kind: str, folder: str | None = None,
@@ -116,7 +123,8 @@ def model_build(events: DataFrame, folder: str, run_checks: bool = True
     if run_checks:
         frames = {"loaded_events": events, **published}
         report_path = f"{folder.rstrip('/')}/quality_report"
-        quality.quality_report(frames).write.mode("overwrite").parquet(report_path)
+        sinks.publish_folder(spark, quality.quality_report(frames).write.parquet, report_path,
+                             new_work_folder(spark, "publish-quality-report"))
         report = spark.read.parquet(report_path)
     return summary, report, published
 
@@ -145,7 +153,7 @@ def refresh_mart_dates(events: DataFrame, folder: str, dates: list[DateLike],
         rows = MART_BUILDERS[spec.name](stg)
         part = spec.partition_column
         stage = f"{work}/{spec.name}/stage"
-        sinks.write_clustered(rows, stage, part, list(spec.cluster_columns), mode="overwrite")
+        sinks.write_clustered(rows, stage, part, list(spec.cluster_columns))
         staged_counts = {r[part]: int(r["n"]) for r in
                          spark.read.schema(rows.schema).parquet(stage).groupBy(part)
                          .agg(F.count(F.lit(1)).alias("n")).collect()}

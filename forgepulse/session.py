@@ -20,8 +20,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The raw archive keeps the last value of a repeated JSON key.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Whole-date replacement of partitioned tables.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

@@ -199,6 +199,15 @@ def tag_text_scan(text: DataFrame) -> DataFrame:
                        F.monotonically_increasing_id().alias("_pos"))
 
 
+def _require_gzip(paths: list[str]) -> None:
+    """Positions rely on each file being read whole by one task, as gzip is."""
+    if not paths:
+        raise ValueError("no archive files to read")
+    other = [p for p in paths if not p.endswith(".gz")]
+    if other:
+        raise ValueError(f"archive files must be gzip; got {other[:3]}")
+
+
 def read_lines_in_order(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every line of the given files with an id that increases in file order.
 
@@ -207,8 +216,7 @@ def read_lines_in_order(spark: SparkSession, paths: list[str]) -> DataFrame:
     ``positions_from_order`` once the lines have been written, which spares
     reading (and decompressing) every file a second time.
     """
-    if not paths:
-        raise ValueError("no archive files to read")
+    _require_gzip(paths)
     return tag_text_scan(spark.read.text(paths)).select(
         "file_name", F.col("_pos").alias("line_no"), "line")
 
@@ -233,8 +241,7 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     Blank and broken lines are kept.
     """
-    if not paths:
-        raise ValueError("no archive files to read")
+    _require_gzip(paths)
     return number_lines(tag_text_scan(spark.read.text(paths)), len(paths))
 
 

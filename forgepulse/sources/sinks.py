@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,7 +153,7 @@ class DateJournal:
 def stage_dates(df: DataFrame, stage_folder: str, partition_by: str = "event_date",
                 cluster_by: list[str] | None = None) -> None:
     """Write rows into a staging folder laid out like the table (one Spark job)."""
-    write_clustered(df, stage_folder, partition_by, cluster_by, mode="overwrite")
+    write_clustered(df, stage_folder, partition_by, cluster_by)
 
 
 def swap_in_dates(spark: SparkSession, table: str, stage_folder: str, work_folder: str,
@@ -194,6 +195,22 @@ def swap_in_dates(spark: SparkSession, table: str, stage_folder: str, work_folde
     return done
 
 
+def publish_folder(spark: SparkSession, write, target: str, work_folder: str) -> None:
+    """Replace the folder ``target`` by a new version without deleting the old.
+
+    ``write(path)`` writes the new version into a fresh sibling folder; the
+    old version, if any, is moved into ``work_folder`` and the new one moved
+    into place.
+    """
+    storage = Storage(spark)
+    target = target.rstrip("/")
+    fresh = f"{target}.{uuid.uuid4().hex[:12]}.new"
+    write(fresh)
+    if storage.exists(target):
+        storage.move(target, f"{work_folder.rstrip('/')}/replaced/{target.rsplit('/', 1)[-1]}")
+    storage.move(fresh, target)
+
+
 def move_dates_aside(spark: SparkSession, table: str, dates: list[DateLike], folder: str,
                      partition_by: str = "event_date") -> list[dt.date]:
     """Move whole date partitions out of the table into ``folder``."""

@@ -217,3 +217,12 @@ def test_model_build_publishes_every_model(spark, small, scratch):
     assert report.count() == 32 and report.where("not passed").count() == 0
     assert sinks.partition_dates(spark, os.path.join(scratch, "marts", "repo_health"),
                                  "snapshot_date")
+
+
+def test_rebuild_replaces_marts_without_deleting(spark, small, scratch):
+    from forgepulse.plans import build, models
+    folder = os.path.join(scratch, "marts")
+    first, _, _ = build.model_build(models.events(spark, small), folder, run_checks=False)
+    second, _, _ = build.model_build(models.events(spark, small), folder, run_checks=False)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    assert not [n for n in os.listdir(folder) if n.endswith(".new")]
