@@ -270,6 +270,17 @@ def weekly_ai_share(stg: DataFrame) -> DataFrame:
                          pct.alias("ai_percentage"), "ai_logins").orderBy("event_week")
 
 
+def monthly_agent_adoption(stg: DataFrame) -> DataFrame:
+    """Per calendar month and AI agent family: events, distinct agent logins and
+    distinct repositories, by month."""
+    return (stg.where(F.col("is_ai_agent"))
+               .groupBy("event_month", "actor_type").agg(
+                   F.count(F.lit(1)).alias("ai_events"),
+                   F.count_distinct("actor_login").alias("agent_logins"),
+                   F.count_distinct("repo_name").alias("repos_touched"))
+               .orderBy("event_month", "actor_type"))
+
+
 def ai_vs_human(timeline: DataFrame, as_of: DateLike, days: int = 7) -> DataFrame:
     """AI and non-AI events in the window and the AI share in percent."""
     sums = last_n_days(timeline, "event_date", days, as_of).agg(

@@ -266,6 +266,20 @@ FROM staged_events GROUP BY event_week ORDER BY event_week
 """)
 
 
+def monthly_agent_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AI agent activity per month and family, over the whole table."""
+    return dash.monthly_agent_adoption(_staged(spark, tables_dir))
+
+
+MONTHLY_AGENT_ADOPTION_SQL = rs.with_staged("""
+SELECT event_month, actor_type, CAST(count(*) AS BIGINT) AS ai_events,
+  CAST(count(DISTINCT actor_login) AS BIGINT) AS agent_logins,
+  CAST(count(DISTINCT repo_name) AS BIGINT) AS repos_touched
+FROM staged_events WHERE is_ai_agent
+GROUP BY event_month, actor_type ORDER BY event_month, actor_type
+""")
+
+
 def ai_vs_human(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                 days: int = 7) -> DataFrame:
     return dash.ai_vs_human(marts.ai_ratio_timeline(_staged(spark, tables_dir)), as_of, days)
