@@ -10,7 +10,7 @@ on the grouping keys plus the counted value, which also spreads a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions import calendar, repos, scores
@@ -56,6 +56,26 @@ def daily_totals(stg: DataFrame) -> DataFrame:
     )
 
 
+def daily_distinct_totals(stg: DataFrame) -> DataFrame:
+    """Distinct actors and repositories per date, the only whole-day figures
+    that cannot be summed from the per-type rows."""
+    return stg.groupBy(F.col("event_date").alias("stats_date")).agg(
+        F.count_distinct("actor_login").alias("total_unique_actors"),
+        F.count_distinct("repo_name").alias("total_unique_repos"),
+    )
+
+
+def with_day_sums(by_type: DataFrame) -> DataFrame:
+    """Adds the day's events and its number of event types to each type row.
+
+    The window runs over the aggregated per-type rows, a handful per date.
+    """
+    day = Window.partitionBy("stats_date")
+    return by_type.select(
+        "*", F.sum("total_events").over(day).alias("total_daily_events"),
+        F.count("event_type").over(day).alias("event_type_diversity"))
+
+
 def join_daily_totals(by_type: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the whole-day figures to every event-type row of the day.
 
@@ -67,8 +87,13 @@ def join_daily_totals(by_type: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def daily_stats(stg: DataFrame) -> DataFrame:
-    """The daily activity mart, 22 columns."""
-    joined = join_daily_totals(daily_type_metrics(stg), daily_totals(stg))
+    """The daily activity mart, 22 columns.
+
+    Two passes over staging: one per date and type, and one for the distinct
+    actors and repositories of each whole day; the day's event count and its
+    number of event types are summed from the per-type rows.
+    """
+    joined = join_daily_totals(with_day_sums(daily_type_metrics(stg)), daily_distinct_totals(stg))
     return joined.select(
         "stats_date", "event_type", "total_events", "unique_actors", "unique_repos",
         "unique_owners", "first_event_at", "last_event_at", "business_hours_events",
