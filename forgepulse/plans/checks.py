@@ -66,6 +66,8 @@ def failing_rows(spark: SparkSession, tables_dir: str,
 
 def duplicate_event_ids(spark: SparkSession, tables_dir: str, event_date: DateLike | None = None,
                         limit: int = 100) -> DataFrame:
+    """Event ids loaded more than once per date (optionally of one date), most
+    repeated first, at most ``limit``."""
     return quality.duplicate_event_ids(models.events(spark, tables_dir), event_date, limit)
 
 
@@ -77,6 +79,7 @@ ORDER BY dup_count DESC, event_date ASC, event_id ASC LIMIT 100
 
 
 def events_per_day(spark: SparkSession, tables_dir: str, start: DateLike | None = None) -> DataFrame:
+    """Rows per date of the event table, in date order, optionally from ``start`` on."""
     return quality.events_per_day(models.events(spark, tables_dir), start)
 
 
@@ -87,6 +90,7 @@ FROM loaded_events GROUP BY event_date ORDER BY event_date
 
 
 def event_hour_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date-hours without any staged event, for every date that has events."""
     return quality.event_hour_gaps(models.staged(spark, tables_dir))
 
 
@@ -100,6 +104,7 @@ WHERE NOT EXISTS (SELECT 1 FROM staged_events s
 
 
 def rerun_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target dates whose latest ingest run failed or that still have no rows."""
     return quality.rerun_candidates(read_table(spark, tables_dir, "ingest_runs"),
                                     models.events(spark, tables_dir))
 

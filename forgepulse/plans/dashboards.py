@@ -28,6 +28,7 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_repos_by_health(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                         days: int = 30, k: int = 10) -> DataFrame:
+    """The busiest repositories of the window with their events split by daily health status."""
     stg = _staged(spark, tables_dir)
     return dash.top_repos_by_health(marts.repo_health(stg), as_of, days, k)
 
@@ -44,6 +45,7 @@ GROUP BY repo_full_name, health_status
 
 def top_contributors(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                      days: int = 30, k: int = 20) -> DataFrame:
+    """The logins with the most events in the window, bots and agents included."""
     return dash.top_contributors(_staged(spark, tables_dir), as_of, days, k)
 
 
@@ -56,6 +58,7 @@ GROUP BY actor_login ORDER BY total_events DESC, actor_login ASC LIMIT 20
 
 def daily_activity_trend(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                          days: int = 90) -> DataFrame:
+    """Daily events by event type over the window, with the period's mean daily volume."""
     stg = _staged(spark, tables_dir)
     return dash.daily_activity_trend(marts.daily_stats(stg), as_of, days)
 
@@ -70,6 +73,7 @@ FROM w
 
 def weekday_hour_heatmap(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                          days: int = 30) -> DataFrame:
+    """Events by UTC weekday and hour over the window."""
     return dash.weekday_hour_heatmap(_staged(spark, tables_dir), as_of, days)
 
 
@@ -85,6 +89,7 @@ WEEKDAY_HOUR_HEATMAP_SQL = rs.with_staged(
 
 def weekday_vs_weekend(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                        days: int = 30) -> DataFrame:
+    """Weekday and weekend totals over the window and their percentage difference."""
     stg = _staged(spark, tables_dir)
     return dash.weekday_vs_weekend(marts.daily_stats(stg), as_of, days)
 
@@ -101,6 +106,7 @@ FROM (SELECT CAST(sum(weekday_events) AS BIGINT) AS weekday_events,
 
 def health_trend(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                  days: int = 90) -> DataFrame:
+    """Repositories and mean health score per date and health status over the window."""
     stg = _staged(spark, tables_dir)
     return dash.health_trend(marts.repo_health(stg), as_of, days)
 
@@ -115,6 +121,7 @@ GROUP BY snapshot_date, health_status
 
 def event_type_distribution(spark: SparkSession, tables_dir: str,
                             as_of: DateLike = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Total events per event type over the window, largest first."""
     stg = _staged(spark, tables_dir)
     return dash.event_type_distribution(marts.daily_stats(stg), as_of, days)
 
@@ -127,6 +134,7 @@ GROUP BY event_type ORDER BY total_events DESC, event_type ASC
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The values offered by the dashboard's dropdown controls."""
     stg = _staged(spark, tables_dir)
     return dash.filter_options(marts.daily_stats(stg), marts.repo_health(stg),
                                marts.ai_agent_stats(stg))
@@ -148,6 +156,7 @@ def filtered_dashboard_events(spark: SparkSession, tables_dir: str,
                               repos: list[str] | None = None,
                               event_types: list[str] | None = ("PushEvent", "PullRequestEvent"),
                               owners: list[str] | None = ("halcyon-systems",)) -> DataFrame:
+    """Staged events under the dashboard's global controls; an empty list means no filter."""
     return dash.apply_controls(_staged(spark, tables_dir), start, end,
                                actor_types=list(actor_types or []), repos=list(repos or []),
                                event_types=list(event_types or []), owners=list(owners or []))
@@ -168,6 +177,7 @@ def event_lookup(spark: SparkSession, tables_dir: str, start: DateLike | None =
                  event_type: str | None = None,
                  columns: list[str] | None = ("event_id", "event_type", "created_at", "payload"),
                  ) -> DataFrame:
+    """Events between two required dates matching exact key values, only the asked columns."""
     return lookup_events(spark, table_path(tables_dir, models.EVENTS_TABLE), start, end,
                          list(columns) if columns else None, repo_name=repo_name,
                          actor_login=actor_login, event_type=event_type)
@@ -182,6 +192,7 @@ WHERE event_date BETWEEN DATE '2024-03-25' AND DATE '2024-03-31'
 
 def ai_scorecards(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                   days: int = 30) -> DataFrame:
+    """One row of AI score cards over the window: events, families, repo-family-days, share."""
     stg = _staged(spark, tables_dir)
     return dash.ai_scorecards(marts.ai_agent_stats(stg), marts.daily_stats(stg), as_of, days)
 
@@ -200,6 +211,7 @@ FROM (SELECT CAST(coalesce(sum(total_events), 0) AS BIGINT) AS ai_events,
 
 def agent_distribution(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                        days: int = 30) -> DataFrame:
+    """Per AI family over the window: summed events, agent logins and repositories touched."""
     stg = _staged(spark, tables_dir)
     return dash.agent_distribution(marts.ai_agent_stats(stg), as_of, days)
 
@@ -215,6 +227,7 @@ GROUP BY actor_type ORDER BY total_events DESC, actor_type ASC
 
 def agent_timeline(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                    days: int = 30) -> DataFrame:
+    """Daily AI events per family over the window with a trailing 7-day mean."""
     stg = _staged(spark, tables_dir)
     return dash.agent_timeline(marts.ai_agent_stats(stg), as_of, days)
 
@@ -229,6 +242,7 @@ FROM ai_agent_stats a WHERE a.stats_date >= DATE '2024-03-31' - 30
 
 def top_ai_repos(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                  days: int = 30, k: int = 20) -> DataFrame:
+    """The repositories with the most AI agent events in the window, with distinct agents."""
     return dash.top_ai_repos(_staged(spark, tables_dir), as_of, days, k)
 
 
@@ -241,6 +255,7 @@ GROUP BY repo_name ORDER BY ai_events DESC, repo_name ASC LIMIT 20
 
 
 def ai_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily AI percentage and selected counts against a constant baseline."""
     return dash.ai_adoption(marts.ai_ratio_timeline(_staged(spark, tables_dir)))
 
 
@@ -282,6 +297,7 @@ GROUP BY event_month, actor_type ORDER BY event_month, actor_type
 
 def ai_vs_human(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                 days: int = 7) -> DataFrame:
+    """AI and other events over the window and the AI share in percent."""
     return dash.ai_vs_human(marts.ai_ratio_timeline(_staged(spark, tables_dir)), as_of, days)
 
 
@@ -294,6 +310,7 @@ FROM ai_ratio_timeline WHERE event_date >= DATE '2024-03-31' - 7
 
 def agent_event_mix(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                     days: int = 30) -> DataFrame:
+    """Per AI family: pushes, PRs, comments and stars over the window, and their shares."""
     stg = _staged(spark, tables_dir)
     return dash.agent_event_mix(marts.ai_agent_stats(stg), as_of, days)
 
@@ -314,6 +331,7 @@ FROM (SELECT actor_type, CAST(sum(push_events) AS BIGINT) AS push_events,
 
 def agent_hour_heatmap(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                        days: int = 30) -> DataFrame:
+    """AI agent events by family and UTC hour over the window."""
     return dash.agent_hour_heatmap(_staged(spark, tables_dir), as_of, days)
 
 
@@ -323,6 +341,7 @@ AGENT_HOUR_HEATMAP_SQL = rs.with_staged(_hour_cells(
 
 def actor_type_share(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                      days: int = 7) -> DataFrame:
+    """Events per actor type over the window with each type's percentage, busiest first."""
     return dash.actor_type_share(_staged(spark, tables_dir), as_of, days)
 
 

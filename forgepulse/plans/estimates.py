@@ -11,11 +11,13 @@ from forgepulse.sources.tables import DateLike, read_table
 
 
 def approx_daily_unique_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date: sketched distinct actor logins and repository names."""
     return estimates.approx_daily_unique_actors(models.staged(spark, tables_dir))
 
 
 def approx_top_repos(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                      days: int = 30, k: int = 20) -> DataFrame:
+    """The most active repositories of the window from one bounded-memory sketch."""
     return estimates.approx_top_repos(models.staged(spark, tables_dir), as_of, days, k)
 
 

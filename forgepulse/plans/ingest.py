@@ -38,6 +38,7 @@ LOADED, NO_FILES, OVER_BUDGET, NO_ROWS = "loaded", "no_files", "over_budget", "n
 
 
 def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw archive lines table of a tables folder."""
     return read_table(spark, tables_dir, "archive_lines").select("file_name", "line_no", "line")
 
 
@@ -46,21 +47,25 @@ def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archive line that is one JSON object, flattened with the source's defaults."""
     return ingest.flatten_events(archive_lines(spark, tables_dir))
 
 
 def cap_per_file_job(spark: SparkSession, tables_dir: str, n: int = ingest.DEFAULT_CAP) -> DataFrame:
+    """The first ``n`` records of each archive file with their rank."""
     flat = ingest.flatten_events(archive_lines(spark, tables_dir))
     return ingest.cap_per_file(flat, n).select("file_name", "line_no", "record_rank")
 
 
 def ingest_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive file: lines, blank lines, malformed lines and records."""
     return ingest.ingest_counts(archive_lines(spark, tables_dir))
 
 
 def typed_load_job(spark: SparkSession, tables_dir: str,
                    loaded_at: dt.datetime = DEFAULT_LOADED_AT,
                    budget: int = ingest.DEFAULT_BAD_RECORD_BUDGET) -> DataFrame:
+    """Typed good records of the file dates within the bad-record budget."""
     flat = ingest.flatten_events(archive_lines(spark, tables_dir))
     return ingest.typed_load(flat, loaded_at, budget)
 

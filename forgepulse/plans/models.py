@@ -12,10 +12,12 @@ EVENTS_TABLE = "loaded_events"
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event table of a tables folder."""
     return read_table(spark, tables_dir, EVENTS_TABLE)
 
 
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging view over the event table of a tables folder."""
     return staging.staged_events(events(spark, tables_dir))
 
 

@@ -151,6 +151,7 @@ def retention_expiry(spark: SparkSession, table: str, as_of: DateLike,
 
 
 def hourly_manifest_job(spark: SparkSession, tables_dir: str, lag_days: int = 1) -> DataFrame:
+    """The 24 expected archive files of every run date's target date."""
     return archive.hourly_manifest(read_table(spark, tables_dir, "ingest_runs"), lag_days)
 
 
@@ -170,6 +171,7 @@ def _targets(spark: SparkSession, start: DateLike, end: DateLike) -> DataFrame:
 def archive_coverage_job(spark: SparkSession, tables_dir: str,
                          start: DateLike = DEFAULT_TARGETS[0],
                          end: DateLike = DEFAULT_TARGETS[1]) -> DataFrame:
+    """Per target date: archive hours present and missing, and the coverage status."""
     return archive.archive_coverage(read_table(spark, tables_dir, "archive_files"),
                                     _targets(spark, start, end))
 
@@ -200,6 +202,7 @@ GROUP BY t.target_date
 def missing_archive_hours_job(spark: SparkSession, tables_dir: str,
                               start: DateLike = DEFAULT_TARGETS[0],
                               end: DateLike = DEFAULT_TARGETS[1]) -> DataFrame:
+    """Every expected hourly archive file of the target dates that is not in the landing area."""
     return archive.missing_archive_hours(read_table(spark, tables_dir, "archive_files"),
                                          _targets(spark, start, end))
 
@@ -214,6 +217,7 @@ WHERE NOT EXISTS (SELECT 1 FROM found f WHERE f.target_date = t.target_date AND
 
 
 def landing_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object count and bytes of the landing folder; empty is invalid."""
     return archive.landing_audit(read_table(spark, tables_dir, "archive_files"))
 
 

@@ -114,6 +114,7 @@ class ArchiveStreamIngest:
         return json.loads(text) if text else []
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Classify one micro-batch's lines once, index them by date, publish complete dates."""
         if self.storage.exists(self._done_marker(batch_id)):
             return
         lines = _in_order(batch).where(archive.file_date(F.col("file_name")).isNotNull())
