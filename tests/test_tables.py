@@ -226,3 +226,17 @@ def test_rebuild_replaces_marts_without_deleting(spark, small, scratch):
     second, _, _ = build.model_build(models.events(spark, small), folder, run_checks=False)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     assert not [n for n in os.listdir(folder) if n.endswith(".new")]
+
+
+def test_first_load_creates_the_table_and_failures_can_raise(spark, scratch):
+    folder = archive(scratch)
+    table = os.path.join(scratch, "new-table")
+    outcomes = ingest_jobs.daily_archive_ingest(spark, folder, table, [dt.date(2024, 1, 2)],
+                                                work_folder=os.path.join(scratch, "w1"))
+    assert [(o.target_date, o.status) for o in outcomes] == [(D1, "loaded")]
+    assert sinks.partition_dates(spark, table) == [D1]
+    with pytest.raises(ingest_jobs.LoadFailed):
+        ingest_jobs.daily_archive_ingest(spark, folder, table, [dt.date(2024, 1, 10)],
+                                         work_folder=os.path.join(scratch, "w2"),
+                                         raise_on_failure=True)
+    assert sinks.partition_dates(spark, table) == [D1]
