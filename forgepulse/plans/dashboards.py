@@ -26,11 +26,30 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.staged(spark, tables_dir)
 
 
+MART_BUILDERS = {
+    "daily_stats": marts.daily_stats,
+    "repo_health": marts.repo_health,
+    "ai_agent_stats": marts.ai_agent_stats,
+}
+
+
+def _mart(spark: SparkSession, tables_dir: str, name: str, marts_folder: str | None) -> DataFrame:
+    """A mart, read from the tables the model build published under
+    ``marts_folder`` (scans pruned to the window's dates), or else built from
+    the event table."""
+    built = MART_BUILDERS[name](_staged(spark, tables_dir))
+    if not marts_folder:
+        return built
+    path = f"{marts_folder.rstrip('/')}/{name}"
+    return spark.read.schema(built.schema).parquet(path).select(*built.columns)
+
+
 def top_repos_by_health(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
-                        days: int = 30, k: int = 10) -> DataFrame:
+                        days: int = 30, k: int = 10,
+                        marts_folder: str | None = None) -> DataFrame:
     """The busiest repositories of the window with their events split by daily health status."""
-    stg = _staged(spark, tables_dir)
-    return dash.top_repos_by_health(marts.repo_health(stg), as_of, days, k)
+    repo_health = _mart(spark, tables_dir, "repo_health", marts_folder)
+    return dash.top_repos_by_health(repo_health, as_of, days, k)
 
 
 TOP_REPOS_BY_HEALTH_SQL = rs.with_models("""
@@ -57,10 +76,11 @@ GROUP BY actor_login ORDER BY total_events DESC, actor_login ASC LIMIT 20
 
 
 def daily_activity_trend(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
-                         days: int = 90) -> DataFrame:
+                         days: int = 90,
+                         marts_folder: str | None = None) -> DataFrame:
     """Daily events by event type over the window, with the period's mean daily volume."""
-    stg = _staged(spark, tables_dir)
-    return dash.daily_activity_trend(marts.daily_stats(stg), as_of, days)
+    daily_stats = _mart(spark, tables_dir, "daily_stats", marts_folder)
+    return dash.daily_activity_trend(daily_stats, as_of, days)
 
 
 DAILY_ACTIVITY_TREND_SQL = rs.with_models("""
@@ -88,10 +108,11 @@ WEEKDAY_HOUR_HEATMAP_SQL = rs.with_staged(
 
 
 def weekday_vs_weekend(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
-                       days: int = 30) -> DataFrame:
+                       days: int = 30,
+                       marts_folder: str | None = None) -> DataFrame:
     """Weekday and weekend totals over the window and their percentage difference."""
-    stg = _staged(spark, tables_dir)
-    return dash.weekday_vs_weekend(marts.daily_stats(stg), as_of, days)
+    daily_stats = _mart(spark, tables_dir, "daily_stats", marts_folder)
+    return dash.weekday_vs_weekend(daily_stats, as_of, days)
 
 
 WEEKDAY_VS_WEEKEND_SQL = rs.with_models("""
@@ -105,10 +126,11 @@ FROM (SELECT CAST(sum(weekday_events) AS BIGINT) AS weekday_events,
 
 
 def health_trend(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
-                 days: int = 90) -> DataFrame:
+                 days: int = 90,
+                 marts_folder: str | None = None) -> DataFrame:
     """Repositories and mean health score per date and health status over the window."""
-    stg = _staged(spark, tables_dir)
-    return dash.health_trend(marts.repo_health(stg), as_of, days)
+    repo_health = _mart(spark, tables_dir, "repo_health", marts_folder)
+    return dash.health_trend(repo_health, as_of, days)
 
 
 HEALTH_TREND_SQL = rs.with_models("""
@@ -120,10 +142,11 @@ GROUP BY snapshot_date, health_status
 
 
 def event_type_distribution(spark: SparkSession, tables_dir: str,
-                            as_of: DateLike = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+                            as_of: DateLike = DEFAULT_AS_OF, days: int = 30,
+                            marts_folder: str | None = None) -> DataFrame:
     """Total events per event type over the window, largest first."""
-    stg = _staged(spark, tables_dir)
-    return dash.event_type_distribution(marts.daily_stats(stg), as_of, days)
+    daily_stats = _mart(spark, tables_dir, "daily_stats", marts_folder)
+    return dash.event_type_distribution(daily_stats, as_of, days)
 
 
 EVENT_TYPE_DISTRIBUTION_SQL = rs.with_models("""
@@ -133,11 +156,12 @@ GROUP BY event_type ORDER BY total_events DESC, event_type ASC
 """, "daily_stats")
 
 
-def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, tables_dir: str,
+                   marts_folder: str | None = None) -> DataFrame:
     """The values offered by the dashboard's dropdown controls."""
-    stg = _staged(spark, tables_dir)
-    return dash.filter_options(marts.daily_stats(stg), marts.repo_health(stg),
-                               marts.ai_agent_stats(stg))
+    return dash.filter_options(_mart(spark, tables_dir, "daily_stats", marts_folder),
+                               _mart(spark, tables_dir, "repo_health", marts_folder),
+                               _mart(spark, tables_dir, "ai_agent_stats", marts_folder))
 
 
 FILTER_OPTIONS_SQL = rs.with_models("""
@@ -191,10 +215,11 @@ WHERE event_date BETWEEN DATE '2024-03-25' AND DATE '2024-03-31'
 
 
 def ai_scorecards(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
-                  days: int = 30) -> DataFrame:
+                  days: int = 30,
+                  marts_folder: str | None = None) -> DataFrame:
     """One row of AI score cards over the window: events, families, repo-family-days, share."""
-    stg = _staged(spark, tables_dir)
-    return dash.ai_scorecards(marts.ai_agent_stats(stg), marts.daily_stats(stg), as_of, days)
+    ai_agent_stats = _mart(spark, tables_dir, "ai_agent_stats", marts_folder)
+    return dash.ai_scorecards(ai_agent_stats, _mart(spark, tables_dir, "daily_stats", marts_folder), as_of, days)
 
 
 AI_SCORECARDS_SQL = rs.with_models("""
@@ -210,10 +235,11 @@ FROM (SELECT CAST(coalesce(sum(total_events), 0) AS BIGINT) AS ai_events,
 
 
 def agent_distribution(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
-                       days: int = 30) -> DataFrame:
+                       days: int = 30,
+                       marts_folder: str | None = None) -> DataFrame:
     """Per AI family over the window: summed events, agent logins and repositories touched."""
-    stg = _staged(spark, tables_dir)
-    return dash.agent_distribution(marts.ai_agent_stats(stg), as_of, days)
+    ai_agent_stats = _mart(spark, tables_dir, "ai_agent_stats", marts_folder)
+    return dash.agent_distribution(ai_agent_stats, as_of, days)
 
 
 AGENT_DISTRIBUTION_SQL = rs.with_models("""
@@ -226,10 +252,11 @@ GROUP BY actor_type ORDER BY total_events DESC, actor_type ASC
 
 
 def agent_timeline(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
-                   days: int = 30) -> DataFrame:
+                   days: int = 30,
+                   marts_folder: str | None = None) -> DataFrame:
     """Daily AI events per family over the window with a trailing 7-day mean."""
-    stg = _staged(spark, tables_dir)
-    return dash.agent_timeline(marts.ai_agent_stats(stg), as_of, days)
+    ai_agent_stats = _mart(spark, tables_dir, "ai_agent_stats", marts_folder)
+    return dash.agent_timeline(ai_agent_stats, as_of, days)
 
 
 AGENT_TIMELINE_SQL = rs.with_models("""
@@ -309,10 +336,11 @@ FROM ai_ratio_timeline WHERE event_date >= DATE '2024-03-31' - 7
 
 
 def agent_event_mix(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
-                    days: int = 30) -> DataFrame:
+                    days: int = 30,
+                    marts_folder: str | None = None) -> DataFrame:
     """Per AI family: pushes, PRs, comments and stars over the window, and their shares."""
-    stg = _staged(spark, tables_dir)
-    return dash.agent_event_mix(marts.ai_agent_stats(stg), as_of, days)
+    ai_agent_stats = _mart(spark, tables_dir, "ai_agent_stats", marts_folder)
+    return dash.agent_event_mix(ai_agent_stats, as_of, days)
 
 
 AGENT_EVENT_MIX_SQL = rs.with_models("""
