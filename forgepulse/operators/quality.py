@@ -141,7 +141,9 @@ def events_per_day(events: DataFrame, start=None) -> DataFrame:
 def event_hour_gaps(stg: DataFrame) -> DataFrame:
     """Date-hours without any staged event, for every date that has events."""
     seen = stg.select("event_date", "event_hour").distinct()
-    every_hour = (stg.select("event_date").distinct()
+    # The dates come from the distinct date-hours (at most 24 per date), so
+    # the staging view is scanned once.
+    every_hour = (seen.select("event_date").distinct()
                   .select("event_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
                   .select("event_date", F.col("h").cast("long").alias("event_hour")))
     return every_hour.join(seen, ["event_date", "event_hour"], "left_anti")
