@@ -66,3 +66,17 @@ def test_every_login_gets_one_label(spark, small):
     assert bad.count() == 0
     labels = read_table(spark, small, "login_labels")
     assert labels.count() > 0
+
+
+def test_predictions_ignore_row_order_and_repeats(spark, small):
+    events = models.events(spark, small)
+    labels = read_table(spark, small, "login_labels")
+    shuffled = events.unionByName(events).orderBy(F.rand(7)).repartition(5)
+
+    def predictions(evs):
+        features = actor_model.login_features(evs)
+        model = actor_model.fit(features, labels)
+        return sorted((r["actor_login"], r["predicted_label"], round(r["score"], 9))
+                      for r in actor_model.predict(model, features).collect())
+
+    assert predictions(events) == predictions(shuffled)
