@@ -270,6 +270,22 @@ def weekly_ai_share(stg: DataFrame) -> DataFrame:
                          pct.alias("ai_percentage"), "ai_logins").orderBy("event_week")
 
 
+def agent_repo_reach(stg: DataFrame, as_of: DateLike, days: int = 30) -> DataFrame:
+    """Per AI family: distinct repositories touched in the window and their
+    share of all repositories active in the window.
+
+    Unlike the score cards' summed repo-family-days, a repository counts once.
+    """
+    window = last_n_days(stg, "event_date", days, as_of)
+    reach = (window.where(F.col("is_ai_agent")).groupBy("actor_type")
+             .agg(F.count_distinct("repo_name").alias("repos_touched")))
+    active = window.agg(F.count_distinct("repo_name").alias("active_repos"))
+    share = F.try_divide(F.col("repos_touched").cast("double"), F.col("active_repos"))
+    return (with_scalar(reach, active)
+            .select("actor_type", "repos_touched", "active_repos", share.alias("reach_share"))
+            .orderBy(F.col("repos_touched").desc(), F.col("actor_type").asc()))
+
+
 def monthly_agent_adoption(stg: DataFrame) -> DataFrame:
     """Per calendar month and AI agent family: events, distinct agent logins and
     distinct repositories, by month."""

@@ -149,6 +149,21 @@ def event_hour_gaps(stg: DataFrame) -> DataFrame:
     return every_hour.join(seen, ["event_date", "event_hour"], "left_anti")
 
 
+def late_arrivals(events: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per event date: rows, rows loaded ``late_after_days`` or more days after
+    they happened, and the longest delay in whole days.
+
+    Late rows are why loads run a day behind and why dates are re-loaded; the
+    longest delay sizes the re-run window.
+    """
+    delay = F.floor((F.unix_seconds("loaded_at") - F.unix_seconds("created_at")) / 86400)
+    return (events.groupBy("event_date").agg(
+                F.count(F.lit(1)).alias("row_count"),
+                F.count_if(F.coalesce(delay >= late_after_days, F.lit(False))).alias("late_rows"),
+                F.max(delay).cast("long").alias("max_delay_days"))
+            .orderBy("event_date"))
+
+
 def rerun_candidates(runs: DataFrame, events: DataFrame, lag_days: int = 1) -> DataFrame:
     """Target dates whose latest run failed or that have no rows yet."""
     latest = runs.groupBy("run_date").agg(

@@ -103,6 +103,19 @@ WHERE NOT EXISTS (SELECT 1 FROM staged_events s
 """)
 
 
+def late_arrivals(spark: SparkSession, tables_dir: str, late_after_days: int = 1) -> DataFrame:
+    """Per event date: rows, rows loaded a day or more after they happened, longest delay."""
+    return quality.late_arrivals(models.events(spark, tables_dir), late_after_days)
+
+
+LATE_ARRIVALS_SQL = """
+SELECT event_date, CAST(count(*) AS BIGINT) AS row_count,
+  CAST(count_if(floor((epoch(loaded_at) - epoch(created_at)) / 86400) >= 1) AS BIGINT) AS late_rows,
+  CAST(max(floor((epoch(loaded_at) - epoch(created_at)) / 86400)) AS BIGINT) AS max_delay_days
+FROM loaded_events GROUP BY event_date ORDER BY event_date
+"""
+
+
 def rerun_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target dates whose latest ingest run failed or that still have no rows."""
     return quality.rerun_candidates(read_table(spark, tables_dir, "ingest_runs"),

@@ -308,6 +308,24 @@ FROM staged_events GROUP BY event_week ORDER BY event_week
 """)
 
 
+def agent_repo_reach(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
+                     days: int = 30) -> DataFrame:
+    """Distinct repositories each AI family touched in the window, and their share."""
+    return dash.agent_repo_reach(_staged(spark, tables_dir), as_of, days)
+
+
+AGENT_REPO_REACH_SQL = rs.with_staged("""
+SELECT actor_type, repos_touched, active_repos,
+  CAST(repos_touched AS DOUBLE) / nullif(active_repos, 0) AS reach_share
+FROM (SELECT actor_type, CAST(count(DISTINCT repo_name) AS BIGINT) AS repos_touched
+      FROM staged_events WHERE is_ai_agent AND event_date >= DATE '2024-03-31' - 30
+      GROUP BY actor_type) r,
+     (SELECT CAST(count(DISTINCT repo_name) AS BIGINT) AS active_repos
+      FROM staged_events WHERE event_date >= DATE '2024-03-31' - 30) a
+ORDER BY repos_touched DESC, actor_type ASC
+""")
+
+
 def monthly_agent_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AI agent activity per month and family, over the whole table."""
     return dash.monthly_agent_adoption(_staged(spark, tables_dir))
