@@ -240,3 +240,17 @@ def test_first_load_creates_the_table_and_failures_can_raise(spark, scratch):
                                          work_folder=os.path.join(scratch, "w2"),
                                          raise_on_failure=True)
     assert sinks.partition_dates(spark, table) == [D1]
+
+
+def test_command_line(spark, scratch, capsys):
+    from forgepulse.__main__ import main
+    folder = archive(scratch)
+    table = os.path.join(scratch, "cli-table")
+    assert main(["ingest", "--archive", folder, "--table", table, "--run-date", "2024-01-02",
+                 "--loaded-at", "2024-01-05T00:00:00Z"]) == 0
+    assert main(["ingest", "--archive", folder, "--table", table, "--run-date", "2024-01-09"]) == 1
+    assert main(["backfill", "--archive", folder, "--table", table, "--date", "2024-01-01",
+                 "--date", "2024-01-02"]) == 0
+    assert main(["build", "--table", table, "--marts", os.path.join(scratch, "cli-marts")]) == 0
+    assert "over_budget" not in capsys.readouterr().out
+    assert sinks.partition_dates(spark, table) == [D1, D2]
