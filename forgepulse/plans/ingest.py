@@ -283,8 +283,9 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
     Per date: its files yield the typed rows of the records kept by the cap;
     rows dated on another day are rejected as ``off_date``. A date with no
     file, more than ``budget`` bad records or no loadable row keeps its old
-    rows. Loadable dates are replaced whole. Rejected lines are written to
-    ``<work>/quarantine``. Returns one outcome per target date.
+    rows. Loadable dates are replaced whole. Rejected lines, with their
+    reason and text, are written to the attempt's ``quarantine`` folder below
+    the work folder. Returns one outcome per target date.
     """
     loaded_at = ingest.utc_instant(loaded_at)
     dates = sorted(set(map(as_date, target_dates)))
