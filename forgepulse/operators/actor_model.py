@@ -162,3 +162,27 @@ def cross_validate(features: DataFrame, labels: DataFrame, folds: int = 5,
     recall = scored.groupBy("label").agg(F.avg(hit).alias("value")).select(
         F.concat(F.lit("recall_"), F.col("label")).alias("metric"), "value")
     return overall.unionByName(recall)
+
+
+def rule_label(login: Column) -> Column:
+    """The fixed rules' verdict in the classifier's labels."""
+    kind = actors.actor_type(login)
+    return (F.when(kind.isin(actors.AI_AGENT_TYPES), F.lit("ai_agent"))
+            .when(kind.isin(actors.BOT_TYPES), F.lit("bot")).otherwise(F.lit("human")))
+
+
+def rule_disagreements(predictions: DataFrame, events: DataFrame) -> DataFrame:
+    """Logins whose learned label differs from the fixed rules', busiest first.
+
+    ``predictions`` has one row per login; the event counts are one
+    aggregate per login joined to it.
+    """
+    volume = events.groupBy("actor_login").agg(F.count(F.lit(1)).alias("events"))
+    labelled = predictions.select(
+        "actor_login", actors.actor_type(F.col("actor_login")).alias("rule_type"),
+        rule_label(F.col("actor_login")).alias("rule_label"), "predicted_label", "score")
+    return (labelled.where(F.col("rule_label") != F.col("predicted_label"))
+            .join(volume, "actor_login", "left")
+            .select("actor_login", "rule_type", "rule_label", "predicted_label", "score",
+                    F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"))
+            .orderBy(F.col("events").desc(), F.col("actor_login").asc()))

@@ -34,3 +34,11 @@ def learned_bot_detector_quality(spark: SparkSession, tables_dir: str, folds: in
     features = actor_model.login_features(models.events(spark, tables_dir)).cache()
     labels = read_table(spark, tables_dir, "login_labels")
     return actor_model.cross_validate(features, labels, folds)
+
+
+def actor_rule_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins where the learned classifier and the fixed login rules disagree,
+    busiest first, for reviewing the rule lists."""
+    events = models.events(spark, tables_dir)
+    predictions = learned_bot_detector(spark, tables_dir)
+    return actor_model.rule_disagreements(predictions, events)

@@ -80,3 +80,14 @@ def test_predictions_ignore_row_order_and_repeats(spark, small):
                       for r in actor_model.predict(model, features).collect())
 
     assert predictions(events) == predictions(shuffled)
+
+
+def test_rule_disagreements(spark, medium):
+    out = estimate_jobs.actor_rule_disagreements(spark, medium).collect()
+    assert all(r["rule_label"] != r["predicted_label"] for r in out)
+    counts = [r["events"] for r in out]
+    assert counts == sorted(counts, reverse=True)
+    rows = {r["actor_login"]: r for r in out}
+    # Listed AI logins are settled by the rules, so they never disagree.
+    assert not any(r["rule_label"] == "ai_agent" for r in out)
+    assert all(r["events"] > 0 for r in rows.values())
