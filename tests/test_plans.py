@@ -46,3 +46,15 @@ def test_partition_filters_and_key_pushdown(spark, small, scratch):
 def test_staging_does_not_shuffle(spark, small):
     text = plan_text(staging.staged_events(models.events(spark, small)))
     assert "Exchange" not in text
+
+
+def test_few_archive_files_are_spread_before_the_parse(spark, scratch):
+    from forgepulse.plans import ingest as ingest_jobs
+    from forgepulse.sources import archive
+    from . import archive_files as af
+    path = af.write_file(os.path.join(scratch, "a"), "2024-01-01-00.json.gz",
+                         [af.line("1", "2024-01-01T00:00:00Z")])
+    lines = ingest_jobs.spread_for_parse(archive.read_lines_in_order(spark, [path]), 1)
+    text = plan_text(ingest_jobs.classify_archive_lines(lines))
+    assert "Exchange hashpartitioning(file_name" in text
+    assert text.count("parseJson") == 1
