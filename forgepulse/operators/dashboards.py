@@ -286,6 +286,25 @@ def agent_repo_reach(stg: DataFrame, as_of: DateLike, days: int = 30) -> DataFra
             .orderBy(F.col("repos_touched").desc(), F.col("actor_type").asc()))
 
 
+def contributor_retention(stg: DataFrame) -> DataFrame:
+    """Per Sunday-start week and actor kind (ai_agent, bot, human): active
+    logins and those also active the week before.
+
+    The join is an equi-join of distinct (login, week) rows with the same rows
+    shifted by one week, so it grows with active logins, never with events.
+    """
+    kind = (F.when(F.col("is_ai_agent"), F.lit("ai_agent"))
+            .when(F.col("actor_type") != "Human", F.lit("bot")).otherwise(F.lit("human")))
+    active = stg.select("event_week", "actor_login", kind.alias("actor_kind")).distinct()
+    previous = active.select(F.date_add("event_week", 7).alias("event_week"), "actor_login",
+                             F.lit(True).alias("_was_active"))
+    joined = active.join(previous, ["event_week", "actor_login"], "left")
+    return (joined.groupBy("event_week", "actor_kind").agg(
+                F.count(F.lit(1)).alias("active_logins"),
+                F.count_if(F.coalesce(F.col("_was_active"), F.lit(False))).alias("returning_logins"))
+            .orderBy("event_week", "actor_kind"))
+
+
 def monthly_agent_adoption(stg: DataFrame) -> DataFrame:
     """Per calendar month and AI agent family: events, distinct agent logins and
     distinct repositories, by month."""

@@ -326,6 +326,23 @@ ORDER BY repos_touched DESC, actor_type ASC
 """)
 
 
+def contributor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active and returning logins per week and actor kind, over the whole table."""
+    return dash.contributor_retention(_staged(spark, tables_dir))
+
+
+CONTRIBUTOR_RETENTION_SQL = rs.with_staged("""
+SELECT a.event_week, a.actor_kind, CAST(count(*) AS BIGINT) AS active_logins,
+  CAST(count(p.actor_login) AS BIGINT) AS returning_logins
+FROM active a
+LEFT JOIN (SELECT DISTINCT CAST(event_week + 7 AS DATE) AS event_week, actor_login FROM active) p
+  ON p.event_week = a.event_week AND p.actor_login = a.actor_login
+GROUP BY a.event_week, a.actor_kind ORDER BY a.event_week, a.actor_kind
+""", """active AS (SELECT DISTINCT event_week, actor_login,
+  CASE WHEN is_ai_agent THEN 'ai_agent' WHEN actor_type <> 'Human' THEN 'bot' ELSE 'human' END AS actor_kind
+  FROM staged_events)""")
+
+
 def monthly_agent_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AI agent activity per month and family, over the whole table."""
     return dash.monthly_agent_adoption(_staged(spark, tables_dir))
