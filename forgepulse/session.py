@@ -7,6 +7,7 @@ timestamps print and round-trip through text formats the same way everywhere.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,11 +55,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, quarantine files and progress
-    markers below it, so every executor and a restarted driver see them.
+    markers below it, so every executor and a restarted driver see them. A
+    session that runs in one process on one machine may leave it unset and
+    gets a temporary folder; on a cluster that would not be shared.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and context.master.split("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="forgepulse-"))
+        folder = context.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
