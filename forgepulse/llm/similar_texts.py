@@ -144,27 +144,31 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
 def _remaining_pairs(members: DataFrame, threshold: int) -> DataFrame:
     """Every pair of sets of different groups that shares a prefix under all orders.
 
-    Under each shingle the largest group is only paired with the others.
+    Under each shingle the largest group is only paired with the others, and a
+    pair only leaves the join at the first shingle that both prefixes hold.
     """
-    groups = members.groupBy("order", "shingle", "group").count().groupBy("order", "shingle").agg(
+    members = members.where(F.col("order") == 0).drop("order")
+    groups = members.groupBy("shingle", "group").count().groupBy("shingle").agg(
         F.max(F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("n_groups")).where("n_groups > 1")
-    mixed = members.join(groups.select("order", "shingle", F.col("largest.group").alias("largest")), ["order", "shingle"])
-    fields = ["set_id", "group", "n", "n_shared"]
-    few = mixed.where(F.col("group") != F.col("largest")).select("order", "shingle", *[F.col(f).alias(f"{f}_a") for f in fields])
-    all_ = mixed.select("order", "shingle", "largest", *[F.col(f).alias(f"{f}_b") for f in fields])
-    both = [F.col("n_a"), F.col("n_b")]
+    mixed = members.join(groups.select("shingle", F.col("largest.group").alias("largest")), "shingle")
+    fields = ["set_id", "group", "n", "n_shared", "prefixes"]
+    few = mixed.where(F.col("group") != F.col("largest")).select("shingle", *[F.col(f).alias(f"{f}_a") for f in fields])
+    all_ = mixed.select("shingle", "largest", *[F.col(f).alias(f"{f}_b") for f in fields])
+    sizes = [F.col("n_a"), F.col("n_b")]
     once = (F.col("group_b") == F.col("largest")) | (F.col("set_id_a") < F.col("set_id_b"))
-    return (few.join(all_, ["order", "shingle"])
+    first = F.get(F.array_intersect(F.col("prefixes_a")[0], F.col("prefixes_b")[0]), F.lit(0)) == F.col("shingle")
+    everywhere = reduce(Column.__and__, [F.arrays_overlap(F.col("prefixes_a")[k], F.col("prefixes_b")[k]) for k in range(1, ORDERS)])
+    return (few.join(all_, "shingle")
             .where((F.col("group_a") != F.col("group_b")) & once
-                   & _possible(both, F.least("n_shared_a", "n_shared_b"), threshold))
-            .groupBy(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
-            .agg(F.count_distinct("order").alias("orders")).where(F.col("orders") == ORDERS).select("a", "b"))
+                   & _possible(sizes, F.least("n_shared_a", "n_shared_b"), threshold) & first & everywhere)
+            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
 
 
 def _groups(sets: DataFrame, threshold: int) -> DataFrame:
     """Groups of linked sets: ``node`` (a set id) and ``component``."""
-    rows = sets.select("set_id", "n", F.size("shingles").alias("n_shared"), F.posexplode("prefixes").alias("order", "prefix")).select(
-        "set_id", "n", "n_shared", "order", F.explode("prefix").alias("shingle"))
+    rows = sets.select("set_id", "n", F.size("shingles").alias("n_shared"), "prefixes",
+                       F.posexplode("prefixes").alias("order", "prefix")).select(
+        "set_id", "n", "n_shared", "prefixes", "order", F.explode("prefix").alias("shingle"))
     links = []
     for step in range(LEADER_ROUNDS + 1):
         if links:
