@@ -63,10 +63,10 @@ def window_hashes(text: Column) -> Column:
 
 def windows(frame: DataFrame, *columns: str) -> DataFrame:
     """A row per window of ``text``: hash, place, and its (form, value) words."""
-    return (frame.select(*columns, window_hashes(F.col("text")).alias("hashes"),
-                         F.arrays_zip(forms(F.col("text")).alias("form"), values(F.col("text")).alias("value")).alias("words"))
-            .select(*columns, "words", F.posexplode("hashes").alias("place", "hash"))
-            .withColumn("words", F.slice("words", F.col("place") + 1, WINDOW)))
+    words = F.arrays_zip(forms(F.col("text")).alias("form"), values(F.col("text")).alias("value"))
+    runs = let(words, lambda words: F.transform(window_hashes(F.col("text")), lambda hashed, place: F.struct(
+        hashed.alias("hash"), place.alias("place"), F.slice(words, place + 1, WINDOW).alias("words"))))
+    return frame.select(*columns, F.inline(runs))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

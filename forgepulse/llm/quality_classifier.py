@@ -90,7 +90,7 @@ def train(buckets: list[np.ndarray], weights: list[np.ndarray], labels: np.ndarr
 
     Steps shrink with the squared gradients a vector has seen (Adagrad), so
     rare features learn as fast as common ones. The result depends only on the
-    examples, their order and the seed. Without examples, every score is 0.5.
+    examples, their order and the seed.
     """
     random = np.random.default_rng(seed)
     vectors = random.uniform(-0.5, 0.5, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
@@ -122,7 +122,8 @@ def fit(labels: DataFrame, documents: DataFrame, per_class: int = SAMPLE_PER_CLA
     the lowest hash; other columns are never used. The ids are chosen before
     any text is read, features are computed where the texts are, and one task
     trains on the bounded sample, so only the model reaches Spark's driver.
-    Labels that are null, of another value or without a document are ignored.
+    Labels that are null, of another value or without a document are ignored;
+    if none is left, every score is 0.5.
     """
     order = F.xxhash64("doc_id")
     by_class = [labels.where(F.col("quality") == c).select("doc_id", F.col("quality").cast("int"))
@@ -147,6 +148,8 @@ def fit(labels: DataFrame, documents: DataFrame, per_class: int = SAMPLE_PER_CLA
              .repartition(1).sortWithinPartitions(order, "doc_id")
              .select("buckets", "weights", "quality")
              .mapInPandas(trained, "weights binary, bias double").first())
+    if model is None:
+        return QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
     return QualityModel(np.frombuffer(model["weights"], np.float32), model["bias"])
 
 
