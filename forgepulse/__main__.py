@@ -36,14 +36,16 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--table", required=True)
     daily.add_argument("--run-date", action="append", required=True)
     daily.add_argument("--loaded-at", default=None)
-    daily.add_argument("--cap", type=int, default=lines.DEFAULT_CAP)
+    daily.add_argument("--cap", type=int, default=None,
+                       help="trial load: only the first records of each file")
 
     back = sub.add_parser("backfill", help="load or re-load many dates in one job")
     back.add_argument("--archive", required=True)
     back.add_argument("--table", required=True)
     back.add_argument("--date", action="append", required=True)
     back.add_argument("--loaded-at", default=None)
-    back.add_argument("--cap", type=int, default=lines.DEFAULT_CAP)
+    back.add_argument("--cap", type=int, default=None,
+                       help="trial load: only the first records of each file")
 
     models = sub.add_parser("build", help="publish staging and the marts, run the data tests")
     models.add_argument("--table", required=True)

@@ -23,25 +23,24 @@ def stripped(line: Column) -> Column:
     return F.trim(line, F.lit(WHITE_SPACE))
 
 
-def is_blank(line: Column) -> Column:
-    """Empty or only white space."""
-    return stripped(line) == ""
+def parse(text: Column) -> Column:
+    """Stripped text and a mark derived from it, as one VARIANT array.
 
+    The parser stops after the first value, so text after the line's object
+    would go unseen. Inside an array that ends with the mark it cannot: the
+    mark is the second element only if the line is exactly one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _mark(text), F.lit('"]')))
 
-def parse(text: Column) -> Column:
-    """Stripped text as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
 
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
-def is_single_object(text: Column, parsed: Column) -> Column:
-    """Stripped text that parsed and is exactly one JSON object.
 
-    The parser stops after the first value, so text after it is caught by
-    wrapping the line in an array with one more element: any extra value, a
-    stray bracket or garbage changes the length or fails.
-    """
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return text.startswith("{") & parsed.isNotNull() & F.coalesce(single, F.lit(False))
+def single_object(text: Column, parsed: Column) -> Column:
+    """The line's object as a VARIANT, NULL when the line is anything else."""
+    single = text.startswith("{") & (F.try_variant_get(parsed, "$[1]", "string") == _mark(text))
+    return F.when(F.coalesce(single, F.lit(False)), F.variant_get(parsed, "$[0]", "variant"))
 
 
 def _field(v: Column, path: str) -> Column:
@@ -61,11 +60,24 @@ def text_or(v: Column, path: str, absent: str, null: str | None) -> Column:
             .otherwise(F.coalesce(value, F.lit(absent))))
 
 
-def payload_text(v: Column) -> Column:
-    """The payload as JSON text: ``{}`` when absent, NULL when JSON null."""
+def id_text(v: Column, line: Column) -> Column:
+    """The event id as text; a number too long for a VARIANT keeps its digits."""
+    long_number = F.schema_of_variant(_field(v, "$.id")) == "DOUBLE"
+    return F.when(long_number, F.from_json(stripped(line), "id string")["id"]).otherwise(
+        text_or(v, "$.id", "", "None"))
+
+
+def payload_text(v: Column, line: Column) -> Column:
+    """The payload as JSON text: ``{}`` when absent, NULL when JSON null.
+
+    A VARIANT holds numbers of up to 38 digits; payloads of lines with longer
+    ones are copied from the line.
+    """
     field = _field(v, "$.payload")
+    nested = F.schema_of_variant(field).rlike("^(OBJECT|ARRAY)")
     return (F.when(field.isNull(), F.lit("{}"))
             .when(F.is_variant_null(field), F.lit(None).cast("string"))
+            .when(line.rlike(r"\d[\d.]{38}") & nested, F.from_json(stripped(line), "payload string")["payload"])
             .otherwise(F.to_json(field)))
 
 

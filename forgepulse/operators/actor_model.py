@@ -7,9 +7,8 @@ repositories and hours, the mix of event types). Features are computed from
 distinct events, so repeated rows and row order do not change a login's
 features or prediction.
 
-A login that the fixed rules name as one of the AI agent families is an AI
-agent (exact matches, and every such login is labelled so); the model decides
-every other login. It is trained on all labelled logins, so the listed agents
+The rules' verdict is one feature among others, so the model can contradict an
+entry of the lists. It is trained on all labelled logins, so the listed agents
 teach it what agents do (they review pull requests, bots do not), which is
 what finds the agents and bots that no list names.
 
@@ -129,13 +128,10 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
     probs = vector_to_array(F.col("probability"))
     index = F.col("prediction").cast("int")
     names = F.array(*[F.lit(x) for x in sorted(LABELS)])
-    by_rule = F.col("rule_ai") == 1.0
     return scored.select(
         "actor_login",
-        F.when(by_rule, F.lit("ai_agent")).otherwise(
-            F.element_at(names, index + 1)).alias("predicted_label"),
-        F.when(by_rule, F.lit(1.0)).otherwise(
-            F.element_at(probs, index + 1)).alias("score"))
+        F.element_at(names, index + 1).alias("predicted_label"),
+        F.element_at(probs, index + 1).alias("score"))
 
 
 def cross_validate(features: DataFrame, labels: DataFrame, folds: int = 5,

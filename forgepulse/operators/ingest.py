@@ -31,8 +31,8 @@ BLANK, MALFORMED, BAD_TIMESTAMP, OFF_DATE = "blank", "malformed", "bad_timestamp
 CREATED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 EVENT_DATE_FORMAT = "yyyy-MM-dd"
 
-# The source's per-file record limit and per-date bad-record budget.
-DEFAULT_CAP = 50_000
+# The source's per-file record limit for trial loads and its bad-record budget per date.
+TRIAL_CAP = 50_000
 DEFAULT_BAD_RECORD_BUDGET = 100
 
 
@@ -57,10 +57,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     lines.sparkSession.conf.set(DUPLICATE_KEYS_SETTING, "true")
     text = lines.select("*", raw_json.stripped(F.col("line")).alias("_text"))
     parsed = text.select("*", raw_json.parse(F.col("_text")).alias("_parsed"))
-    record = raw_json.is_single_object(F.col("_text"), F.col("_parsed"))
     return parsed.select(
         *lines.columns, (F.col("_text") == "").alias("is_blank"),
-        F.when(record, F.col("_parsed")).alias("_event"))
+        raw_json.single_object(F.col("_text"), F.col("_parsed")).alias("_event"))
 
 
 def keep_where(df: DataFrame, flag: str) -> DataFrame:
@@ -78,19 +77,19 @@ def keep_where(df: DataFrame, flag: str) -> DataFrame:
     return df.select(F.inline(one_or_none)).drop(flag)
 
 
-def flat_columns(v: Column) -> list[Column]:
-    """The ten flat text columns of a parsed event."""
+def flat_columns(v: Column, line: Column) -> list[Column]:
+    """The ten flat text columns of the event parsed from a line."""
     repo_name = raw_json.text_or(v, "$.repo.name", "", None)
     created_at = raw_json.text_or(v, "$.created_at", "", None)
     return [
-        raw_json.text_or(v, "$.id", "", "None").alias("event_id"),
+        raw_json.id_text(v, line).alias("event_id"),
         raw_json.text_or(v, "$.type", "", "None").alias("event_type"),
         raw_json.text_or(v, "$.actor.login", "", "None").alias("actor_login"),
         repo_name.alias("repo_name"),
         repos.ingest_owner(repo_name).alias("repo_owner"),
         created_at.alias("created_at"),
         F.substring_index(created_at, "T", 1).alias("event_date"),
-        raw_json.payload_text(v).alias("payload"),
+        raw_json.payload_text(v, line).alias("payload"),
         raw_json.truthy(v, "$.public").alias("public"),
     ]
 
@@ -98,8 +97,8 @@ def flat_columns(v: Column) -> list[Column]:
 def flatten_events(lines: DataFrame) -> DataFrame:
     """One flat record per line that is exactly one JSON object."""
     parsed = parse_lines(lines).select(
-        "file_name", "line_no", "_event", F.col("_event").isNotNull().alias("_keep"))
-    flat = parsed.select("file_name", "line_no", *flat_columns(F.col("_event")), "_keep")
+        "file_name", "line_no", "line", "_event", F.col("_event").isNotNull().alias("_keep"))
+    flat = parsed.select("file_name", "line_no", *flat_columns(F.col("_event"), F.col("line")), "_keep")
     return keep_where(flat, "_keep")
 
 
@@ -135,7 +134,7 @@ def rank_records(flat: DataFrame) -> DataFrame:
     return flat.withColumn("record_rank", F.row_number().over(w).cast("long"))
 
 
-def cap_per_file(flat: DataFrame, n: int = DEFAULT_CAP) -> DataFrame:
+def cap_per_file(flat: DataFrame, n: int = TRIAL_CAP) -> DataFrame:
     """The first ``n`` records of each file in file order, with their rank.
 
     Each file moves at most ``n`` rows per task into the ranking window, so a
@@ -147,7 +146,9 @@ def cap_per_file(flat: DataFrame, n: int = DEFAULT_CAP) -> DataFrame:
 
 def typed_columns(flat: DataFrame) -> DataFrame:
     """Adds the typed ``_created_ts``, ``_event_dt``, the file's date and ``is_bad``."""
-    created = F.try_to_timestamp(F.col("created_at"), F.lit(CREATED_AT_FORMAT))
+    # Timestamps hold microseconds; further digits of a fraction are cut.
+    micros = F.regexp_replace("created_at", r"(\.\d{6})\d+", "$1")
+    created = F.try_to_timestamp(micros, F.lit(CREATED_AT_FORMAT))
     day = F.try_to_date(F.col("event_date"), EVENT_DATE_FORMAT)
     strict_day = F.when(F.col("event_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), day)
     return flat.select(
@@ -189,7 +190,7 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     """Every line with its outcome: NULL for a loadable record, else the reason."""
     parsed = parse_lines(lines)
     records = parsed.select("file_name", "line_no", "line", "is_blank", "_event",
-                            *flat_columns(F.col("_event")))
+                            *flat_columns(F.col("_event"), F.col("line")))
     typed = typed_columns(records)
     outcome = (F.when(F.col("is_blank"), F.lit(BLANK))
                .when(F.col("_event").isNull(), F.lit(MALFORMED))

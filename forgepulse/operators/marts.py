@@ -46,16 +46,6 @@ def daily_type_metrics(stg: DataFrame) -> DataFrame:
     ))
 
 
-def daily_totals(stg: DataFrame) -> DataFrame:
-    """Events and distinct actors, repositories and event types per date."""
-    return stg.groupBy(F.col("event_date").alias("stats_date")).agg(
-        F.count(F.lit(1)).alias("total_daily_events"),
-        F.count_distinct("actor_login").alias("total_unique_actors"),
-        F.count_distinct("repo_name").alias("total_unique_repos"),
-        F.count_distinct("event_type").alias("event_type_diversity"),
-    )
-
-
 def daily_distinct_totals(stg: DataFrame) -> DataFrame:
     """Distinct actors and repositories per date, the only whole-day figures
     that cannot be summed from the per-type rows."""

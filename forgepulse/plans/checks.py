@@ -51,12 +51,6 @@ def _check_sql(chk: quality.Check) -> str:
             f"FROM {chk.model}")
 
 
-QUALITY_REPORT_SQL = rs.with_models(
-    "SELECT model, column_name, \"check\", failures, failures = 0 AS passed FROM ("
-    + "\nUNION ALL\n".join(_check_sql(c) for c in quality.DECLARED_CHECKS) + ") q",
-    "daily_stats", "repo_health", "ai_agent_stats", "ai_ratio_timeline")
-
-
 def failing_rows(spark: SparkSession, tables_dir: str,
                  checks: list[str] | None = None) -> DataFrame:
     """The rows that break the chosen checks, each as a JSON object."""

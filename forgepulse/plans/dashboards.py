@@ -52,16 +52,6 @@ def top_repos_by_health(spark: SparkSession, tables_dir: str, as_of: DateLike =
     return dash.top_repos_by_health(repo_health, as_of, days, k)
 
 
-TOP_REPOS_BY_HEALTH_SQL = rs.with_models("""
-SELECT repo_full_name, health_status, CAST(sum(total_events) AS BIGINT) AS total_events
-FROM w WHERE repo_full_name IN (SELECT repo_full_name FROM top)
-GROUP BY repo_full_name, health_status
-""", "repo_health", extra=(
-    "w AS (SELECT * FROM repo_health WHERE snapshot_date >= DATE '2024-03-31' - 30)",
-    "top AS (SELECT repo_full_name FROM w GROUP BY repo_full_name "
-    "ORDER BY sum(total_events) DESC, repo_full_name ASC LIMIT 10)"))
-
-
 def top_contributors(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                      days: int = 30, k: int = 20) -> DataFrame:
     """The logins with the most events in the window, bots and agents included."""
@@ -83,14 +73,6 @@ def daily_activity_trend(spark: SparkSession, tables_dir: str, as_of: DateLike =
     return dash.daily_activity_trend(daily_stats, as_of, days)
 
 
-DAILY_ACTIVITY_TREND_SQL = rs.with_models("""
-SELECT stats_date, event_type, total_events, total_daily_events,
-  (SELECT avg(total_daily_events) FROM (SELECT DISTINCT stats_date, total_daily_events FROM w)) AS period_average
-FROM w
-""", "daily_stats", extra=(
-    "w AS (SELECT * FROM daily_stats WHERE stats_date >= DATE '2024-03-31' - 90)",))
-
-
 def weekday_hour_heatmap(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                          days: int = 30) -> DataFrame:
     """Events by UTC weekday and hour over the window."""
@@ -115,16 +97,6 @@ def weekday_vs_weekend(spark: SparkSession, tables_dir: str, as_of: DateLike = D
     return dash.weekday_vs_weekend(daily_stats, as_of, days)
 
 
-WEEKDAY_VS_WEEKEND_SQL = rs.with_models("""
-SELECT weekday_events, weekend_events,
-  CASE WHEN weekend_events <> 0
-       THEN CAST(weekday_events - weekend_events AS DOUBLE) / weekend_events * 100 END AS pct_difference
-FROM (SELECT CAST(sum(weekday_events) AS BIGINT) AS weekday_events,
-             CAST(sum(weekend_events) AS BIGINT) AS weekend_events
-      FROM daily_stats WHERE stats_date >= DATE '2024-03-31' - 30) s
-""", "daily_stats")
-
-
 def health_trend(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                  days: int = 90,
                  marts_folder: str | None = None) -> DataFrame:
@@ -133,14 +105,6 @@ def health_trend(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT
     return dash.health_trend(repo_health, as_of, days)
 
 
-HEALTH_TREND_SQL = rs.with_models("""
-SELECT snapshot_date, health_status, CAST(count(*) AS BIGINT) AS repos,
-  avg(overall_health_score) AS avg_health_score
-FROM repo_health WHERE snapshot_date >= DATE '2024-03-31' - 90
-GROUP BY snapshot_date, health_status
-""", "repo_health")
-
-
 def event_type_distribution(spark: SparkSession, tables_dir: str,
                             as_of: DateLike = DEFAULT_AS_OF, days: int = 30,
                             marts_folder: str | None = None) -> DataFrame:
@@ -149,13 +113,6 @@ def event_type_distribution(spark: SparkSession, tables_dir: str,
     return dash.event_type_distribution(daily_stats, as_of, days)
 
 
-EVENT_TYPE_DISTRIBUTION_SQL = rs.with_models("""
-SELECT event_type, CAST(sum(total_events) AS BIGINT) AS total_events
-FROM daily_stats WHERE stats_date >= DATE '2024-03-31' - 30
-GROUP BY event_type ORDER BY total_events DESC, event_type ASC
-""", "daily_stats")
-
-
 def filter_options(spark: SparkSession, tables_dir: str,
                    marts_folder: str | None = None) -> DataFrame:
     """The values offered by the dashboard's dropdown controls."""
@@ -164,15 +121,6 @@ def filter_options(spark: SparkSession, tables_dir: str,
                                _mart(spark, tables_dir, "ai_agent_stats", marts_folder))
 
 
-FILTER_OPTIONS_SQL = rs.with_models("""
-SELECT DISTINCT 'event_type' AS control, event_type AS value FROM daily_stats WHERE event_type IS NOT NULL
-UNION ALL SELECT DISTINCT 'repo_owner', repo_owner FROM repo_health WHERE repo_owner IS NOT NULL
-UNION ALL SELECT DISTINCT 'actor_type', actor_type FROM ai_agent_stats WHERE actor_type IS NOT NULL
-UNION ALL SELECT * FROM (VALUES ('health_status', 'Healthy'), ('health_status', 'Moderate'),
-                                ('health_status', 'At Risk'), ('health_status', 'Critical'))
-""", "daily_stats", "repo_health", "ai_agent_stats")
-
-
 def filtered_dashboard_events(spark: SparkSession, tables_dir: str,
                               start: DateLike = dt.date(2024, 3, 1),
                               end: DateLike = dt.date(2024, 3, 31),
@@ -222,18 +170,6 @@ def ai_scorecards(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAUL
     return dash.ai_scorecards(ai_agent_stats, _mart(spark, tables_dir, "daily_stats", marts_folder), as_of, days)
 
 
-AI_SCORECARDS_SQL = rs.with_models("""
-SELECT a.ai_events, a.ai_agent_types, a.repos_touched, d.total_events,
-  CAST(a.ai_events AS DOUBLE) / nullif(d.total_events, 0) AS ai_ratio
-FROM (SELECT CAST(coalesce(sum(total_events), 0) AS BIGINT) AS ai_events,
-             CAST(count(DISTINCT actor_type) AS BIGINT) AS ai_agent_types,
-             CAST(coalesce(sum(repos_touched), 0) AS BIGINT) AS repos_touched
-      FROM ai_agent_stats WHERE stats_date >= DATE '2024-03-31' - 30) a,
-     (SELECT CAST(sum(total_events) AS BIGINT) AS total_events
-      FROM daily_stats WHERE stats_date >= DATE '2024-03-31' - 30) d
-""", "ai_agent_stats", "daily_stats")
-
-
 def agent_distribution(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                        days: int = 30,
                        marts_folder: str | None = None) -> DataFrame:
@@ -242,15 +178,6 @@ def agent_distribution(spark: SparkSession, tables_dir: str, as_of: DateLike = D
     return dash.agent_distribution(ai_agent_stats, as_of, days)
 
 
-AGENT_DISTRIBUTION_SQL = rs.with_models("""
-SELECT actor_type, CAST(sum(total_events) AS BIGINT) AS total_events,
-  CAST(sum(unique_agents) AS BIGINT) AS unique_agents,
-  CAST(sum(repos_touched) AS BIGINT) AS repos_touched
-FROM ai_agent_stats WHERE stats_date >= DATE '2024-03-31' - 30
-GROUP BY actor_type ORDER BY total_events DESC, actor_type ASC
-""", "ai_agent_stats")
-
-
 def agent_timeline(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                    days: int = 30,
                    marts_folder: str | None = None) -> DataFrame:
@@ -259,14 +186,6 @@ def agent_timeline(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAU
     return dash.agent_timeline(ai_agent_stats, as_of, days)
 
 
-AGENT_TIMELINE_SQL = rs.with_models("""
-SELECT a.stats_date, a.actor_type, a.total_events,
-  (SELECT avg(b.total_events) FROM ai_agent_stats b
-   WHERE b.actor_type = a.actor_type AND b.stats_date BETWEEN a.stats_date - 6 AND a.stats_date) AS moving_avg_7d
-FROM ai_agent_stats a WHERE a.stats_date >= DATE '2024-03-31' - 30
-""", "ai_agent_stats")
-
-
 def top_ai_repos(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                  days: int = 30, k: int = 20) -> DataFrame:
     """The repositories with the most AI agent events in the window, with distinct agents."""
@@ -286,13 +205,6 @@ def ai_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.ai_adoption(marts.ai_ratio_timeline(_staged(spark, tables_dir)))
 
 
-AI_ADOPTION_SQL = rs.with_models("""
-SELECT event_date, ai_percentage, ai_events, human_events, copilot_events, claude_events,
-  cicd_events, 20.0::DOUBLE AS baseline_percentage
-FROM ai_ratio_timeline ORDER BY event_date
-""", "ai_ratio_timeline")
-
-
 def weekly_ai_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The AI share of activity per Sunday-start week, over the whole table."""
     return dash.weekly_ai_share(_staged(spark, tables_dir))
@@ -363,13 +275,6 @@ def ai_vs_human(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_
     return dash.ai_vs_human(marts.ai_ratio_timeline(_staged(spark, tables_dir)), as_of, days)
 
 
-AI_VS_HUMAN_SQL = rs.with_models("""
-SELECT CAST(sum(ai_events) AS BIGINT) AS ai_events, CAST(sum(human_events) AS BIGINT) AS human_events,
-  round(sum(ai_events) * 100.0::DOUBLE / nullif(sum(total_events), 0), 2) AS ai_ratio
-FROM ai_ratio_timeline WHERE event_date >= DATE '2024-03-31' - 7
-""", "ai_ratio_timeline")
-
-
 def agent_event_mix(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                     days: int = 30,
                     marts_folder: str | None = None) -> DataFrame:
@@ -378,20 +283,6 @@ def agent_event_mix(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFA
     return dash.agent_event_mix(ai_agent_stats, as_of, days)
 
 
-AGENT_EVENT_MIX_SQL = rs.with_models("""
-SELECT actor_type, push_events, pr_events, comment_events, star_events,
-  CAST(push_events AS DOUBLE) / nullif(push_events + pr_events + comment_events + star_events, 0) AS push_share,
-  CAST(pr_events AS DOUBLE) / nullif(push_events + pr_events + comment_events + star_events, 0) AS pr_share,
-  CAST(comment_events AS DOUBLE) / nullif(push_events + pr_events + comment_events + star_events, 0) AS comment_share,
-  CAST(star_events AS DOUBLE) / nullif(push_events + pr_events + comment_events + star_events, 0) AS star_share
-FROM (SELECT actor_type, CAST(sum(push_events) AS BIGINT) AS push_events,
-        CAST(sum(pr_events) AS BIGINT) AS pr_events,
-        CAST(sum(comment_events) AS BIGINT) AS comment_events,
-        CAST(sum(star_events) AS BIGINT) AS star_events
-      FROM ai_agent_stats WHERE stats_date >= DATE '2024-03-31' - 30 GROUP BY actor_type) s
-""", "ai_agent_stats")
-
-
 def agent_hour_heatmap(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                        days: int = 30) -> DataFrame:
     """AI agent events by family and UTC hour over the window."""

@@ -51,7 +51,7 @@ def flatten_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.flatten_events(archive_lines(spark, tables_dir))
 
 
-def cap_per_file_job(spark: SparkSession, tables_dir: str, n: int = ingest.DEFAULT_CAP) -> DataFrame:
+def cap_per_file_job(spark: SparkSession, tables_dir: str, n: int = ingest.TRIAL_CAP) -> DataFrame:
     """The first ``n`` records of each archive file with their rank."""
     flat = ingest.flatten_events(archive_lines(spark, tables_dir))
     return ingest.cap_per_file(flat, n).select("file_name", "line_no", "record_rank")
@@ -109,6 +109,7 @@ class DateOutcome:
     blank_lines: int = 0
     bad_records: int = 0
     off_date_rows: int = 0
+    capped_records: int = 0
     rows_loaded: int = 0
     status: str = NO_FILES
 
@@ -146,15 +147,35 @@ class LoadFailed(RuntimeError):
         super().__init__("dates not loaded: " + ", ".join(failed))
 
 
-def _run_key(table: str, folder: str, dates: list[dt.date], cap: int, budget: int,
-             loaded_at: dt.datetime, files: list[tuple[str, int, int]]) -> str:
+def _run_key(table: str, folder: str, dates: list[dt.date], cap: int | None, budget: int,
+             files: list[tuple[str, int, int]]) -> str:
     """Identity of a load: the same request over the same files gives the same key."""
     text = json.dumps({"table": table, "archive": folder, "dates": [d.isoformat() for d in dates],
-                       "cap": cap, "budget": budget, "loaded_at": loaded_at.isoformat(),
+                       "cap": cap, "budget": budget,
                        "files": files}, sort_keys=True)
     return hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
+FINISHED = "finished"
+
+
+def _open_run(storage: sinks.Storage, folder: str, loaded_at: dt.datetime) -> tuple[str, dt.datetime]:
+    """The folder and load time of the run to work on.
+
+    A run that stopped half-way is resumed with the load time it began with. A
+    finished one is never reused, since the table may have changed after it.
+    """
+    runs = [int(name[4:]) for name in storage.list_dirs(folder) if name.startswith("run-")]
+    last = max(runs, default=0)
+    if runs and not storage.exists(f"{folder}/run-{last}/{FINISHED}"):
+        began = storage.read_text(f"{folder}/run-{last}/loaded_at")
+        if began:
+            return f"{folder}/run-{last}", dt.datetime.fromisoformat(began)
+    work = f"{folder}/run-{last + 1}"
+    storage.write_text(f"{work}/loaded_at", loaded_at.isoformat())
+    return work, loaded_at
+
+
 def spread_for_parse(lines: DataFrame, file_count: int) -> DataFrame:
     """Spread lines over the cluster's task slots before the JSON parse.
 
@@ -251,7 +272,7 @@ def _over_cap(rows: list, cap: int) -> list[str]:
     return sorted(f for f, n in records.items() if n > cap)
 
 
-def capped_counts(classified: DataFrame, cap: int
+def capped_counts(classified: DataFrame, cap: int | None
                   ) -> tuple[DataFrame, dict[dt.date, dict[str, int]], dict[dt.date, int]]:
     """The lines with the cap applied, their counts per date and outcome, and
     the number of files per date.
@@ -264,7 +285,7 @@ def capped_counts(classified: DataFrame, cap: int
     for r in rows:
         files.setdefault(r["file_date"], set()).add(r["file_name"])
     file_count = {d: len(names) for d, names in files.items()}
-    over = _over_cap(rows, cap)
+    over = _over_cap(rows, cap) if cap is not None else []
     if not over:
         return classified, _date_counts(rows), file_count
     capped = apply_cap(classified, cap, over)
@@ -274,13 +295,14 @@ def capped_counts(classified: DataFrame, cap: int
 def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
                        target_dates: list[DateLike],
                        loaded_at: dt.datetime = DEFAULT_LOADED_AT,
-                       cap: int = ingest.DEFAULT_CAP,
+                       cap: int | None = None,
                        budget: int = ingest.DEFAULT_BAD_RECORD_BUDGET,
                        work_folder: str | None = None,
                        on_date_swapped=None) -> list[DateOutcome]:
     """Load the archive of each target date into the event table, all in one job.
 
-    Per date: its files yield the typed rows of the records kept by the cap;
+    Per date: its files yield the typed rows of their records, or of the first
+    ``cap`` of each file in a trial load, which reports how many it left out;
     rows dated on another day are rejected as ``off_date``. A date with no
     file, more than ``budget`` bad records or no loadable row keeps its old
     rows. Loadable dates are replaced whole. Rejected lines, with their
@@ -292,9 +314,10 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
     statuses = archive.list_archive_file_status(spark, archive_folder, dates)
     listing = {d: [path for path, _, _ in files] for d, files in statuses.items()}
     fingerprint = [f for d in dates for f in statuses[d]]
-    key = _run_key(table, archive_folder, dates, cap, budget, loaded_at, fingerprint)
-    work = (work_folder or f"{shared_folder(spark)}/forgepulse/ingest-{key}").rstrip("/")
+    key = _run_key(table, archive_folder, dates, cap, budget, fingerprint)
     storage = sinks.Storage(spark)
+    work, loaded_at = _open_run(storage, (work_folder or f"{shared_folder(spark)}/forgepulse/ingest-{key}").rstrip("/"),
+                                loaded_at)
     journal = sinks.DateJournal(storage, work)
 
     records = {d: journal.get(d) for d in dates}
@@ -323,6 +346,7 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
                 o.malformed_lines = c.get(ingest.MALFORMED, 0)
                 o.bad_records = c.get(ingest.BAD_TIMESTAMP, 0)
                 o.off_date_rows = c.get(ingest.OFF_DATE, 0)
+                o.capped_records = c.get("capped", 0)
                 good = c.get("good", 0)
                 o.records = good + o.bad_records + o.off_date_rows
                 if o.bad_records > budget:
@@ -359,6 +383,7 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
 
     outcomes_final = [DateOutcome.from_json(journal.get(d)["outcome"]) for d in dates]
     verify_loaded(spark, table, [o.target_date for o in outcomes_final if o.status == LOADED])
+    storage.write_text(f"{work}/{FINISHED}", "")
     return outcomes_final
 
 
@@ -392,7 +417,7 @@ def outcome_report(spark: SparkSession, outcomes: list[DateOutcome]) -> DataFram
 
 def daily_archive_ingest(spark: SparkSession, archive_folder: str, table: str,
                          run_dates: list[DateLike], loaded_at: dt.datetime = DEFAULT_LOADED_AT,
-                         cap: int = ingest.DEFAULT_CAP, lag_days: int = 1,
+                         cap: int | None = None, lag_days: int = 1,
                          work_folder: str | None = None,
                          raise_on_failure: bool = False) -> list[DateOutcome]:
     """The scheduled job: load the archive of each run date's previous day.

@@ -45,38 +45,21 @@ def daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.daily_stats(staged(spark, tables_dir))
 
 
-DAILY_STATS_SQL = rs.with_models("SELECT * FROM daily_stats", "daily_stats")
-
-
 def repo_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository, date and event type: events and distinct contributors."""
     return marts.repo_daily_activity(staged(spark, tables_dir))
 
 
-REPO_DAILY_ACTIVITY_SQL = rs.with_models("SELECT * FROM repo_daily_activity",
-                                         "repo_daily_activity")
-
-
 def repo_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repository health mart."""
     return marts.repo_health(staged(spark, tables_dir))
 
 
-REPO_HEALTH_SQL = rs.with_models("SELECT * FROM repo_health", "repo_health")
-
-
 def ai_agent_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The AI agent mart."""
     return marts.ai_agent_stats(staged(spark, tables_dir))
 
 
-AI_AGENT_STATS_SQL = rs.with_models("SELECT * FROM ai_agent_stats", "ai_agent_stats")
-
-
 def ai_ratio_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily AI share timeline."""
     return marts.ai_ratio_timeline(staged(spark, tables_dir))
-
-
-AI_RATIO_TIMELINE_SQL = rs.with_models("SELECT * FROM ai_ratio_timeline ORDER BY event_date",
-                                       "ai_ratio_timeline")

@@ -59,12 +59,20 @@ class Storage:
             raise OSError(f"could not move {src} to {dst}")
 
     def write_text(self, path: str, text: str) -> None:
-        fs, p = self._path(path)
+        """Write a small file beside ``path`` and rename it over, so that readers
+        and restarts see the old text or the new one, never a part."""
+        part = f"{path}.{uuid.uuid4().hex[:8]}.part"
+        fs, p = self._path(part)
         out = fs.create(p, True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        target = self._jvm.org.apache.hadoop.fs.Path(path)
+        overwrite = self.spark.sparkContext._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        overwrite[0] = self._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), self._conf)
+        context.rename(fs.makeQualified(p), fs.makeQualified(target), overwrite)
 
     def read_text(self, path: str) -> str | None:
         fs, p = self._path(path)
@@ -258,12 +266,21 @@ CSV_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with one header row each."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as CSV files with one header row each.
+
+    Texts that begin with a backslash get another one, so that none reads as
+    the null marker.
+    """
+    escaped = {f.name: F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), F.col(f.name))).otherwise(F.col(f.name))
+               for f in df.schema if f.dataType.simpleString() == "string"}
+    df.withColumns(escaped).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read CSV files written by ``export_csv`` with an explicit schema."""
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return df.withColumns({f.name: F.regexp_replace(f.name, r"^\\\\", r"\\")
+                           for f in df.schema if f.dataType.simpleString() == "string"})
 
 
 # Folder key of NDJSON output; records keep their own copy of the value.
@@ -273,10 +290,11 @@ NDJSON_FOLDER = "date_folder"
 def write_ndjson(df: DataFrame, path: str, partition_by: str) -> None:
     """gzip NDJSON files in one folder per value of ``partition_by``.
 
-    The partition value is kept inside each record as well, so a value that
-    cannot name a folder (``''``) still reads back exactly.
+    The partition value is kept inside each record as well. Records whose value
+    is no date share the folder ``undated``, whatever the value's length.
     """
-    keyed = df.withColumn(NDJSON_FOLDER, F.col(partition_by))
+    is_date = F.col(partition_by).cast("string").rlike(r"^\d{4}-\d{2}-\d{2}$")
+    keyed = df.withColumn(NDJSON_FOLDER, F.when(is_date, F.col(partition_by).cast("string")).otherwise("undated"))
     (keyed.write.mode("errorifexists").partitionBy(NDJSON_FOLDER)
           .option("compression", "gzip").option("ignoreNullFields", "false")
           .json(path))

@@ -87,7 +87,7 @@ class ArchiveStreamIngest:
     """Continuous ingest of archive files into the event table."""
 
     def __init__(self, spark: SparkSession, archive_folder: str, table: str, work_folder: str,
-                 loaded_at: dt.datetime = DEFAULT_LOADED_AT, cap: int = ingest.DEFAULT_CAP,
+                 loaded_at: dt.datetime = DEFAULT_LOADED_AT, cap: int | None = None,
                  budget: int = ingest.DEFAULT_BAD_RECORD_BUDGET):
         self.spark = spark
         self.archive_folder = archive_folder
@@ -168,7 +168,8 @@ class ArchiveStreamIngest:
         o = DateOutcome(day, files_read=files, blank_lines=counts.get(ingest.BLANK, 0),
                         malformed_lines=counts.get(ingest.MALFORMED, 0),
                         bad_records=counts.get(ingest.BAD_TIMESTAMP, 0),
-                        off_date_rows=counts.get(ingest.OFF_DATE, 0))
+                        off_date_rows=counts.get(ingest.OFF_DATE, 0),
+                        capped_records=counts.get("capped", 0))
         good = counts.get("good", 0)
         o.records = good + o.bad_records + o.off_date_rows
         original = record.get("original")
