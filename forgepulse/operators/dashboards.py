@@ -12,6 +12,8 @@ whole result into one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,6 +180,20 @@ def apply_controls(stg: DataFrame, start: DateLike, end: DateLike,
     return df
 
 
+def apply_health_controls(repo_health: DataFrame, start: DateLike, end: DateLike,
+                          owners: Sequence[str] = (), statuses: Sequence[str] = ()) -> DataFrame:
+    """The controls of the repository health tiles; an empty list means no filter.
+
+    The result has all columns of ``repo_health`` and can be passed on to
+    ``top_repos_by_health`` and ``health_trend``.
+    """
+    df = repo_health.where(F.col("snapshot_date").between(date_lit(start), date_lit(end)))
+    for column, chosen in (("repo_owner", owners), ("health_status", statuses)):
+        if chosen:
+            df = df.where(F.col(column).isin(list(chosen)))
+    return df
+
+
 # --------------------------------------------------------------------------
 # AI agents
 
