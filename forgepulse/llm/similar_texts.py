@@ -141,23 +141,37 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("times", "leader")).alias("best")).select(F.col("set_id").alias("a"), F.col("best.leader").alias("b")))
 
 
+def _open_sets(members: DataFrame) -> DataFrame:
+    """Sets that share a prefix shingle with another group under every order.
+
+    ``open`` holds, for each order, only those shingles of the prefix; no other
+    one can bring two groups together.
+    """
+    crossing = (members.groupBy("order", "shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                .where("low < high").select("order", "shingle"))
+    of_order = [F.collect_list(F.when(F.col("order") == k, F.col("shingle"))) for k in range(ORDERS)]
+    return (members.join(crossing, ["order", "shingle"]).groupBy("set_id", "group", "n", "n_shared")
+            .agg(F.array(*of_order).alias("open")).where(F.forall("open", lambda shingles: F.size(shingles) > 0)))
+
+
 def _remaining_pairs(members: DataFrame, threshold: int) -> DataFrame:
     """Every pair of sets of different groups that shares a prefix under all orders.
 
     Under each shingle the largest group is only paired with the others, and a
     pair only leaves the join at the first shingle that both prefixes hold.
     """
-    members = members.where(F.col("order") == 0).drop("order")
+    sets = written(_open_sets(members), "open-sets")
+    members = sets.select("*", F.explode(F.col("open")[0]).alias("shingle"))
     groups = members.groupBy("shingle", "group").count().groupBy("shingle").agg(
         F.max(F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("n_groups")).where("n_groups > 1")
     mixed = members.join(groups.select("shingle", F.col("largest.group").alias("largest")), "shingle")
-    fields = ["set_id", "group", "n", "n_shared", "prefixes"]
+    fields = ["set_id", "group", "n", "n_shared", "open"]
     few = mixed.where(F.col("group") != F.col("largest")).select("shingle", *[F.col(f).alias(f"{f}_a") for f in fields])
     all_ = mixed.select("shingle", "largest", *[F.col(f).alias(f"{f}_b") for f in fields])
     sizes = [F.col("n_a"), F.col("n_b")]
     once = (F.col("group_b") == F.col("largest")) | (F.col("set_id_a") < F.col("set_id_b"))
-    first = F.get(F.array_intersect(F.col("prefixes_a")[0], F.col("prefixes_b")[0]), F.lit(0)) == F.col("shingle")
-    everywhere = reduce(Column.__and__, [F.arrays_overlap(F.col("prefixes_a")[k], F.col("prefixes_b")[k]) for k in range(1, ORDERS)])
+    first = F.array_min(F.array_intersect(F.col("open_a")[0], F.col("open_b")[0])) == F.col("shingle")
+    everywhere = reduce(Column.__and__, [F.arrays_overlap(F.col("open_a")[k], F.col("open_b")[k]) for k in range(1, ORDERS)])
     return (few.join(all_, "shingle")
             .where((F.col("group_a") != F.col("group_b")) & once
                    & _possible(sizes, F.least("n_shared_a", "n_shared_b"), threshold) & first & everywhere)
@@ -166,9 +180,8 @@ def _remaining_pairs(members: DataFrame, threshold: int) -> DataFrame:
 
 def _groups(sets: DataFrame, threshold: int) -> DataFrame:
     """Groups of linked sets: ``node`` (a set id) and ``component``."""
-    rows = sets.select("set_id", "n", F.size("shingles").alias("n_shared"), "prefixes",
-                       F.posexplode("prefixes").alias("order", "prefix")).select(
-        "set_id", "n", "n_shared", "prefixes", "order", F.explode("prefix").alias("shingle"))
+    rows = sets.select("set_id", "n", F.size("shingles").alias("n_shared"), F.posexplode("prefixes").alias("order", "prefix")).select(
+        "set_id", "n", "n_shared", "order", F.explode("prefix").alias("shingle"))
     links = []
     for step in range(LEADER_ROUNDS + 1):
         if links:
