@@ -9,6 +9,7 @@ models. ``failing_rows`` returns the offending rows themselves as JSON.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,18 +102,20 @@ def quality_report(models: dict[str, DataFrame],
 
 
 def failing_rows(models: dict[str, DataFrame], checks: list[Check] | None = None) -> DataFrame:
-    """Every (check, row) where the row breaks the check, the row as JSON."""
+    """Every (check, row) where the row breaks the check, the row as JSON.
+
+    Each model is read once; a row leaves once for every check it breaks.
+    """
     parts = []
-    for chk in checks or DECLARED_CHECKS:
-        df = models[chk.model]
-        row = F.to_json(F.struct(*[F.col(c) for c in df.columns]), ROW_JSON_OPTIONS)
-        parts.append(df.where(chk.violation()).select(
-            F.lit(chk.model).alias("model"), F.lit(chk.column).alias("column_name"),
-            F.lit(chk.check).alias("check"), row.alias("row_json")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    for model, model_checks in _by_model(checks or DECLARED_CHECKS).items():
+        df = models[model]
+        broken = F.array_compact(F.array(*[
+            F.when(chk.violation(), F.struct(F.lit(chk.column).alias("column_name"), F.lit(chk.check).alias("check")))
+            for chk in model_checks]))
+        rows = df.select(F.struct(*df.columns).alias("row"), F.explode(broken).alias("broken"))
+        parts.append(rows.select(F.lit(model).alias("model"), "broken.column_name", "broken.check",
+                                 F.to_json("row", ROW_JSON_OPTIONS).alias("row_json")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # --------------------------------------------------------------------------

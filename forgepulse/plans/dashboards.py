@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse.operators import dashboards as dash
 from forgepulse.operators import marts
@@ -44,6 +45,15 @@ def _mart(spark: SparkSession, tables_dir: str, name: str, marts_folder: str | N
     return spark.read.schema(built.schema).parquet(path).select(*built.columns)
 
 
+def _daily_activity(spark: SparkSession, tables_dir: str, marts_folder: str | None) -> DataFrame:
+    """The published daily activity mart, or else its figures per event type and
+    their sums per day, which need no second pass for whole-day distinct counts."""
+    if marts_folder:
+        return _mart(spark, tables_dir, "daily_stats", marts_folder)
+    by_type = marts.daily_type_metrics(_staged(spark, tables_dir))
+    return marts.with_day_sums(by_type.where(F.col("stats_date").isNotNull()))
+
+
 def top_repos_by_health(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                         days: int = 30, k: int = 10,
                         marts_folder: str | None = None) -> DataFrame:
@@ -69,7 +79,7 @@ def daily_activity_trend(spark: SparkSession, tables_dir: str, as_of: DateLike =
                          days: int = 90,
                          marts_folder: str | None = None) -> DataFrame:
     """Daily events by event type over the window, with the period's mean daily volume."""
-    daily_stats = _mart(spark, tables_dir, "daily_stats", marts_folder)
+    daily_stats = _daily_activity(spark, tables_dir, marts_folder)
     return dash.daily_activity_trend(daily_stats, as_of, days)
 
 
@@ -93,7 +103,7 @@ def weekday_vs_weekend(spark: SparkSession, tables_dir: str, as_of: DateLike = D
                        days: int = 30,
                        marts_folder: str | None = None) -> DataFrame:
     """Weekday and weekend totals over the window and their percentage difference."""
-    daily_stats = _mart(spark, tables_dir, "daily_stats", marts_folder)
+    daily_stats = _daily_activity(spark, tables_dir, marts_folder)
     return dash.weekday_vs_weekend(daily_stats, as_of, days)
 
 
@@ -109,16 +119,21 @@ def event_type_distribution(spark: SparkSession, tables_dir: str,
                             as_of: DateLike = DEFAULT_AS_OF, days: int = 30,
                             marts_folder: str | None = None) -> DataFrame:
     """Total events per event type over the window, largest first."""
-    daily_stats = _mart(spark, tables_dir, "daily_stats", marts_folder)
+    daily_stats = _daily_activity(spark, tables_dir, marts_folder)
     return dash.event_type_distribution(daily_stats, as_of, days)
 
 
 def filter_options(spark: SparkSession, tables_dir: str,
                    marts_folder: str | None = None) -> DataFrame:
     """The values offered by the dashboard's dropdown controls."""
-    return dash.filter_options(_mart(spark, tables_dir, "daily_stats", marts_folder),
-                               _mart(spark, tables_dir, "repo_health", marts_folder),
-                               _mart(spark, tables_dir, "ai_agent_stats", marts_folder))
+    if marts_folder:
+        names = ("daily_stats", "repo_health", "ai_agent_stats")
+        return dash.filter_options(*[_mart(spark, tables_dir, name, marts_folder) for name in names])
+    # The marts hold exactly these values, so none has to be built to list them.
+    staged = _staged(spark, tables_dir)
+    return dash.filter_options(staged.where(F.col("event_date").isNotNull()),
+                               marts.repo_events(staged).select(F.col("repo_owner_parsed").alias("repo_owner")),
+                               marts.ai_events(staged))
 
 
 def filtered_dashboard_events(spark: SparkSession, tables_dir: str,
@@ -167,7 +182,7 @@ def ai_scorecards(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAUL
                   marts_folder: str | None = None) -> DataFrame:
     """One row of AI score cards over the window: events, families, repo-family-days, share."""
     ai_agent_stats = _mart(spark, tables_dir, "ai_agent_stats", marts_folder)
-    return dash.ai_scorecards(ai_agent_stats, _mart(spark, tables_dir, "daily_stats", marts_folder), as_of, days)
+    return dash.ai_scorecards(ai_agent_stats, _daily_activity(spark, tables_dir, marts_folder), as_of, days)
 
 
 def agent_distribution(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
@@ -305,3 +320,20 @@ SELECT actor_type, CAST(count(*) AS BIGINT) AS events,
 FROM staged_events WHERE event_date >= DATE '2024-03-31' - 7
 GROUP BY actor_type ORDER BY events DESC, actor_type ASC
 """)
+
+
+def daily_ai_ratio(spark: SparkSession, tables_dir: str, marts_folder: str | None = None) -> DataFrame:
+    """AI events over all events per date, blended from the agent and the daily mart."""
+    return dash.blend_ai_ratio(_mart(spark, tables_dir, "ai_agent_stats", marts_folder),
+                               _daily_activity(spark, tables_dir, marts_folder))
+
+
+def event_type_shares(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF, days: int = 30,
+                      marts_folder: str | None = None) -> DataFrame:
+    """Events per event type over the window and each type's share of them all."""
+    return dash.share_of_total(event_type_distribution(spark, tables_dir, as_of, days, marts_folder), "total_events")
+
+
+def event_preview(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataFrame:
+    """The first staged events by time and id, for a look at the data."""
+    return dash.preview(_staged(spark, tables_dir), rows, ["created_at", "event_id", "loaded_at"])

@@ -65,9 +65,13 @@ def ingest_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_load_job(spark: SparkSession, tables_dir: str,
                    loaded_at: dt.datetime = DEFAULT_LOADED_AT,
                    budget: int = ingest.DEFAULT_BAD_RECORD_BUDGET) -> DataFrame:
-    """Typed good records of the file dates within the bad-record budget."""
-    flat = ingest.flatten_events(archive_lines(spark, tables_dir))
-    return ingest.typed_load(flat, loaded_at, budget)
+    """Typed good records of the file dates within the bad-record budget.
+
+    The flat records are written once; the budget and the load both read them.
+    """
+    folder = new_work_folder(spark, "flat-records")
+    ingest.flatten_events(archive_lines(spark, tables_dir)).write.parquet(folder)
+    return ingest.typed_load(spark.read.parquet(folder), loaded_at, budget)
 
 
 def quarantine_rejects(rejects: DataFrame, folder: str, read_back: bool = True) -> DataFrame | None:

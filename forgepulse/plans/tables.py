@@ -81,19 +81,17 @@ def replace_dates(spark: SparkSession, table: str, new_rows: DataFrame,
     """Replace whole dates of a stored event table with ``new_rows``.
 
     Only new rows dated in ``dates`` are written. When some date has no new
-    row the job fails before writing anything. Replacing twice with the same
+    row the job fails and the table stays as it is. Replacing twice with the same
     rows gives the same table. Returns the table read back.
     """
     days = sorted(set(map(as_date, dates)))
     rows = new_rows.select(*EVENT_COLUMNS).where(F.col("event_date").isin(days))
-    counts = {r["event_date"]: r["n"] for r in
-              rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    empty = [d.isoformat() for d in days if not counts.get(d)]
-    if empty:
-        raise ValueError(f"no new rows for {', '.join(empty)}; nothing was replaced")
     work = work_folder or new_work_folder(spark, "replace")
     stage = f"{work}/stage"
     sinks.stage_dates(rows, stage)
+    empty = sorted(set(days) - set(sinks.partition_dates(spark, stage)))
+    if empty:
+        raise ValueError(f"no new rows for {', '.join(d.isoformat() for d in empty)}; nothing was replaced")
     journal = sinks.DateJournal(sinks.Storage(spark), work)
     for d in days:
         journal.put(d, {"state": "staged", "stage": stage})

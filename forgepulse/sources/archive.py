@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.session import new_work_folder
 from forgepulse.sources.tables import DateLike, as_date
 
 # Archive file name: the date, a dash, the hour with or without zero padding.
@@ -141,6 +144,16 @@ def landing_audit(files: DataFrame, folder_prefix: str = "landing/data/") -> Dat
                           F.when(~valid, F.lit("No files found")).alias("reason"))
 
 
+def audit_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The audit of all objects below ``root``; a folder that cannot be listed is
+    invalid, with the error as reason."""
+    try:
+        return landing_audit(landing_listing(spark, root), "")
+    except (PySparkException, Py4JJavaError) as error:
+        return spark.createDataFrame([(False, 0, None, str(error))],
+                                     "valid boolean, file_count bigint, total_size_bytes bigint, reason string")
+
+
 # --------------------------------------------------------------------------
 # Reading archive files
 
@@ -175,30 +188,6 @@ def list_archive_files(spark: SparkSession, folder: str,
             for d, files in list_archive_file_status(spark, folder, dates).items()}
 
 
-def number_lines(raw: DataFrame, file_count: int | None = None) -> DataFrame:
-    """Position of every line in its file from a text scan.
-
-    ``raw`` has ``_path``, ``file_name``, ``line`` and ``_pos``, a
-    monotonically increasing id taken right after the scan. Each gzip file is
-    read whole by one task, so a line's position is its id minus the file's
-    first id. Only the per-file minimum (one row per file) is aggregated and
-    joined back; the lines themselves never move.
-    """
-    first = raw.groupBy("_path").agg(F.min("_pos").alias("_first"))
-    if file_count is not None and file_count <= BROADCAST_FILE_LIMIT:
-        first = F.broadcast(first)
-    return (raw.join(first, "_path")
-               .select("file_name", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line"))
-
-
-def tag_text_scan(text: DataFrame) -> DataFrame:
-    """The columns ``number_lines`` needs, from a ``text`` source scan."""
-    return text.select(F.col("_metadata.file_path").alias("_path"),
-                       F.col("_metadata.file_name").alias("file_name"),
-                       F.col("value").alias("line"),
-                       F.monotonically_increasing_id().alias("_pos"))
-
-
 def _require_gzip(paths: list[str]) -> None:
     """Positions rely on each file being read whole by one task, as gzip is."""
     if not paths:
@@ -217,8 +206,9 @@ def read_lines_in_order(spark: SparkSession, paths: list[str]) -> DataFrame:
     reading (and decompressing) every file a second time.
     """
     _require_gzip(paths)
-    return tag_text_scan(spark.read.text(paths)).select(
-        "file_name", F.col("_pos").alias("line_no"), "line")
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"))
 
 
 def positions_from_order(df: DataFrame, file_count: int | None = None) -> DataFrame:
@@ -239,10 +229,12 @@ def positions_from_order(df: DataFrame, file_count: int | None = None) -> DataFr
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every line of the given files: file_name, line_no (1-based), line.
 
-    Blank and broken lines are kept.
+    Blank and broken lines are kept. File names must differ. The lines are
+    written once and numbered from that copy, so each file is read once.
     """
-    _require_gzip(paths)
-    return number_lines(tag_text_scan(spark.read.text(paths)), len(paths))
+    folder = new_work_folder(spark, "archive-lines")
+    read_lines_in_order(spark, paths).write.parquet(folder)
+    return positions_from_order(spark.read.parquet(folder), len(paths))
 
 
 def scan_archive(spark: SparkSession, folder: str, dates: list[DateLike]) -> DataFrame:

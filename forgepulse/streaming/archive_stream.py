@@ -155,11 +155,12 @@ class ArchiveStreamIngest:
             if record.get("batches") == by_date[day]:
                 continue
             outcomes.append(self._publish_date(day, by_date[day], record))
+        verify_loaded(self.spark, self.table, [o.target_date for o in outcomes if o.status == LOADED])
         return outcomes
 
     def _publish_date(self, day: dt.date, batches: list[int], record: dict) -> DateOutcome:
         generation = int(record.get("generation", 0)) + 1
-        step = f"{self.work}/publish/{day.isoformat()}/{generation}"
+        step = f"{self.work}/publish/{day.isoformat()}/{generation}-{uuid.uuid4().hex[:8]}"
         paths = [f"{self.classified_folder}/batch={b}/file_date={day.isoformat()}" for b in batches]
         read = self.spark.read.option("basePath", self.classified_folder).parquet(*paths)
         rows, by_date, file_count = capped_counts(archive.positions_from_order(read), self.cap)
@@ -176,8 +177,9 @@ class ArchiveStreamIngest:
         live = sinks.partition_dir(self.table, "event_date", day)
         if o.bad_records > self.budget or good == 0:
             o.status = OVER_BUDGET if o.bad_records > self.budget else NO_ROWS
-            if record.get("published") and original is not None:
-                # Undo earlier publishes: the pre-stream rows come back.
+            if record.get("published") and (not original or self.storage.exists(original)):
+                # Undo earlier publishes: the pre-stream rows come back. They are
+                # in place already if their copy has left its folder.
                 if self.storage.exists(live):
                     self.storage.move(live, f"{step}/superseded")
                 if original:
@@ -191,10 +193,12 @@ class ArchiveStreamIngest:
         good_rows = rows.where(F.col("outcome").isNull()).select(
             *EVENT_COLUMNS[:-1], F.lit(self.loaded_at).alias("loaded_at"))
         sinks.stage_dates(good_rows, stage)
-        if not record.get("published"):
+        if not record.get("published") or (original and not self.storage.exists(original)):
             # The first publish moves the pre-stream partition aside and keeps it.
+            # Its place is noted before the swap, for a restart after a stop.
             kept = sinks.partition_dir(f"{step}/replaced", "event_date", day)
             original = kept if self.storage.exists(live) else ""
+            self.journal.put(day, {**record, "batches": None, "published": True, "original": original})
         sinks.swap_in_dates(self.spark, self.table, stage, step, [day])
         self.journal.put(day, {"batches": batches, "generation": generation, "published": True,
                                "original": original, "outcome": o.to_json()})
@@ -217,12 +221,9 @@ class ArchiveStreamIngest:
             raise query.exception()
 
     def flush(self) -> list[DateOutcome]:
-        """Publish the dates still open (the newest date) and verify the table."""
+        """Publish the dates still open; the last outcome of every date seen."""
         self.publish(final=True)
-        outcomes = [DateOutcome.from_json(self.journal.get(d)["outcome"])
-                    for d in sorted(self._batches_by_date())]
-        verify_loaded(self.spark, self.table, [o.target_date for o in outcomes if o.status == LOADED])
-        return outcomes
+        return [DateOutcome.from_json(self.journal.get(d)["outcome"]) for d in sorted(self._batches_by_date())]
 
 
 # --------------------------------------------------------------------------

@@ -74,3 +74,12 @@ def test_mart_dashboards(staged):
     assert dash.agent_distribution(agents, AS_OF).first()["total_events"] == 2
     assert dash.ai_scorecards(agents, daily, AS_OF).count() == 1
     assert dash.event_type_distribution(daily, dt.date(2025, 1, 1)).count() == 0
+
+
+def test_ratio_blend_share_and_preview(staged):
+    daily, agents = marts.daily_stats(staged), marts.ai_agent_stats(staged)
+    assert sorted(rows(dash.blend_ai_ratio(agents, daily), "stats_date", "ai_events", "ai_ratio")) == [
+        (FRIDAY, 1, 0.25), (SATURDAY, 1, 0.5)]
+    kinds = dash.event_type_distribution(daily, AS_OF)
+    assert dict(rows(dash.share_of_total(kinds, "total_events"), "event_type", "share"))["PushEvent"] == pytest.approx(4 / 6)
+    assert rows(dash.preview(staged, 2, ["created_at", "event_id"]), "event_id") == [("4",), ("1",)]

@@ -246,3 +246,8 @@ def test_listing_of_a_real_landing_area(spark, scratch):
         for n in os.listdir(os.path.join(root, "landing", "data")))
     cov = archive.archive_coverage(files, archive.date_range_frame(spark, "2024-01-01", "2024-01-01")).first()
     assert (cov["hours_present"], cov["first_hour"], cov["last_hour"]) == (2, 0, 7)
+
+
+def test_audit_of_a_folder_that_cannot_be_listed(spark, scratch):
+    audit = archive.audit_landing_folder(spark, f"{scratch}/absent").first()
+    assert not audit["valid"] and audit["file_count"] == 0 and "absent" in audit["reason"]

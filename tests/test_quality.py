@@ -60,3 +60,12 @@ def test_duplicates_and_gaps(spark):
     from forgepulse.operators import staging
     gaps = quality.event_hour_gaps(staging.staged_events(events)).collect()
     assert len(gaps) == 23 and 5 not in {r["event_hour"] for r in gaps}
+
+
+def test_a_row_leaves_once_for_each_check_it_breaks(spark):
+    df = spark.createDataFrame([(None, "b"), (0.5, "a"), (2.0, "b")], "ratio double, label string")
+    broken = quality.failing_rows({"m": df}, [
+        quality.Check("m", "ratio", quality.NOT_NULL), quality.Check("m", "ratio", quality.RANGE, 0, 1),
+        quality.Check("m", "label", quality.ACCEPTED_VALUES, allowed=("a",))]).collect()
+    assert sorted((r["column_name"], r["check"], json.loads(r["row_json"])["ratio"] or 0) for r in broken) == [
+        ("label", "accepted_values", 0), ("label", "accepted_values", 2.0), ("ratio", "not_null", 0), ("ratio", "range", 2.0)]

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from forgepulse.operators import marts, staging
 from forgepulse.plans import ingest as ingest_jobs
 from forgepulse.schemas import EVENT_COLUMNS
@@ -78,3 +80,37 @@ def test_stream_ai_share_equals_batch(spark, scratch):
     assert streamed == batch
     late = [r for r in streamed if r[0] == dt.date(2024, 1, 1)][0]
     assert late[2] == 1  # the late claude[bot] row counts under its own date
+
+
+def test_stream_goes_on_after_a_stop_and_after_expiry(spark, scratch, monkeypatch):
+    source = os.path.join(scratch, "archive")
+    build_archive(source)
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    batch_table, stream_table = os.path.join(scratch, "batch"), os.path.join(scratch, "stream")
+    old_table(spark, batch_table)
+    old_table(spark, stream_table)
+    ingest_jobs.load_archive_dates(spark, source, batch_table, days, work_folder=os.path.join(scratch, "wb"))
+
+    swap = sinks.swap_in_dates
+
+    def swap_then_stop(spark, table, stage, work, dates, **options):
+        swap(spark, table, stage, work, dates, **options)
+        if dates == [days[1]]:
+            raise RuntimeError("stopped after the swap")
+
+    work = os.path.join(scratch, "ws")
+    job = ArchiveStreamIngest(spark, source, stream_table, work)
+    monkeypatch.setattr(sinks, "swap_in_dates", swap_then_stop)
+    with pytest.raises(Exception, match="stopped after the swap"):
+        job.run_available(os.path.join(work, "checkpoint"), max_files_per_trigger=10)
+    monkeypatch.setattr(sinks, "swap_in_dates", swap)
+
+    job = ArchiveStreamIngest(spark, source, stream_table, work)
+    job.run_available(os.path.join(work, "checkpoint"), max_files_per_trigger=10)
+    assert [o.status for o in job.flush()] == ["loaded", "loaded", "loaded"]
+    assert table_rows(spark, stream_table) == table_rows(spark, batch_table)
+    kept = job.journal.get(days[1])["original"]
+    assert [r["event_id"] for r in spark.read.parquet(kept).collect()] == ["old"]
+
+    sinks.move_dates_aside(spark, stream_table, [days[0]], os.path.join(scratch, "expired"))
+    assert len(job.flush()) == 3
