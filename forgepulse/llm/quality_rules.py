@@ -1,11 +1,14 @@
 """Rule-based quality filter whose cutoffs carry a bound on false rejections.
 
 Fixed base rules drop texts that are too short or mostly repeat themselves.
-Beyond them, each learned rule compares one statistic with a cutoff. A cutoff
-is only used where labelled texts prove, by an exact binomial bound, that it
-rejects few good texts of a stratum; the allowed risk is shared among the
-rules, and the allowed doubt among all bounds tested (Bonferroni), so the
-guarantee holds for all strata and rules at once. A stratum with too few good
+Beyond them, learned rules compare statistics with cutoffs. All rules of a
+stratum are tested together, as one rule that rejects what any of them rejects:
+first with one lenient cutoff, then step by step with more and stricter ones, in
+an order that the good texts have no part in. A step only counts if these prove,
+by an exact binomial bound, that it rejects few of them, and the first step
+without proof ends the test. Such a fixed sequence needs no correction for
+its number of steps; only the strata share the allowed doubt (Bonferroni), so
+the guarantee holds for all of them at once. A stratum with too few good
 examples to prove anything gets no learned rule.
 """
 
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -127,33 +131,64 @@ def risk_is_bounded(rejected: int, total: int, risk: float, doubt: float) -> boo
     return math.fsum(math.exp(log_term(k)) for k in range(rejected + 1)) <= doubt
 
 
+def steps(n_bad: dict[tuple[Rule, int], int]) -> list[dict[Rule, int]]:
+    """Cutoffs from lenient to strict; each step adds a rule or tightens one.
+
+    ``n_bad`` tells how many bad texts each cutoff rejects. The next step is
+    the one that rejects most beyond the rule's last cutoff; cutoffs that add
+    nothing are left out.
+    """
+    found: list[dict[Rule, int]] = [{}]
+    while True:
+        last = found[-1]
+        more = []
+        for rule in RULES:
+            before = n_bad[rule, last[rule]] if rule in last else 0
+            cutoff = next((c for c in reversed(rule.cutoffs) if n_bad[rule, c] > before), None)
+            if cutoff is not None:
+                more.append((n_bad[rule, cutoff] - before, rule, cutoff))
+        if not more:
+            return found[1:]
+        _, rule, cutoff = max(more, key=lambda m: m[0])
+        found.append(last | {rule: cutoff})
+
+
+def rejected(cutoffs: dict[Rule, int]) -> Column:
+    """True for texts that exceed any of the cutoffs."""
+    return reduce(Column.__or__, [rule.exceeds(cutoff) for rule, cutoff in cutoffs.items()], F.lit(False))
+
+
 def select_cutoffs(labelled: DataFrame, risk: float = 0.02, doubt: float = 0.05) -> dict[str, dict[Rule, int]]:
-    """The cutoff of each rule per stratum, from labelled text statistics.
+    """The cutoffs of each stratum, from labelled text statistics.
 
     ``labelled`` has the statistics, ``stratum`` and ``quality`` (1 good, 0
     bad); rows with another quality are ignored. Only counts per stratum reach
-    Spark's driver. Among the cutoffs with a proven bound, a rule takes the one
-    that gains most bad over good rejections, the most lenient of equals, and
-    none where nothing is gained.
+    Spark's driver. With a probability of at least 1 - ``doubt``, the learned
+    rules of every stratum together reject at most a share of ``risk`` of its
+    good texts. Among the proven steps, the one whose rejected bad texts
+    outnumber the good ones most is taken, the most lenient of equals, and none
+    where they do not.
     """
-    tried = [(rule, cutoff) for rule in RULES for cutoff in rule.cutoffs]
     good, bad = F.col("quality") == 1, F.col("quality") == 0
-    counts = labelled.where(~base_failed()).groupBy("stratum").agg(
-        F.count_if(good).alias("n_good"), F.count_if(bad).alias("n_bad"),
-        *[F.count_if(good & rule.exceeds(c)).alias(f"good_{i}") for i, (rule, c) in enumerate(tried)],
-        *[F.count_if(bad & rule.exceeds(c)).alias(f"bad_{i}") for i, (rule, c) in enumerate(tried)],
+    labelled = labelled.where(~base_failed())
+    single = [(rule, cutoff) for rule in RULES for cutoff in rule.cutoffs]
+    n_bad = labelled.agg(*[F.count_if(bad & rule.exceeds(cutoff)) for rule, cutoff in single]).first()
+    tried = steps(dict(zip(single, n_bad)))
+    counts = labelled.groupBy("stratum").agg(
+        F.count_if(good).alias("n_good"),
+        *[F.count_if(good & rejected(cutoffs)).alias(f"good_{i}") for i, cutoffs in enumerate(tried)],
+        *[F.count_if(bad & rejected(cutoffs)).alias(f"bad_{i}") for i, cutoffs in enumerate(tried)],
     ).collect()
     chosen = {}
     for row in counts:
-        best: dict[Rule, tuple[float, int]] = {}
-        for i, (rule, cutoff) in enumerate(tried):
-            if not risk_is_bounded(row[f"good_{i}"], row["n_good"], risk / len(RULES),
-                                   doubt / (len(tried) * len(counts))):
-                continue
-            gain = row[f"bad_{i}"] / max(1, row["n_bad"]) - row[f"good_{i}"] / row["n_good"]
-            if gain > 0 and gain >= best.get(rule, (0.0, 0))[0]:
-                best[rule] = (gain, cutoff)
-        chosen[row["stratum"]] = {rule: cutoff for rule, (_, cutoff) in best.items()}
+        best: tuple[int, dict[Rule, int]] = (0, {})
+        for i, cutoffs in enumerate(tried):
+            if not risk_is_bounded(row[f"good_{i}"], row["n_good"], risk, doubt / len(counts)):
+                break
+            gain = row[f"bad_{i}"] - row[f"good_{i}"]
+            if gain > best[0]:
+                best = (gain, cutoffs)
+        chosen[row["stratum"]] = best[1]
     return chosen
 
 
@@ -162,8 +197,7 @@ def kept(cutoffs: dict[str, dict[Rule, int]]) -> Column:
 
     A stratum without labelled texts has no learned rules.
     """
-    rejected = F.lit(False)
+    failed = base_failed()
     for stratum, rules in cutoffs.items():
-        for rule, cutoff in rules.items():
-            rejected |= (F.col("stratum") == stratum) & rule.exceeds(cutoff)
-    return ~base_failed() & ~rejected
+        failed |= (F.col("stratum") == stratum) & rejected(rules)
+    return ~failed
