@@ -38,14 +38,26 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
 
+# A private key from its BEGIN line to its END line. Without an END line, or with
+# dashes before the lines as in a diff, it goes to the last line of Base64; header
+# lines and quote or comment marks may stand in between. Possessive groups keep
+# the matching of long keys from nesting.
+_GAP = r"""(?:[\s>#*+|"',;]|\\[nr]|-(?!-))*+"""
+_KEY_HEADERS = rf"(?:{_GAP}[A-Z][A-Za-z-]*+:\x20[^\n\\]*+)*+"
+_KEY_LINES = rf"(?:{_GAP}[A-Za-z0-9+/]{{30,}}+=*+)++"
+_LAST_LINE = r"""(?:["',;+\x20]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t>#*|"'-]*+[A-Za-z0-9+/]++=*+(?=["'\\]|\s*(?:\n|\Z)))?+"""
+_KEY_END = r"-----END [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----"
+PRIVATE_KEY = (rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----{_KEY_HEADERS}"
+               rf"(?:[^-]*+{_KEY_END}|{_KEY_LINES}{_LAST_LINE}(?:{_GAP}-?{_KEY_END})?+)?+")
+
 # Published token formats of common services, private keys and signed web tokens.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
-    SecretRule("code_host", r"(ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,255}"),
-    SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,250}"),
-    SecretRule("cloud_api", r"AIza[0-9A-Za-z_-]{35}"),
-    SecretRule("payment", r"(sk|rk)_live_[0-9A-Za-z]{16,250}"),
-    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,2000}\.eyJ[A-Za-z0-9_-]{10,4000}\.[A-Za-z0-9_-]{10,1000}"),
+    SecretRule("private_key", PRIVATE_KEY),
+    SecretRule("code_host", r"(ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
+    SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("cloud_api", r"AIza[0-9A-Za-z_-]{35,}"),
+    SecretRule("payment", r"(sk|rk)_live_[0-9A-Za-z]{16,}"),
+    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}"),
 )
 
 RULES = BASE_RULES + FORMAT_RULES
