@@ -21,8 +21,8 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, tables: str) ->
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return similar_texts.one_per_group(documents)
+    """Keep one document of each group that shares at least 80 % of its runs of five words."""
+    return similar_texts.one_per_group(documents, shingle_words=5, threshold=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:

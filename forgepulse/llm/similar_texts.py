@@ -233,13 +233,15 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, thr
                     F.coalesce("linked_id", "set_id").alias("group_id")))
 
 
-def one_per_group(documents: DataFrame) -> DataFrame:
+def one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:
     """The documents without near copies, with all their columns.
 
+    ``shingle_words`` and ``threshold`` are those of ``similar_groups``.
+
     Of each group the row with the smallest doc_id stays; a null id counts as
     the largest. Texts without words stay, but of fully repeated rows one stays.
     """
-    groups = written(similar_groups(documents).select("doc_id", "_row_key", "group_id"), "document-groups")
+    groups = written(similar_groups(documents, shingle_words, threshold).select("doc_id", "_row_key", "group_id"), "document-groups")
     first = groups.where("group_id is not null").groupBy("group_id").agg(
         F.count(F.lit(1)).alias("rows"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key")).alias("first"))
     extra = (groups.join(first.where("rows > 1"), "group_id").where(F.col("_row_key") != F.col("first._row_key"))
