@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm.boosted_trees import BoostedTrees
 
-# Elements whose text a reader never sees.
-HIDDEN = {"script", "style", "template", "noscript", "textarea", "option", "svg", "iframe", "title"}
+# Elements whose text a reader never sees as part of the page. Options may lack
+# an end tag, so the lists that hold them are hidden, not the options.
+HIDDEN = {"script", "style", "template", "noscript", "textarea", "select", "datalist", "svg", "iframe", "title"}
 # Elements that have no end tag.
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements inside a line of text; all others begin and end a block.
