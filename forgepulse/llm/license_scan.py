@@ -1,6 +1,6 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by templates.
 
-Each paragraph (line) is scored by a logistic regression over its hashed words
+Each line, run of lines and paragraph is scored by a logistic regression over its hashed words
 and word pairs, with one class per licence family and one for everything else.
 The probabilities are calibrated on examples kept out of training. A predicted
 family only counts if the paragraph also holds most words of a known notice of
@@ -10,6 +10,7 @@ that family, so unusual texts cannot turn into licences by chance.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,22 +26,77 @@ BUCKET_BITS = 14
 MIN_PROBABILITY = 0.5
 # Share of a known notice's words that the paragraph must hold.
 MIN_COVERAGE = 0.7
+# Lines in a row that are classified together; a notice is usually wrapped over
+# so many, and the rest of a long paragraph would outweigh it.
+RUNS = (2, 3, 4)
 NOTICES_TYPE = "array<struct<family:string,line:int,probability:double,coverage:double>>"
 
 # Letters, digits and bytes of other scripts make words; the rest separates them.
 _BREAK = np.array([not (chr(b).isalnum() or b >= 128) for b in range(256)])
 
 
-def _line_features(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of words and word pairs with the line of each, and each line's text and start."""
+@dataclass(frozen=True)
+class _Lines:
+    """The lines of a block that are not empty, and its words with the line of each."""
+
+    start: np.ndarray
+    end: np.ndarray
+    text: np.ndarray
+    number: np.ndarray
+    words: np.ndarray
+    line: np.ndarray
+
+
+def _lines(block: TextBlock) -> _Lines:
     data = LOWER[block.data]
-    line_start, _, line_text = block.pieces(data == 10)
-    starts, ends, _ = block.pieces(_BREAK[data])
-    words = SpanHashes(data).of(starts, ends)
-    line = np.searchsorted(line_start, starts, "right") - 1
-    pairs, first = windows(words, line, 2)
+    start, end, text = block.pieces(data == 10)
+    breaks = np.concatenate((np.zeros(1, np.int64), np.cumsum(data == 10)))
+    word_start, word_end, _ = block.pieces(_BREAK[data])
+    return _Lines(start, end, text, breaks[start] - breaks[block.bounds[text]], SpanHashes(data).of(word_start, word_end),
+                  np.searchsorted(start, word_start, "right") - 1)
+
+
+def _features(words: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of words and word pairs with the part (line or paragraph) of each."""
+    pairs, first = windows(words, part, 2)
     hashes = np.concatenate((words, pairs))
-    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.concatenate((line, line[first])), line_text, line_start
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.concatenate((part, part[first]))
+
+
+def _paragraphs(lines: _Lines) -> np.ndarray:
+    """The paragraph of each line; -1 for lines without a word, which separate paragraphs.
+
+    Comment marks are no words, so a line that holds nothing else also separates.
+    """
+    paragraph = np.full(len(lines.start), -1)
+    filled = np.unique(lines.line)
+    text, number = lines.text[filled], lines.number[filled]
+    fresh = np.ones(len(filled), bool)
+    fresh[1:] = (text[1:] != text[:-1]) | (number[1:] != number[:-1] + 1)
+    paragraph[filled] = np.cumsum(fresh) - 1
+    return paragraph
+
+
+def _parts(paragraph: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First and last lines of what is classified: lines, runs of lines and longer paragraphs."""
+    every = np.arange(len(paragraph))
+    yield every, every
+    for size in RUNS:
+        first = every[:max(0, len(every) - size + 1)]
+        first = first[(paragraph[first] >= 0) & (paragraph[first] == paragraph[first + size - 1])]
+        yield first, first + size - 1
+    filled = every[paragraph >= 0]
+    _, first, size = np.unique(paragraph[filled], return_index=True, return_counts=True)
+    long = size > max(RUNS)
+    yield filled[first[long]], filled[(first + size - 1)[long]]
+
+
+def _words_of(lines: _Lines, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words from each first to its last line, and the index of that part."""
+    start, end = np.searchsorted(lines.line, first), np.searchsorted(lines.line, last, "right")
+    part = np.repeat(np.arange(len(first)), end - start)
+    before = np.cumsum(end - start) - (end - start)
+    return lines.words[np.arange(len(part)) - before[part] + start[part]], part
 
 
 @dataclass(frozen=True)
@@ -90,7 +146,8 @@ def default_model() -> LicenseModel:
     for held_out in (False, True):
         some = [e for i, e in enumerate(labelled) if (i % 5 == 0) == held_out]
         block, = text_blocks(pa.array(["\n".join(text.replace("\n", " ") for text, _ in some)]), 1 << 30)
-        buckets, line, _, _ = _line_features(block)
+        lines = _lines(block)
+        buckets, line = _features(lines.words, lines.line)
         parts.append((buckets, line, np.array([classes.index(family) for _, family in some])))
     weights = _fit(classes, *parts[0])
     buckets, line, labels = parts[1]
@@ -112,23 +169,31 @@ def _template_words() -> dict[str, list[set[str]]]:
 
 
 def find_notices(texts: pa.Array, model: LicenseModel) -> list[list[dict]]:
-    """The licence notices of each text, in line order; null and empty texts have none."""
+    """The licence notices of each text, in line order; null and empty texts have none.
+
+    A notice that is wrapped over several lines of a paragraph counts once, for
+    the first of these lines, and only if no line names the family by itself.
+    """
     found: list[list[dict]] = []
     for block in text_blocks(texts):
-        buckets, line, line_text, line_start = _line_features(block)
-        chance = model.probabilities(buckets, line, len(line_start))
+        lines = _lines(block)
+        paragraph = _paragraphs(lines)
         notices: list[list[dict]] = [[] for _ in range(block.n_texts)]
-        likely = (chance[:, :-1].max(axis=1) >= MIN_PROBABILITY) if len(chance) else np.zeros(0, bool)
-        for i in np.flatnonzero(likely):
-            text, end = line_text[i], block.bounds[line_text[i] + 1]
-            before, rest = block.data[block.bounds[text]:line_start[i]], block.data[line_start[i]:end].tobytes()
-            words = _words(rest.split(b"\n", 1)[0].decode("utf-8", "replace"))
-            family = model.classes[int(chance[i, :-1].argmax())]
-            coverage = max(len(known & words) / len(known) for known in _template_words()[family])
-            if coverage >= MIN_COVERAGE:
-                notices[text].append({"family": family, "line": int((before == 10).sum()),
-                                      "probability": float(chance[i].max()), "coverage": coverage})
-        found += notices
+        named: set[tuple[int, str]] = set()
+        for first, last in _parts(paragraph):
+            chance = model.probabilities(*_features(*_words_of(lines, first, last)), len(first))
+            likely = (chance[:, :-1].max(axis=1) >= MIN_PROBABILITY) if len(chance) else np.zeros(0, bool)
+            for i in np.flatnonzero(likely):
+                at, family = first[i], model.classes[int(chance[i, :-1].argmax())]
+                if last[i] > at and (paragraph[at], family) in named:
+                    continue
+                held = _words(block.data[lines.start[at]:lines.end[last[i]]].tobytes().decode("utf-8", "replace"))
+                coverage = max(len(known & held) / len(known) for known in _template_words()[family])
+                if coverage >= MIN_COVERAGE:
+                    named.add((paragraph[at], family))
+                    notices[lines.text[at]].append({"family": family, "line": int(lines.number[at]),
+                                                    "probability": float(chance[i].max()), "coverage": coverage})
+        found += [sorted(some, key=lambda notice: notice["line"]) for some in notices]
     return found
 
 
