@@ -97,9 +97,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .agg(F.count_distinct("item_place").alias("n_windows"),
                      F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
                 .join(small_side(n_windows), "item_key"))
-    n_values = F.size("pairs")
-    consistent = ((F.size(F.array_distinct("pairs.item")) == n_values)
-                  & (F.size(F.array_distinct("pairs.document")) == n_values))
+    # Different values of the item may have become equal in the document.
+    consistent = F.size(F.array_distinct("pairs.item")) == F.size("pairs")
     return (passages.where(consistent & (F.col("n_windows") >= F.least(F.lit(MIN_WINDOWS), F.col("n_item"))))
             .groupBy("doc_id", "_row_key", "item_id")
             .agg(F.max("n_windows").alias("n_windows"),
