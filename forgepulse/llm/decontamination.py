@@ -28,20 +28,36 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "l
          "kilometers", "miles", "feet", "inches", "grams", "kilograms", "pounds", "liters", "litres", "dollars",
          "euros", "cents", "percent", "usd", "eur"]
 
+MAX_CHARS = 2**31 - 1
 NUMBER = r"\p{N}+(?:[.,:]\p{N}+)*"
 # A capitalised word that follows another word of its sentence.
 NAME = r"\p{Lu}(?<=[^.!?\s]\s\p{Lu})\p{Ll}+(?!\p{L})"
+# Any other capitalised word; it may be a name or just start a sentence.
+FIRST = r"(?<!\p{L})(\p{Lu}\p{Ll}+)(?!\p{L})"
+# Stands before such a word until it is known which; a character for private use.
+UNSURE = "\uE000"
 UNIT = rf"#n\s*(?:{'|'.join(UNITS)})(?!\p{{L}})"
 
 
-def forms(text: Column) -> Column:
+def common_words(benchmark: DataFrame) -> list[str]:
+    """The words that the benchmark also writes in lower case, so they are no names."""
+    words = F.regexp_extract_all("text", F.lit(r"(?<!\p{L})\p{Ll}+(?!\p{L})"), F.lit(0))
+    return sorted(row.word for row in benchmark.select(F.explode(words).alias("word")).distinct().collect())
+
+
+def forms(text: Column, common: list[str]) -> Column:
     """The template of a text: its words in lower case, as an array.
 
-    Numbers become ``#n``, a unit after a number ``#u`` and a capitalised word
-    inside a sentence ``#p``. Punctuation is dropped. Null gives no words.
+    Numbers become ``#n``, a unit after a number ``#u`` and names ``#p``. A
+    name is a capitalised word inside a sentence, or at its start if it is not
+    among the ``common`` words. Punctuation is dropped. Null gives no words.
     """
-    typed = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), NAME, "#p"), NUMBER, " #n ")
-    return F.regexp_extract_all(F.lower(F.regexp_replace(typed, UNIT, "#n #u")), F.lit(r"#?\p{L}+"), F.lit(0))
+    typed = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), NAME, "#p"), FIRST, f"{UNSURE}$1")
+    typed = F.regexp_replace(F.regexp_replace(typed, NUMBER, " #n "), UNIT, "#n #u")
+    words = F.regexp_extract_all(F.lower(typed), F.lit(rf"[#{UNSURE}]?\p{{L}}+"), F.lit(0))
+    known = [UNSURE + word for word in common]
+    return F.transform(words, lambda word: F.when(~word.startswith(UNSURE), word)
+                       .when(word.isin(known), F.substring(word, 2, MAX_CHARS)).otherwise("#p"))
 
 
 def values(text: Column) -> Column:
@@ -55,16 +71,16 @@ def _starts(words: Column) -> Column:
         F.lit([]).cast("array<int>"))
 
 
-def window_hashes(text: Column) -> Column:
+def window_hashes(text: Column, common: list[str]) -> Column:
     """The hash of every run of ``WINDOW`` template words, in text order."""
-    return let(F.transform(forms(text), lambda word: F.xxhash64(word)), lambda hashes: F.transform(
+    return let(F.transform(forms(text, common), lambda word: F.xxhash64(word)), lambda hashes: F.transform(
         _starts(hashes), lambda i: F.xxhash64(*[F.get(hashes, i + k - 1) for k in range(WINDOW)])))
 
 
-def windows(frame: DataFrame, *columns: str) -> DataFrame:
+def windows(frame: DataFrame, common: list[str], *columns: str) -> DataFrame:
     """A row per window of ``text``: hash, place, and its (form, value) words."""
-    words = F.arrays_zip(forms(F.col("text")).alias("form"), values(F.col("text")).alias("value"))
-    runs = let(words, lambda words: F.transform(window_hashes(F.col("text")), lambda hashed, place: F.struct(
+    words = F.arrays_zip(forms(F.col("text"), common).alias("form"), values(F.col("text")).alias("value"))
+    runs = let(words, lambda words: F.transform(window_hashes(F.col("text"), common), lambda hashed, place: F.struct(
         hashed.alias("hash"), place.alias("place"), F.slice(words, place + 1, WINDOW).alias("words"))))
     return frame.select(*columns, F.inline(runs))
 
@@ -78,18 +94,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts hold nothing, and items under eight words cannot be recognised.
     Repeated rows of one id and text give one row; further columns are ignored.
     """
+    common = common_words(benchmark)
     plain = F.size(F.filter("words", lambda w: ~w["form"].startswith("#")))
-    items = written(windows(benchmark.withColumn("item_key", F.xxhash64("item_id", "text")), "item_id", "item_key")
+    items = written(windows(benchmark.withColumn("item_key", F.xxhash64("item_id", "text")), common, "item_id", "item_key")
                     .where(plain >= PLAIN_WORDS)
                     .select("item_id", "item_key", "hash", F.col("place").alias("item_place"),
                             F.col("words").alias("item_words")).distinct(), "benchmark-windows")
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row_key"))
     # First only hashes are compared; the words are read again where some met.
-    met = written(keyed.select("_row_key", F.explode(window_hashes(F.col("text"))).alias("hash"))
+    met = written(keyed.select("_row_key", F.explode(window_hashes(F.col("text"), common)).alias("hash"))
                   .join(small_side(items.select("hash").distinct()), "hash", "left_semi")
                   .select("_row_key").distinct(), "documents-with-windows")
     n_windows = items.groupBy("item_key").agg(F.count_distinct("item_place").alias("n_item"))
-    found = (windows(keyed.join(small_side(met), "_row_key", "left_semi"), "doc_id", "_row_key")
+    found = (windows(keyed.join(small_side(met), "_row_key", "left_semi"), common, "doc_id", "_row_key")
              .join(small_side(items), "hash"))
     pairs = F.transform(F.filter(F.arrays_zip("item_words", "words"), lambda p: p["item_words"]["form"].startswith("#")),
                         lambda p: F.struct(p["item_words"]["value"].alias("item"), p["words"]["value"].alias("document")))

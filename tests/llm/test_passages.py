@@ -1,8 +1,9 @@
-"""Benchmark passages with merged values; all are made up."""
+"""Benchmark passages with other names and with merged values; all are made up."""
 
 from forgepulse.llm import decontamination
 
 MERGED = "The basket on the table holds 5 apples and 3 pears, how many fruits are in it?"
+NAMES = "Anna bought 12 pens. Ben bought 7 pens. Carl lost 3 pens."
 PROSE = "Where is it? We know what is there and that the largest of them is lost."
 
 
@@ -15,3 +16,7 @@ def leaks(spark, item, text):
 def test_values_that_became_equal(spark):
     assert leaks(spark, MERGED, MERGED.replace("5", "4").replace("3", "4"))
     assert not leaks(spark, MERGED.replace("3", "5"), MERGED)
+
+
+def test_names_at_sentence_starts(spark):
+    assert leaks(spark, NAMES, "Dora bought 30 pens. Emil bought 9 pens. Fritz lost 4 pens.")
