@@ -2,7 +2,7 @@
 
 Texts become templates: numbers, names and units are replaced by typed
 placeholders. Every run of eight template words of a document is looked up
-among those of the benchmark by hash. For the runs that meet, the replaced
+among those of the benchmark by hash, and shorter items as a whole. For the runs that meet, the replaced
 values are compared: a passage counts as leaked only if each value of the
 benchmark item stands for one value in the document throughout, so texts that
 merely share a form are left alone.
@@ -65,24 +65,51 @@ def values(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(rf"{NUMBER}|\p{{L}}+"), F.lit(0))
 
 
-def _starts(words: Column) -> Column:
-    """Where windows start; none in a text shorter than a window."""
-    return F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - WINDOW + 1)).otherwise(
+def _windows(words: Column, length: Column) -> Column:
+    """Hash and place of every run of ``length`` words; none in a shorter text."""
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1)).otherwise(
         F.lit([]).cast("array<int>"))
+    return let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: F.transform(
+        starts, lambda i: F.struct(F.xxhash64(F.slice(hashes, i, length)).alias("hash"), (i - 1).alias("place"),
+                                   length.alias("length"))))
 
 
-def window_hashes(text: Column, common: list[str]) -> Column:
-    """The hash of every run of ``WINDOW`` template words, in text order."""
-    return let(F.transform(forms(text, common), lambda word: F.xxhash64(word)), lambda hashes: F.transform(
-        _starts(hashes), lambda i: F.xxhash64(*[F.get(hashes, i + k - 1) for k in range(WINDOW)])))
+def _plain(words: Column) -> Column:
+    """How many (form, value) words are not placeholders."""
+    return F.size(F.filter(words, lambda w: ~w["form"].startswith("#")))
 
 
-def windows(frame: DataFrame, common: list[str], *columns: str) -> DataFrame:
-    """A row per window of ``text``: hash, place, and its (form, value) words."""
-    words = F.arrays_zip(forms(F.col("text"), common).alias("form"), values(F.col("text")).alias("value"))
-    runs = let(words, lambda words: F.transform(window_hashes(F.col("text"), common), lambda hashed, place: F.struct(
-        hashed.alias("hash"), place.alias("place"), F.slice(words, place + 1, WINDOW).alias("words"))))
-    return frame.select(*columns, F.inline(runs))
+def item_windows(benchmark: DataFrame, common: list[str]) -> DataFrame:
+    """The windows to look for: item_id, item_key, exact, length, hash, item_place, item_words.
+
+    An item under ``WINDOW`` words is one window. If too few of its words are
+    plain to recognise it by its form, it is ``exact``: hashed by its values.
+    What stands before a passage can turn its first word into a name or a
+    unit, so the first window is also looked up in these forms.
+    """
+    words, n = F.col("words"), F.size("words")
+    first = words[0]["form"]
+    looks = F.when(F.col("exact") | first.startswith("#"), F.array(first)).otherwise(F.array(first, F.lit("#p"), F.lit("#u")))
+    hashed = F.when(F.col("exact"), F.col("words.value")).otherwise(
+        F.concat(F.array("first"), F.slice("words.form", F.lit(2), n - 1)))
+    own = F.slice("words", F.col("place") + 1, F.col("length"))
+    return (benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), F.arrays_zip(
+                forms(F.col("text"), common).alias("form"), values(F.col("text")).alias("value")).alias("words"))
+            .where(n >= PLAIN_WORDS).withColumn("exact", (n < WINDOW) & (_plain(words) < PLAIN_WORDS))
+            .withColumn("first", F.explode(looks))
+            .select("item_id", "item_key", "exact", "words", F.inline(_windows(hashed, F.least(n, F.lit(WINDOW)))))
+            .select("item_id", "item_key", "exact", "length", "hash", F.col("place").alias("item_place"), own.alias("item_words"))
+            .where(F.col("exact") | (_plain(F.col("item_words")) >= PLAIN_WORDS)).distinct())
+
+
+def document_windows(text: Column, common: list[str], kinds: list[tuple[bool, int]]) -> Column:
+    """Hash, place and length of a text's windows of each kind: by value or form, and length."""
+    found = []
+    for by_value, words in ((False, forms(text, common)), (True, values(text))):
+        lengths = [length for exact, length in kinds if exact == by_value]
+        if lengths:
+            found.append(let(words, lambda words: F.concat(*[_windows(words, F.lit(length)) for length in lengths])))
+    return F.concat(*found)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -90,24 +117,29 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document text and item. ``n_windows`` counts the matching
     runs of the longest passage and ``same_values`` tells whether numbers,
-    names and units are those of the item or were replaced. Null and empty
-    texts hold nothing, and items under eight words cannot be recognised.
-    Repeated rows of one id and text give one row; further columns are ignored.
+    names and units are those of the item or were replaced. Items under eight
+    words are looked for as a whole; those under four are ordinary phrases and
+    are not looked for. Null and empty texts hold nothing. Repeated rows of one
+    id and text give one row; further columns are ignored.
     """
     common = common_words(benchmark)
-    plain = F.size(F.filter("words", lambda w: ~w["form"].startswith("#")))
-    items = written(windows(benchmark.withColumn("item_key", F.xxhash64("item_id", "text")), common, "item_id", "item_key")
-                    .where(plain >= PLAIN_WORDS)
-                    .select("item_id", "item_key", "hash", F.col("place").alias("item_place"),
-                            F.col("words").alias("item_words")).distinct(), "benchmark-windows")
+    items = written(item_windows(benchmark, common), "benchmark-windows")
+    kinds = sorted({(False, WINDOW)} | {(row.exact, row.length) for row in items.select("exact", "length").distinct().collect()})
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row_key"))
+    places = document_windows(F.col("text"), common, kinds)
     # First only hashes are compared; the words are read again where some met.
-    met = written(keyed.select("_row_key", F.explode(window_hashes(F.col("text"), common)).alias("hash"))
+    met = written(keyed.select("_row_key", F.explode(places["hash"]).alias("hash"))
                   .join(small_side(items.select("hash").distinct()), "hash", "left_semi")
                   .select("_row_key").distinct(), "documents-with-windows")
+    words = F.arrays_zip(forms(F.col("text"), common).alias("form"), values(F.col("text")).alias("value"))
+    runs = let(words, lambda words: F.transform(places, lambda at: F.struct(
+        at["hash"].alias("hash"), at["place"].alias("place"), F.slice(words, at["place"] + 1, at["length"]).alias("words"))))
+    # A first word that only looks like a name or unit has to be the item's.
+    first = F.col("item_words")[0]
+    found = (keyed.join(small_side(met), "_row_key", "left_semi").select("doc_id", "_row_key", F.inline(runs))
+             .join(small_side(items), "hash")
+             .where(first["form"].startswith("#") | (first["value"] == F.col("words")[0]["value"])))
     n_windows = items.groupBy("item_key").agg(F.count_distinct("item_place").alias("n_item"))
-    found = (windows(keyed.join(small_side(met), "_row_key", "left_semi"), common, "doc_id", "_row_key")
-             .join(small_side(items), "hash"))
     pairs = F.transform(F.filter(F.arrays_zip("item_words", "words"), lambda p: p["item_words"]["form"].startswith("#")),
                         lambda p: F.struct(p["item_words"]["value"].alias("item"), p["words"]["value"].alias("document")))
     passages = (found.groupBy("doc_id", "_row_key", "item_id", "item_key", (F.col("place") - F.col("item_place")).alias("shift"))

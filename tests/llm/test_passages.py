@@ -1,9 +1,14 @@
-"""Benchmark passages with other names and with merged values; all are made up."""
+"""Benchmark passages with other names, in short questions and with merged values; all are made up."""
+
+import pytest
 
 from forgepulse.llm import decontamination
 
 MERGED = "The basket on the table holds 5 apples and 3 pears, how many fruits are in it?"
 NAMES = "Anna bought 12 pens. Ben bought 7 pens. Carl lost 3 pens."
+SHORT = "What is the capital of France?"
+SUM = "What is 7 + 5?"
+NINE = "What is the largest planet that orbits the sun?"
 PROSE = "Where is it? We know what is there and that the largest of them is lost."
 
 
@@ -20,3 +25,16 @@ def test_values_that_became_equal(spark):
 
 def test_names_at_sentence_starts(spark):
     assert leaks(spark, NAMES, "Dora bought 30 pens. Emil bought 9 pens. Fritz lost 4 pens.")
+
+
+@pytest.mark.parametrize("item,text,found", [
+    (SHORT, f"Some text. Question: {SHORT} Answer: Paris.", True),
+    (SHORT, "What is the capital of Spain?", True),
+    (SHORT, "Paris is the capital of France.", False),
+    (SUM, f"Question: {SUM}", True),
+    (SUM, "What is 8 + 5?", False),
+    (NINE, NINE, True),
+    (NINE, f"Question: {NINE}", True),
+    (NINE, "Jupiter is the largest planet that orbits the sun.", False)])
+def test_short_questions(spark, item, text, found):
+    assert leaks(spark, item, text) == found
