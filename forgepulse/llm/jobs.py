@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.llm import (decontamination, license_scan, page_text, quality_classifier, quality_rules, secret_scan,
-                            similar_texts, token_counts, token_ids, url_filter)
+from forgepulse.llm import (decontamination, license_scan, minhash_groups, page_text, quality_classifier, quality_rules,
+                            secret_scan, similar_texts, token_counts, token_ids, url_filter)
 from forgepulse.llm.tables import written
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -96,6 +96,11 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     return similar_texts.similar_groups(read(spark, tables, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
+def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that every document is in, from MinHash buckets, and whether it stays."""
+    return minhash_groups.near_copies(read(spark, tables, "documents"))
+
+
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the rules allow or block the address of every page."""
     return url_filter.judge_urls(read(spark, tables, "pages"), URL_RULES)
