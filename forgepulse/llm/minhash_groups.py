@@ -108,8 +108,17 @@ def _sets(size: int, bands: bool):
     return measured
 
 
-def _similar_sizes(a: Column, b: Column, threshold: int) -> Column:
-    return 100 * F.least(a, b) >= threshold * F.greatest(a, b)
+def _shared_shingles(shingles: DataFrame) -> DataFrame:
+    """How many shingles of each set occur in other sets too: no link can rest on more."""
+    rows = shingles.select("set_id", F.explode("hashes").alias("shingle"))
+    shared = rows.groupBy("shingle").count().where("count > 1").select("shingle")
+    return rows.join(shared, "shingle").groupBy("set_id").agg(F.count(F.lit(1)).alias("n_shared"))
+
+
+def _possible(a: Column, b: Column, threshold: int) -> Column:
+    """Whether two members can be linked, by the sizes of their sets and their shared shingles."""
+    common = F.least(a["n_shared"], b["n_shared"])
+    return 100 * common >= threshold * (a["n"] + b["n"] - common)
 
 
 def _star_pairs(members: DataFrame, threshold: int) -> DataFrame:
@@ -117,9 +126,9 @@ def _star_pairs(members: DataFrame, threshold: int) -> DataFrame:
     met = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("met"))
     known = members.join(met, "bucket").groupBy("set_id").agg(F.sum("met").alias("met"))
     ranked = members.join(known, "set_id")
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("met", "set_id", "n", "group")).alias("centre"))
+    centres = ranked.groupBy("bucket").agg(F.max(F.struct("met", "set_id", "size", "group")).alias("centre"))
     return (members.join(centres, "bucket")
-            .where((F.col("centre.group") != F.col("group")) & _similar_sizes(F.col("n"), F.col("centre.n"), threshold))
+            .where((F.col("centre.group") != F.col("group")) & _possible(F.col("size"), F.col("centre.size"), threshold))
             .select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).distinct())
 
 
@@ -132,12 +141,12 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, threshold: int) -> Dat
         F.max(F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("n_groups")).where("n_groups > 1")
     mixed = written(members.join(groups.select("bucket", F.col("largest.group").alias("largest")), "bucket")
                     .join(sets.select("set_id", "hashes"), "set_id"), "mixed-buckets")
-    few = mixed.where(F.col("group") != F.col("largest")).select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "group", "n", "hashes")])
-    all_ = mixed.select("bucket", "largest", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "group", "n", "hashes")])
+    few = mixed.where(F.col("group") != F.col("largest")).select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "group", "size", "hashes")])
+    all_ = mixed.select("bucket", "largest", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "group", "size", "hashes")])
     once = (F.col("group_b") == F.col("largest")) | (F.col("set_id_a") < F.col("set_id_b"))
     first = F.array_intersect("hashes_a", "hashes_b")[0] == F.col("bucket")
     return (few.join(all_, "bucket")
-            .where((F.col("group_a") != F.col("group_b")) & once & _similar_sizes(F.col("n_a"), F.col("n_b"), threshold) & first)
+            .where((F.col("group_a") != F.col("group_b")) & once & _possible(F.col("size_a"), F.col("size_b"), threshold) & first)
             .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
 
 
@@ -165,6 +174,8 @@ def _linked(sets: DataFrame, documents: DataFrame, shingle_words: int, threshold
     keys = small_side(written(rows.select("set_id").distinct().join(sets.select("set_id", "key"), "set_id").select("key"), "near-texts"))
     shingles = written(documents.join(keys, "key", "left_semi").select(_sets(shingle_words, bands=False)(F.col("text")).alias("s"))
                        .select("s.*").dropDuplicates(["set_id"]), "near-shingles")
+    rows = written(rows.join(_shared_shingles(shingles), "set_id").where(100 * F.col("n_shared") >= threshold * F.col("n"))
+                   .select("set_id", "bucket", F.struct("n", "n_shared").alias("size")), "near-buckets")
     links = written(_confirmed(_star_pairs(rows.withColumn("group", F.col("set_id")), threshold), shingles, threshold), "near-links")
     known = small_side(written(connected_components(links), "near-groups"))
     members = (rows.join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
