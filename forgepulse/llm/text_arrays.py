@@ -1,7 +1,7 @@
 """Words, lines and hashes of many texts at once, as numpy arrays.
 
 The operators that read whole texts work on Arrow batches. A batch is cut into
-blocks of about a megabyte of UTF-8, so the arrays stay small whatever the
+blocks of about a quarter of a megabyte of UTF-8, so the arrays stay small whatever the
 batch; a text is never cut, so one longer than a block has a block of its own.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 # Words are separated by space, tab, line feed, vertical tab, form feed and
 # carriage return; every other byte belongs to a word.
