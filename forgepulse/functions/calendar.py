@@ -7,11 +7,23 @@ time zone is. Weeks start on Sunday and weekdays count 1 (Sunday) to 7
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
+DateLike = str | dt.date
+
+
+def as_date(value: DateLike) -> dt.date:
+    if isinstance(value, dt.datetime):
+        return value.date()
+    if isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value))
+
 
 def utc_hour(ts: Column) -> Column:
     """Hour of day 0-23 of a timestamp, in UTC, as a long."""

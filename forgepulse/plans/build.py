@@ -6,13 +6,14 @@ keys, then runs the declared data tests against what was published.
 
 Because every mart row depends only on the events of its own date, a refresh
 after some dates were re-loaded recomputes just those dates (the event-table
-scan is pruned to them) and swaps the mart partitions of those dates.
+scan is pruned to them) and replaces the mart partitions of those dates.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from forgepulse.plans.models import events as read_events
 from forgepulse.session import new_work_folder
 from forgepulse.sources import sinks
 from forgepulse.sources.tables import DateLike, as_date
+from forgepulse.sources.versions import VersionedTable, key_of
 
 
 @dataclass(frozen=True)
@@ -63,18 +65,24 @@ def mart_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def publish_table(df: DataFrame, path: str, spec: ModelSpec) -> DataFrame:
+def mart_table(spark: SparkSession, folder: str, spec: ModelSpec) -> VersionedTable:
+    return VersionedTable(spark, mart_path(folder, spec.name), spec.partition_column)
+
+
+def read_mart(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """A published mart, its latest version."""
+    frame = mart_table(spark, folder, next(s for s in TABLE_SPECS if s.name == name)).read(schema)
+    return frame.select(*schema.names) if schema else frame
+
+
+def publish_table(df: DataFrame, folder: str, spec: ModelSpec) -> DataFrame:
     """Write a mart as a date-partitioned, clustered table (full rebuild) and read it back.
 
-    The new version is written beside the old one and swapped in; the old
-    version is moved into a work folder below the shared folder.
+    Readers see the version before until the new one is complete.
     """
-    spark = df.sparkSession
-    sinks.publish_folder(
-        spark, lambda out: sinks.write_clustered(df, out, spec.partition_column,
-                                                 list(spec.cluster_columns)),
-        path, new_work_folder(spark, f"publish-{spec.name}"))
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    table = mart_table(df.sparkSession, folder, spec)
+    table.replace(sinks.clustered(df, spec.partition_column, list(spec.cluster_columns)))
+    return table.read(df.schema).select(*df.columns)
 
 
 def materialize(df: DataFrame, name: str, kind: str, folder: str | None = None,
@@ -90,7 +98,7 @@ def materialize(df: DataFrame, name: str, kind: str, folder: str | None = None,
     elif kind == "table":
         if folder is None or partition_by is None:
             raise ValueError("a table needs a folder and a partition column")
-        published = publish_table(df, mart_path(folder, name),
+        published = publish_table(df, folder,
                                   ModelSpec(name, kind, partition_by, tuple(cluster_by)))
     else:
         raise ValueError(f"unknown kind {kind}")
@@ -122,10 +130,9 @@ def model_build(events: DataFrame, folder: str, run_checks: bool = True
     report = None
     if run_checks:
         frames = {"loaded_events": events, **published}
-        report_path = f"{folder.rstrip('/')}/quality_report"
-        sinks.publish_folder(spark, quality.quality_report(frames).write.parquet, report_path,
-                             new_work_folder(spark, "publish-quality-report"))
-        report = spark.read.parquet(report_path)
+        stored = VersionedTable(spark, f"{folder.rstrip('/')}/quality_report", None)
+        stored.replace(quality.quality_report(frames))
+        report = stored.read()
     return summary, report, published
 
 
@@ -136,9 +143,8 @@ def model_build_job(spark: SparkSession, tables_dir: str, folder: str | None = N
     return summary
 
 
-def refresh_mart_dates(events: DataFrame, folder: str, dates: list[DateLike],
-                       work_folder: str | None = None) -> list[tuple[str, dt.date, int]]:
-    """Recompute the three mart tables for ``dates`` only and swap those partitions.
+def refresh_mart_dates(events: DataFrame, folder: str, dates: list[DateLike]) -> list[tuple[str, dt.date, int]]:
+    """Recompute the three mart tables for ``dates`` only, each in one step.
 
     ``events`` is the event table after the re-load. Dates that no longer
     have rows lose their mart partitions. Returns (model, date, rows) for the
@@ -146,37 +152,23 @@ def refresh_mart_dates(events: DataFrame, folder: str, dates: list[DateLike],
     """
     spark = events.sparkSession
     days = sorted(set(map(as_date, dates)))
-    work = work_folder or new_work_folder(spark, "refresh")
     stg = staging.staged_events(events.where(F.col("event_date").isin(days)))
     refreshed = []
     for spec in TABLE_SPECS:
+        table = mart_table(spark, folder, spec)
         rows = MART_BUILDERS[spec.name](stg)
-        part = spec.partition_column
-        stage = f"{work}/{spec.name}/stage"
-        sinks.write_clustered(rows, stage, part, list(spec.cluster_columns))
-        staged_counts = {r[part]: int(r["n"]) for r in
-                         spark.read.schema(rows.schema).parquet(stage).groupBy(part)
-                         .agg(F.count(F.lit(1)).alias("n")).collect()}
-        present = [d for d in days if staged_counts.get(d)]
-        absent = [d for d in days if not staged_counts.get(d)]
-        table = mart_path(folder, spec.name)
-        sinks.swap_in_dates(spark, table, stage, f"{work}/{spec.name}", present,
-                            partition_by=part)
-        sinks.move_dates_aside(spark, table, absent, f"{work}/{spec.name}/removed",
-                               partition_by=part)
-        refreshed += [(spec.name, d, staged_counts[d]) for d in present]
+        change = sinks.stage_dates(rows, table, list(spec.cluster_columns))
+        parts = table.staged(change)
+        table.publish({key_of(d): parts.get(key_of(d)) for d in days}, change)
+        counts = (table.read(rows.schema).where(F.col(spec.partition_column).isin(days))
+                  .groupBy(spec.partition_column).count().orderBy(spec.partition_column).collect())
+        refreshed += [(spec.name, day, int(n)) for day, n in counts]
     return refreshed
 
 
 def mart_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per (model_name, mart_date) of the three mart tables."""
-    parts = []
-    for spec in TABLE_SPECS:
-        df = spark.read.parquet(mart_path(folder, spec.name))
-        parts.append(df.groupBy(F.col(spec.partition_column).alias("mart_date"))
-                       .agg(F.count(F.lit(1)).alias("row_count"))
-                       .select(F.lit(spec.name).alias("model_name"), "mart_date", "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [
+        mart_table(spark, folder, spec).read().groupBy(F.col(spec.partition_column).alias("mart_date"))
+        .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(spec.name).alias("model_name"), "mart_date", "row_count")
+        for spec in TABLE_SPECS])

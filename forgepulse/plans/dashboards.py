@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from forgepulse.operators import dashboards as dash
 from forgepulse.operators import marts
 from forgepulse.plans import models
+from forgepulse.plans.build import read_mart
 from forgepulse.plans import sql_statements as rs
 from forgepulse.sources.tables import DateLike, lookup_events, table_path
 
@@ -41,8 +42,7 @@ def _mart(spark: SparkSession, tables_dir: str, name: str, marts_folder: str | N
     built = MART_BUILDERS[name](_staged(spark, tables_dir))
     if not marts_folder:
         return built
-    path = f"{marts_folder.rstrip('/')}/{name}"
-    return spark.read.schema(built.schema).parquet(path).select(*built.columns)
+    return read_mart(spark, marts_folder, name, built.schema)
 
 
 def _daily_activity(spark: SparkSession, tables_dir: str, marts_folder: str | None) -> DataFrame:

@@ -9,7 +9,7 @@ of all target dates in one scan, classifies each line once, writes that
 classification to the job's work folder (cutting the lineage, so counts,
 quarantine and the load all reuse it and a lost executor costs one stage, not
 the whole parse), checks the per-date bad-record budget, stages the loadable
-dates and swaps them into the table date by date, journaling each step so a
+dates and puts them all in force in one step, journaling progress so a
 restarted job picks up where it stopped.
 """
 
@@ -30,6 +30,7 @@ from forgepulse.schemas import EVENT_COLUMNS, FLAT_COLUMNS, FLAT_RECORD
 from forgepulse.session import new_work_folder, shared_folder
 from forgepulse.sources import archive, sinks
 from forgepulse.sources.tables import DateLike, as_date, read_table
+from forgepulse.sources.versions import VersionedTable, key_of
 
 # Load time used when none is given, so repeated runs give identical tables.
 DEFAULT_LOADED_AT = dt.datetime(2024, 4, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -301,15 +302,14 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
                        loaded_at: dt.datetime = DEFAULT_LOADED_AT,
                        cap: int | None = None,
                        budget: int = ingest.DEFAULT_BAD_RECORD_BUDGET,
-                       work_folder: str | None = None,
-                       on_date_swapped=None) -> list[DateOutcome]:
+                       work_folder: str | None = None) -> list[DateOutcome]:
     """Load the archive of each target date into the event table, all in one job.
 
     Per date: its files yield the typed rows of their records, or of the first
     ``cap`` of each file in a trial load, which reports how many it left out;
     rows dated on another day are rejected as ``off_date``. A date with no
     file, more than ``budget`` bad records or no loadable row keeps its old
-    rows. Loadable dates are replaced whole. Rejected lines, with their
+    rows. Loadable dates are replaced whole and all at once. Rejected lines, with their
     reason and text, are written to the attempt's ``quarantine`` folder below
     the work folder. Returns one outcome per target date.
     """
@@ -323,6 +323,7 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
     work, loaded_at = _open_run(storage, (work_folder or f"{shared_folder(spark)}/forgepulse/ingest-{key}").rstrip("/"),
                                 loaded_at)
     journal = sinks.DateJournal(storage, work)
+    stored = VersionedTable(spark, table)
 
     records = {d: journal.get(d) for d in dates}
     todo = [d for d in dates if records[d] is None]
@@ -362,28 +363,26 @@ def load_archive_dates(spark: SparkSession, archive_folder: str, table: str,
                     o.rows_loaded = good
                     loadable.append(d)
             if loadable:
-                stage = f"{attempt}/stage"
                 rows = (classified.where(F.col("outcome").isNull()
                                          & F.col("file_date").isin(loadable))
                         .select(*EVENT_COLUMNS[:-1], F.lit(loaded_at).alias("loaded_at")))
-                sinks.stage_dates(rows, stage)
+                change = sinks.stage_dates(rows, stored)
                 for d in loadable:
-                    journal.put(d, {"state": "staged", "stage": stage,
+                    journal.put(d, {"state": "staged", "change": change,
                                     "outcome": outcomes[d].to_json()})
         for d in todo:
             if outcomes[d].status != LOADED:
                 journal.put(d, {"state": "failed", "outcome": outcomes[d].to_json()})
         records = {d: journal.get(d) for d in dates}
 
-    # Swap every staged date, including dates staged by an earlier attempt.
-    by_stage: dict[str, list[dt.date]] = {}
+    # A stop while dates were being journaled leaves the rest to a second change.
+    by_change: dict[str, list[dt.date]] = {}
     for d in dates:
-        rec = records[d]
-        if rec and rec["state"] == "staged":
-            by_stage.setdefault(rec["stage"], []).append(d)
-    for stage, stage_dates in by_stage.items():
-        sinks.swap_in_dates(spark, table, stage, work, stage_dates, journal=journal,
-                            on_swapped=on_date_swapped)
+        if records[d]["state"] == "staged":
+            by_change.setdefault(records[d]["change"], []).append(d)
+    for change, days in by_change.items():
+        parts = stored.staged(change)
+        stored.publish({key_of(d): parts[key_of(d)] for d in days}, change)
 
     outcomes_final = [DateOutcome.from_json(journal.get(d)["outcome"]) for d in dates]
     verify_loaded(spark, table, [o.target_date for o in outcomes_final if o.status == LOADED])

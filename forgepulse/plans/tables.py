@@ -1,9 +1,8 @@
 """Event-table maintenance: clustered write, scans, whole-date replacement,
 deletion, retention, load verification and CSV export.
 
-Replaced, deleted and expired date partitions are moved into the job's work
-folder below ``spark.checkpoint.dir``, never deleted, so every change can be
-undone by moving a directory back.
+Every change of the event table makes a new version of it. Replaced, deleted
+and expired dates stay in the versions before, so every change can be undone.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from forgepulse.schemas import EVENT_COLUMNS
 from forgepulse.session import new_work_folder
 from forgepulse.sources import archive, sinks
 from forgepulse.sources.tables import DateLike, as_date, read_table, scan_events, table_path
+from forgepulse.sources.versions import VersionedTable
 
 
 def clustered_event_write(spark: SparkSession, tables_dir: str,
@@ -27,7 +27,7 @@ def clustered_event_write(spark: SparkSession, tables_dir: str,
     """Write the event table partitioned by date and clustered, and read it back."""
     target = table or new_work_folder(spark, "events")
     sinks.write_clustered(models.events(spark, tables_dir).select(*EVENT_COLUMNS), target)
-    return sinks.read_event_table(spark, target).select(*EVENT_COLUMNS)
+    return sinks.read_event_table(spark, target)
 
 
 def scan_events_job(spark: SparkSession, tables_dir: str,
@@ -75,28 +75,22 @@ def export_csv_report(spark: SparkSession, tables_dir: str, folder: str | None =
     return sinks.read_csv(spark, out, daily.schema)
 
 
-def replace_dates(spark: SparkSession, table: str, new_rows: DataFrame,
-                  dates: list[DateLike], work_folder: str | None = None,
-                  on_date_swapped=None) -> DataFrame:
-    """Replace whole dates of a stored event table with ``new_rows``.
+def replace_dates(spark: SparkSession, table: str, new_rows: DataFrame, dates: list[DateLike]) -> DataFrame:
+    """Replace whole dates of a stored event table with ``new_rows``, all at once.
 
     Only new rows dated in ``dates`` are written. When some date has no new
     row the job fails and the table stays as it is. Replacing twice with the same
     rows gives the same table. Returns the table read back.
     """
     days = sorted(set(map(as_date, dates)))
-    rows = new_rows.select(*EVENT_COLUMNS).where(F.col("event_date").isin(days))
-    work = work_folder or new_work_folder(spark, "replace")
-    stage = f"{work}/stage"
-    sinks.stage_dates(rows, stage)
-    empty = sorted(set(days) - set(sinks.partition_dates(spark, stage)))
+    stored = VersionedTable(spark, table)
+    change = sinks.stage_dates(new_rows.select(*EVENT_COLUMNS).where(F.col("event_date").isin(days)), stored)
+    parts = stored.staged(change)
+    empty = [d.isoformat() for d in days if d.isoformat() not in parts]
     if empty:
-        raise ValueError(f"no new rows for {', '.join(d.isoformat() for d in empty)}; nothing was replaced")
-    journal = sinks.DateJournal(sinks.Storage(spark), work)
-    for d in days:
-        journal.put(d, {"state": "staged", "stage": stage})
-    sinks.swap_in_dates(spark, table, stage, work, days, journal=journal, on_swapped=on_date_swapped)
-    return sinks.read_event_table(spark, table).select(*EVENT_COLUMNS)
+        raise ValueError(f"no new rows for {', '.join(empty)}; nothing was replaced")
+    stored.publish(parts, change)
+    return sinks.read_event_table(spark, table)
 
 
 def _rows_per_date(spark: SparkSession, table: str, days: list[dt.date]) -> dict[dt.date, int]:
@@ -112,16 +106,11 @@ def _removal_report(spark: SparkSession, days: list[dt.date], counts: dict[dt.da
                                  "event_date date, rows_removed bigint")
 
 
-def delete_dates(spark: SparkSession, table: str, dates: list[DateLike],
-                 work_folder: str | None = None) -> DataFrame:
-    """Drop whole dates from the table; report the rows each drop took.
-
-    The partitions are moved to ``<work>/deleted``.
-    """
+def delete_dates(spark: SparkSession, table: str, dates: list[DateLike]) -> DataFrame:
+    """Drop whole dates from the table at once; report the rows each drop took."""
     days = sorted(set(map(as_date, dates)))
     counts = _rows_per_date(spark, table, days)
-    work = work_folder or new_work_folder(spark, "delete")
-    sinks.move_dates_aside(spark, table, days, f"{work}/deleted")
+    VersionedTable(spark, table).drop(days)
     return _removal_report(spark, days, counts)
 
 
@@ -130,7 +119,7 @@ RETENTION_DAYS = 90
 
 
 def retention_expiry(spark: SparkSession, table: str, as_of: DateLike,
-                     days: int = RETENTION_DAYS, work_folder: str | None = None) -> DataFrame:
+                     days: int = RETENTION_DAYS) -> DataFrame:
     """Drop dates older than ``as_of - days``; one row per dropped date.
 
     Expired dates come from the partition listing, so no data is scanned to
@@ -139,8 +128,7 @@ def retention_expiry(spark: SparkSession, table: str, as_of: DateLike,
     cutoff = as_date(as_of) - dt.timedelta(days=days)
     expired = [d for d in sinks.partition_dates(spark, table) if d < cutoff]
     counts = _rows_per_date(spark, table, expired)
-    work = work_folder or new_work_folder(spark, "expire")
-    sinks.move_dates_aside(spark, table, expired, f"{work}/expired")
+    VersionedTable(spark, table).drop(expired)
     return _removal_report(spark, expired, counts)
 
 

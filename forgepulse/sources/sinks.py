@@ -1,111 +1,22 @@
-"""Writing tables: clustered partitioned Parquet, whole-date replacement, CSV, NDJSON.
-
-Date partitions of the event table are replaced as whole directories. New rows
-are first written by one Spark job into a staging folder laid out exactly
-like the table; each staged date directory is then moved into the table in
-place of the old one, whose directory is moved aside into the job's work
-folder rather than deleted. A small journal in the work folder records which
-dates were staged and which were swapped, so a restarted job finishes the
-swaps it had started and never loads a date twice.
-
-Nothing here deletes data: replaced, dropped and expired partitions are moved
-below the job's work folder, where a retention policy of the storage can
-collect them.
+"""Writing tables: clustered partitioned Parquet, CSV and NDJSON.
+
+New rows of stored tables are written clustered like the table and put in force
+by ``forgepulse.sources.versions``. A small journal in a job's work folder
+records how far each date is, so a restarted job goes on where it stopped and
+never loads a date twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.schemas import EVENT_CLUSTER_KEYS, EVENT_TABLE
-from forgepulse.sources.tables import DateLike, as_date
-
-
-# --------------------------------------------------------------------------
-# File-system helpers (Hadoop API, so they work on any cluster storage)
-
-
-class Storage:
-    """Directory operations on the storage behind ``spark``."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, path: str):
-        p = self._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self._conf), p
-
-    def exists(self, path: str) -> bool:
-        fs, p = self._path(path)
-        return bool(fs.exists(p))
-
-    def mkdirs(self, path: str) -> None:
-        fs, p = self._path(path)
-        fs.mkdirs(p)
-
-    def move(self, src: str, dst: str) -> None:
-        """Rename ``src`` to ``dst``; the parent of ``dst`` is created."""
-        fs, s = self._path(src)
-        _, d = self._path(dst)
-        fs.mkdirs(d.getParent())
-        if not fs.rename(s, d):
-            raise OSError(f"could not move {src} to {dst}")
-
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small file beside ``path`` and rename it over, so that readers
-        and restarts see the old text or the new one, never a part."""
-        part = f"{path}.{uuid.uuid4().hex[:8]}.part"
-        fs, p = self._path(part)
-        out = fs.create(p, True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        target = self._jvm.org.apache.hadoop.fs.Path(path)
-        overwrite = self.spark.sparkContext._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        overwrite[0] = self._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), self._conf)
-        context.rename(fs.makeQualified(p), fs.makeQualified(target), overwrite)
-
-    def read_text(self, path: str) -> str | None:
-        fs, p = self._path(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = self._jvm.java.io.BufferedReader(
-                self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
-    def list_files(self, path: str) -> list[str]:
-        fs, p = self._path(path)
-        if not fs.exists(p):
-            return []
-        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile())
-
-    def list_dirs(self, path: str) -> list[str]:
-        fs, p = self._path(path)
-        if not fs.exists(p):
-            return []
-        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
-
-
-def partition_dir(table: str, column: str, value: DateLike) -> str:
-    return f"{table.rstrip('/')}/{column}={as_date(value).isoformat()}"
+from forgepulse.schemas import EVENT_CLUSTER_KEYS, EVENT_COLUMNS, EVENT_TABLE
+from forgepulse.sources.storage import Storage
+from forgepulse.sources.versions import VersionedTable
 
 
 # --------------------------------------------------------------------------
@@ -136,8 +47,8 @@ def write_clustered(df: DataFrame, path: str, partition_by: str = "event_date",
 
 
 def read_event_table(spark: SparkSession, table: str) -> DataFrame:
-    """The stored event table with its declared schema."""
-    return spark.read.schema(EVENT_TABLE).parquet(table)
+    """The stored event table, its latest version, with its declared schema."""
+    return VersionedTable(spark, table).read(EVENT_TABLE).select(*EVENT_COLUMNS)
 
 
 class DateJournal:
@@ -158,91 +69,16 @@ class DateJournal:
         self.storage.write_text(self._path(day), json.dumps(record, sort_keys=True))
 
 
-def stage_dates(df: DataFrame, stage_folder: str, partition_by: str = "event_date",
-                cluster_by: list[str] | None = None) -> None:
-    """Write rows into a staging folder laid out like the table (one Spark job)."""
-    write_clustered(df, stage_folder, partition_by, cluster_by)
-
-
-def swap_in_dates(spark: SparkSession, table: str, stage_folder: str, work_folder: str,
-                  dates: list[DateLike], partition_by: str = "event_date",
-                  journal: DateJournal | None = None, on_swapped=None) -> list[dt.date]:
-    """Move each staged date directory into the table in place of the old one.
-
-    The old directory goes to ``<work_folder>/replaced``. Dates already swapped
-    according to the journal are skipped; a swap that stopped half-way is
-    finished. Returns the dates swapped by this call.
-    """
-    storage = Storage(spark)
-    done = []
-    for day in sorted(set(map(as_date, dates))):
-        record = journal.get(day) if journal else None
-        if record and record.get("state") == "swapped":
-            continue
-        live = partition_dir(table, partition_by, day)
-        staged = partition_dir(stage_folder, partition_by, day)
-        aside = partition_dir(f"{work_folder}/replaced", partition_by, day)
-        if not storage.exists(staged):
-            if record and record.get("state") == "staged" and storage.exists(live):
-                # Stopped after the move into the table, before the journal
-                # entry: the swap is complete.
-                journal.put(day, {**record, "state": "swapped"})
-                done.append(day)
-                continue
-            raise FileNotFoundError(f"nothing staged for {day} in {stage_folder}")
-        if storage.exists(live):
-            if storage.exists(aside):
-                raise FileExistsError(f"{aside} already holds an earlier version of {day}")
-            storage.move(live, aside)
-        storage.move(staged, live)
-        if journal:
-            journal.put(day, {**(record or {}), "state": "swapped"})
-        done.append(day)
-        if on_swapped:
-            on_swapped(day)
-    return done
-
-
-def publish_folder(spark: SparkSession, write, target: str, work_folder: str) -> None:
-    """Replace the folder ``target`` by a new version without deleting the old.
-
-    ``write(path)`` writes the new version into a fresh sibling folder; the
-    old version, if any, is moved into ``work_folder`` and the new one moved
-    into place.
-    """
-    storage = Storage(spark)
-    target = target.rstrip("/")
-    fresh = f"{target}.{uuid.uuid4().hex[:12]}.new"
-    write(fresh)
-    if storage.exists(target):
-        storage.move(target, f"{work_folder.rstrip('/')}/replaced/{target.rsplit('/', 1)[-1]}")
-    storage.move(fresh, target)
-
-
-def move_dates_aside(spark: SparkSession, table: str, dates: list[DateLike], folder: str,
-                     partition_by: str = "event_date") -> list[dt.date]:
-    """Move whole date partitions out of the table into ``folder``."""
-    storage = Storage(spark)
-    moved = []
-    for day in sorted(set(map(as_date, dates))):
-        live = partition_dir(table, partition_by, day)
-        if storage.exists(live):
-            storage.move(live, partition_dir(folder, partition_by, day))
-            moved.append(day)
-    return moved
+def stage_dates(df: DataFrame, table: VersionedTable, cluster_by: list[str] | None = None) -> str:
+    """Write the rows of a change clustered like the table; the change's name."""
+    keys = EVENT_CLUSTER_KEYS if cluster_by is None else cluster_by
+    tie = "created_at" if cluster_by is None and "created_at" in df.columns else None
+    return table.stage(clustered(df, table.partition_by, keys, tie))
 
 
 def partition_dates(spark: SparkSession, table: str, partition_by: str = "event_date") -> list[dt.date]:
-    """The dates that have a partition directory in the table (a listing, no scan)."""
-    prefix = f"{partition_by}="
-    out = []
-    for name in Storage(spark).list_dirs(table):
-        if name.startswith(prefix):
-            try:
-                out.append(dt.date.fromisoformat(name[len(prefix):]))
-            except ValueError:
-                continue
-    return sorted(out)
+    """The dates that have rows in the table (a listing, no scan)."""
+    return VersionedTable(spark, table, partition_by).dates()
 
 
 # --------------------------------------------------------------------------

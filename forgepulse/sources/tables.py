@@ -1,6 +1,6 @@
 """Reading the event table and the other input tables.
 
-A table is addressed by a Parquet path. Reads of the event table always carry
+A table is addressed by its path. Reads of the event table always carry
 a date range on ``event_date``, the partition column, so Spark prunes
 partitions and pushes the bound into the scan; a read without both bounds is
 refused, as the stored table requires.
@@ -13,10 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.calendar import DateLike, as_date
 from forgepulse.schemas import EVENT_COLUMNS
-
-DateLike = str | dt.date
-
+from forgepulse.sources.versions import read_stored
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a table stored as ``<tables_dir>/<name>.parquet``."""
@@ -27,14 +26,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def as_date(value: DateLike) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))
-
-
 def date_lit(value: DateLike) -> Column:
     return F.lit(as_date(value))
 
@@ -61,7 +52,7 @@ def scan_events(spark: SparkSession, table: str, start: DateLike | None,
 
     Rows are chosen by the partition column only, never by ``created_at``.
     """
-    return between_dates(spark.read.parquet(table), start, end).select(*EVENT_COLUMNS)
+    return between_dates(read_stored(spark, table), start, end).select(*EVENT_COLUMNS)
 
 
 def lookup_events(spark: SparkSession, table: str, start: DateLike | None,
@@ -74,7 +65,7 @@ def lookup_events(spark: SparkSession, table: str, start: DateLike | None,
     filters reach the Parquet scan, where the per-date sort on these keys lets
     row-group statistics skip most of each file.
     """
-    df = between_dates(spark.read.parquet(table), start, end)
+    df = between_dates(read_stored(spark, table), start, end)
     for key, value in equals.items():
         if key not in ("repo_name", "actor_login", "event_type"):
             raise ValueError(f"unknown lookup key {key}")

@@ -11,7 +11,7 @@ by file date, below the job's work folder. A date is published to the event
 table once a file of a later date has arrived (files land in name order, so
 the date is complete), or when the stream is flushed; a late file of a date
 already published publishes that date again from all of its files. Publishing
-applies the same cap, budget and whole-date swap as the batch load, so the
+applies the same cap, budget and whole-date replacement as the batch load, so the
 final table equals a backfill of the same files. A date that goes over budget
 after an earlier publish gets its pre-stream rows back.
 
@@ -38,6 +38,7 @@ from forgepulse.plans.ingest import (DEFAULT_LOADED_AT, LOADED, NO_ROWS, OVER_BU
                                      verify_loaded)
 from forgepulse.schemas import EVENT_COLUMNS
 from forgepulse.sources import archive, sinks
+from forgepulse.sources.versions import VersionedTable, key_of
 
 ARCHIVE_GLOB = "*.json.gz"
 
@@ -160,7 +161,6 @@ class ArchiveStreamIngest:
 
     def _publish_date(self, day: dt.date, batches: list[int], record: dict) -> DateOutcome:
         generation = int(record.get("generation", 0)) + 1
-        step = f"{self.work}/publish/{day.isoformat()}/{generation}-{uuid.uuid4().hex[:8]}"
         paths = [f"{self.classified_folder}/batch={b}/file_date={day.isoformat()}" for b in batches]
         read = self.spark.read.option("basePath", self.classified_folder).parquet(*paths)
         rows, by_date, file_count = capped_counts(archive.positions_from_order(read), self.cap)
@@ -173,35 +173,26 @@ class ArchiveStreamIngest:
                         capped_records=counts.get("capped", 0))
         good = counts.get("good", 0)
         o.records = good + o.bad_records + o.off_date_rows
-        original = record.get("original")
-        live = sinks.partition_dir(self.table, "event_date", day)
+        stored = VersionedTable(self.spark, self.table)
+        key = key_of(day)
         if o.bad_records > self.budget or good == 0:
             o.status = OVER_BUDGET if o.bad_records > self.budget else NO_ROWS
-            if record.get("published") and (not original or self.storage.exists(original)):
-                # Undo earlier publishes: the pre-stream rows come back. They are
-                # in place already if their copy has left its folder.
-                if self.storage.exists(live):
-                    self.storage.move(live, f"{step}/superseded")
-                if original:
-                    self.storage.move(original, live)
-            self.journal.put(day, {"batches": batches, "generation": generation,
-                                   "published": False, "original": None,
-                                   "outcome": o.to_json()})
+            if record.get("published") and stored.parts().get(key) == record["published"]:
+                # Undo earlier publishes: the rows from before the stream come back.
+                stored.publish({key: record["original"]})
+            self.journal.put(day, {"batches": batches, "generation": generation, "outcome": o.to_json()})
             return o
         o.status, o.rows_loaded = LOADED, good
-        stage = f"{step}/stage"
         good_rows = rows.where(F.col("outcome").isNull()).select(
             *EVENT_COLUMNS[:-1], F.lit(self.loaded_at).alias("loaded_at"))
-        sinks.stage_dates(good_rows, stage)
-        if not record.get("published") or (original and not self.storage.exists(original)):
-            # The first publish moves the pre-stream partition aside and keeps it.
-            # Its place is noted before the swap, for a restart after a stop.
-            kept = sinks.partition_dir(f"{step}/replaced", "event_date", day)
-            original = kept if self.storage.exists(live) else ""
-            self.journal.put(day, {**record, "batches": None, "published": True, "original": original})
-        sinks.swap_in_dates(self.spark, self.table, stage, step, [day])
-        self.journal.put(day, {"batches": batches, "generation": generation, "published": True,
-                               "original": original, "outcome": o.to_json()})
+        change = sinks.stage_dates(good_rows, stored)
+        # What the date held before the stream is noted first, for a restart after a stop.
+        now = stored.parts().get(key)
+        original = record["original"] if record.get("published") and now == record["published"] else now
+        record = {"generation": generation, "published": stored.staged(change)[key], "original": original}
+        self.journal.put(day, {**record, "batches": None})
+        stored.publish({key: record["published"]}, change)
+        self.journal.put(day, {**record, "batches": batches, "outcome": o.to_json()})
         return o
 
     def start(self, checkpoint: str, available_now: bool = True,

@@ -9,6 +9,7 @@ from forgepulse.operators import ingest
 from forgepulse.plans import ingest as loads
 from forgepulse.schemas import FLAT_COLUMNS, FLAT_RECORD
 from forgepulse.sources import sinks
+from forgepulse.sources.versions import VersionedTable
 
 FILE = "2024-03-30-01.json.gz"
 
@@ -67,6 +68,6 @@ def test_loads_are_whole_and_can_be_repeated(spark, scratch):
     assert (capped.rows_loaded, capped.capped_records) == (50_000, 10_000)
     whole, = loads.load_archive_dates(spark, folder, table, [day])
     assert (whole.rows_loaded, whole.capped_records) == (60_000, 0)
-    sinks.move_dates_aside(spark, table, [day], os.path.join(scratch, "aside"))
+    VersionedTable(spark, table).drop([day])
     loads.load_archive_dates(spark, folder, table, [day])
     assert sinks.read_event_table(spark, table).count() == 60_000

@@ -9,6 +9,7 @@ from forgepulse.operators import marts, staging
 from forgepulse.plans import ingest as ingest_jobs
 from forgepulse.schemas import EVENT_COLUMNS
 from forgepulse.sources import archive, sinks
+from forgepulse.sources.versions import VersionedTable
 from forgepulse.streaming.archive_stream import AiRatioStream, ArchiveStreamIngest
 
 from . import archive_files as af
@@ -91,26 +92,26 @@ def test_stream_goes_on_after_a_stop_and_after_expiry(spark, scratch, monkeypatc
     old_table(spark, stream_table)
     ingest_jobs.load_archive_dates(spark, source, batch_table, days, work_folder=os.path.join(scratch, "wb"))
 
-    swap = sinks.swap_in_dates
+    publish = VersionedTable.publish
 
-    def swap_then_stop(spark, table, stage, work, dates, **options):
-        swap(spark, table, stage, work, dates, **options)
-        if dates == [days[1]]:
-            raise RuntimeError("stopped after the swap")
+    def publish_then_stop(self, parts, *options, **more):
+        publish(self, parts, *options, **more)
+        if list(parts) == [days[1].isoformat()]:
+            raise RuntimeError("stopped after the change")
 
     work = os.path.join(scratch, "ws")
     job = ArchiveStreamIngest(spark, source, stream_table, work)
-    monkeypatch.setattr(sinks, "swap_in_dates", swap_then_stop)
-    with pytest.raises(Exception, match="stopped after the swap"):
+    monkeypatch.setattr(VersionedTable, "publish", publish_then_stop)
+    with pytest.raises(Exception, match="stopped after the change"):
         job.run_available(os.path.join(work, "checkpoint"), max_files_per_trigger=10)
-    monkeypatch.setattr(sinks, "swap_in_dates", swap)
+    monkeypatch.setattr(VersionedTable, "publish", publish)
 
     job = ArchiveStreamIngest(spark, source, stream_table, work)
     job.run_available(os.path.join(work, "checkpoint"), max_files_per_trigger=10)
     assert [o.status for o in job.flush()] == ["loaded", "loaded", "loaded"]
     assert table_rows(spark, stream_table) == table_rows(spark, batch_table)
-    kept = job.journal.get(days[1])["original"]
+    kept = os.path.join(stream_table, job.journal.get(days[1])["original"])
     assert [r["event_id"] for r in spark.read.parquet(kept).collect()] == ["old"]
 
-    sinks.move_dates_aside(spark, stream_table, [days[0]], os.path.join(scratch, "expired"))
+    VersionedTable(spark, stream_table).drop([days[0]])
     assert len(job.flush()) == 3

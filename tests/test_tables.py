@@ -58,10 +58,8 @@ def test_replace_dates_is_idempotent_and_local(spark, table, scratch):
         event(event_id="n3", created_at=dt.datetime(2024, 1, 9, 6, tzinfo=UTC)),
     ])
     before = rows_of(sinks.read_event_table(spark, table))
-    first = rows_of(table_jobs.replace_dates(spark, table, new, [D2],
-                                             os.path.join(scratch, "w1")))
-    second = rows_of(table_jobs.replace_dates(spark, table, new, [D2],
-                                              os.path.join(scratch, "w2")))
+    first = rows_of(table_jobs.replace_dates(spark, table, new, [D2]))
+    second = rows_of(table_jobs.replace_dates(spark, table, new, [D2]))
     assert first == second
     kept = [r for r in before if r[6] != D2]
     assert first == sorted(kept + [r for r in rows_of(new) if r[6] == D2], key=repr)
@@ -71,18 +69,16 @@ def test_replace_fails_before_writing_when_a_date_is_empty(spark, table, scratch
     new = events_frame(spark, [event(event_id="n1", created_at=dt.datetime(2024, 1, 2, 5, tzinfo=UTC))])
     before = rows_of(sinks.read_event_table(spark, table))
     with pytest.raises(ValueError):
-        table_jobs.replace_dates(spark, table, new, [D2, D3], os.path.join(scratch, "w"))
+        table_jobs.replace_dates(spark, table, new, [D2, D3])
     assert rows_of(sinks.read_event_table(spark, table)) == before
 
 
 def test_delete_and_retention(spark, table, scratch):
-    removed = table_jobs.delete_dates(spark, table, [D1, dt.date(2024, 2, 1)],
-                                      os.path.join(scratch, "d")).collect()
+    removed = table_jobs.delete_dates(spark, table, [D1, dt.date(2024, 2, 1)]).collect()
     assert sorted((r["event_date"], r["rows_removed"]) for r in removed) == [
         (D1, 3), (dt.date(2024, 2, 1), 0)]
     assert sinks.partition_dates(spark, table) == [D2, D3]
-    expired = table_jobs.retention_expiry(spark, table, dt.date(2024, 4, 2), 90,
-                                          os.path.join(scratch, "e")).collect()
+    expired = table_jobs.retention_expiry(spark, table, dt.date(2024, 4, 2), 90).collect()
     assert [(r["event_date"], r["rows_removed"]) for r in expired] == [(D2, 1)]
     left = sinks.read_event_table(spark, table).select("event_date").distinct().collect()
     assert [r[0] for r in left] == [D3]
@@ -143,30 +139,6 @@ def test_budget_keeps_old_rows(spark, table, scratch):
     assert counts == {D1: 3, D2: 1, D3: 1}
 
 
-class Stop(RuntimeError):
-    pass
-
-
-def test_restart_finishes_without_loading_twice(spark, scratch, table):
-    folder = archive(scratch)
-    other = os.path.join(scratch, "events2")
-    sinks.write_clustered(base_events(spark), other)
-    ingest_jobs.load_archive_dates(spark, folder, other, [D1, D2],
-                                   work_folder=os.path.join(scratch, "w-full"))
-
-    def stop(day):
-        raise Stop(day)
-
-    with pytest.raises(Stop):
-        ingest_jobs.load_archive_dates(spark, folder, table, [D1, D2], on_date_swapped=stop)
-    # While stopped, each date holds all old rows or all new rows.
-    mid = {r[0]: r[1] for r in sinks.read_event_table(spark, table)
-           .groupBy("event_date").count().collect()}
-    assert mid[D1] == 9 and mid[D2] in (1, 5)
-    ingest_jobs.load_archive_dates(spark, folder, table, [D1, D2])
-    assert rows_of(sinks.read_event_table(spark, table)) == rows_of(sinks.read_event_table(spark, other))
-
-
 def test_csv_round_trip(spark, scratch):
     df = spark.createDataFrame([("", 1.0), (None, None), (" a,\"b\"\n", 0.1 + 0.2)],
                                "event_type string, ratio double")
@@ -219,13 +191,16 @@ def test_model_build_publishes_every_model(spark, small, scratch):
                                  "snapshot_date")
 
 
-def test_rebuild_replaces_marts_without_deleting(spark, small, scratch):
+def test_rebuild_replaces_marts_and_keeps_the_old_version(spark, small, scratch):
     from forgepulse.plans import build, models
     folder = os.path.join(scratch, "marts")
-    first, _, _ = build.model_build(models.events(spark, small), folder, run_checks=False)
-    second, _, _ = build.model_build(models.events(spark, small), folder, run_checks=False)
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
-    assert not [n for n in os.listdir(folder) if n.endswith(".new")]
+    events = models.events(spark, small)
+    first, _, _ = build.model_build(events, folder, run_checks=False)
+    before = build.read_mart(spark, folder, "daily_stats").count()
+    build.model_build(events.where("event_date >= '2024-03-01'"), folder, run_checks=False)
+    table = build.mart_table(spark, folder, build.MODEL_SPECS[1])
+    assert table.dates()[0] == dt.date(2024, 3, 1)
+    assert table.read(version=1).count() == before
 
 
 def test_first_load_creates_the_table_and_failures_can_raise(spark, scratch):
