@@ -18,6 +18,7 @@ Line outcomes, in the order they are decided:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,6 +114,25 @@ def ingest_counts(lines: DataFrame) -> DataFrame:
         F.count_if(is_record).alias("records"))
 
 
+# Fields without which an event is of little use.
+REQUIRED_FIELDS = ("$.id", "$.type", "$.actor.login", "$.repo.name", "$.public", "$.created_at")
+
+
+def completeness_counts(lines: DataFrame) -> DataFrame:
+    """The counts of ``ingest_counts`` and ``incomplete_records``: records in which
+    a required field is absent, null or ''."""
+    missing = reduce(Column.__or__, [
+        F.coalesce(F.try_variant_get("_event", path, "string"), F.lit("")) == "" for path in REQUIRED_FIELDS])
+    parsed = parse_lines(lines)
+    is_record = F.col("_event").isNotNull()
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("is_blank")).alias("blank_lines"),
+        F.count_if(~F.col("is_blank") & ~is_record).alias("malformed_lines"),
+        F.count_if(is_record).alias("records"),
+        F.count_if(is_record & missing).alias("incomplete_records"))
+
+
 # Settings key of the per-group row limit Spark applies before a window's shuffle.
 WINDOW_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 

@@ -167,6 +167,43 @@ def repo_health(stg: DataFrame) -> DataFrame:
     )
 
 
+DAYS_PER_WEEK = 7
+
+
+def repo_health_weekly(stg: DataFrame) -> DataFrame:
+    """Repository health over Sunday-start weeks, 20 columns.
+
+    The scores are those of ``repo_health`` over the week's seven days, so
+    consistency compares days, not event types. Days without rows count as 0:
+    mean and deviation follow from the sums and squares of the other days.
+    """
+    repo = ["week_start", "repo_owner", "repo_name"]
+    weekly = repo_events(stg).select(F.col("event_week").alias("week_start"), F.col("repo_owner_parsed").alias("repo_owner"),
+                                     F.col("repo_name_parsed").alias("repo_name"), "event_date", "event_type", "actor_login")
+    kinds = {"push_events": PUSH, "pr_events": PULL_REQUEST, "comment_events": ISSUE_COMMENT, "watch_events": WATCH, "fork_events": FORK}
+    days = weekly.groupBy(*repo, "event_date").agg(
+        F.count(F.lit(1)).alias("events"), *[_count_when(F.col("event_type") == kind).alias(name) for name, kind in kinds.items()])
+    n, total, squares = F.lit(float(DAYS_PER_WEEK)), F.sum("events").cast("double"), F.sum(F.col("events") * F.col("events")).cast("double")
+    by_week = days.groupBy(*repo).agg(
+        F.sum("events").alias("total_events"), *[F.sum(name).alias(name) for name in kinds],
+        F.count_if(F.col("push_events") > 0).alias("days_with_pushes"),
+        (total / n).alias("avg_daily_events"),
+        # n * squares - total * total is exact in doubles up to 2**53.
+        F.sqrt((n * squares - total * total) / (n * (n - 1))).alias("event_volatility"),
+        F.max("events").alias("peak_daily_events"))
+    people = weekly.groupBy(*repo).agg(F.count_distinct("actor_login").alias("unique_contributors"))
+    scored = by_week.join(people, repo).select(
+        "*", scores.activity_score(F.col("total_events")).alias("activity_score"),
+        scores.diversity_score(*[F.col(name) for name in kinds]).alias("diversity_score"),
+        scores.consistency_score(F.col("event_volatility"), F.col("avg_daily_events")).alias("consistency_score"))
+    overall = scores.overall_health_score(*[F.col(f"{part}_score") for part in ("activity", "diversity", "consistency")])
+    return scored.withColumn("overall_health_score", overall).select(
+        *repo, repos.full_name(F.col("repo_owner"), F.col("repo_name")).alias("repo_full_name"), "total_events", *kinds,
+        "unique_contributors", "days_with_pushes", "avg_daily_events", "event_volatility", "peak_daily_events",
+        "activity_score", "diversity_score", "consistency_score", "overall_health_score",
+        scores.health_status(F.col("overall_health_score")).alias("health_status"))
+
+
 # --------------------------------------------------------------------------
 # ai_agent_stats: per date and AI agent family
 

@@ -20,7 +20,9 @@ import hashlib
 import json
 import uuid
 from dataclasses import asdict, dataclass
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,6 +103,56 @@ def ndjson_round_trip_job(spark: SparkSession, tables_dir: str,
     return sinks.read_ndjson(spark, out, FLAT_RECORD).select(*FLAT_COLUMNS)
 
 
+# --------------------------------------------------------------------------
+# Checking landed files
+
+LANDING_REPORT = T.StructType([
+    T.StructField("area", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("valid", T.BooleanType()),
+    *[T.StructField(name, T.LongType()) for name in ("lines", "blank_lines", "malformed_lines", "records", "incomplete_records")],
+    T.StructField("reason", T.StringType())])
+
+
+def validate_landing(spark: SparkSession, areas: dict[str, str]) -> DataFrame:
+    """Whether landed archive files can be loaded: one row per file of each area.
+
+    ``areas`` maps names to folders. A file is valid if it can be decompressed
+    to its end; its lines are then counted as a load would see them. A damaged
+    file has a reason and no counts, and does not keep the others from being
+    checked. An area that cannot be listed has one row with file_name ''.
+    """
+    storage = sinks.Storage(spark)
+    reports = []
+    for area, folder in areas.items():
+        try:
+            names = storage.list_files(folder) if storage.exists(folder) else None
+            problem = f"{folder} does not exist"
+        except Py4JJavaError as error:
+            names, problem = None, str(error.java_exception)
+        if names is None:
+            reports.append(spark.createDataFrame([(area, "", False, *[None] * 5, problem)], LANDING_REPORT))
+            continue
+        packed = [name for name in names if name.endswith(".gz")]
+        files = spark.createDataFrame([(name, None if name in packed else "not a .gz file") for name in names],
+                                      "file_name string, unfit string")
+        if packed:
+            damaged = archive.damaged_files(spark, [f"{folder}/{name}" for name in packed])
+            bad = {r["file_name"] for r in damaged.select("file_name").collect()}
+            sound = [f"{folder}/{name}" for name in packed if name not in bad]
+        else:
+            damaged, sound = spark.createDataFrame([], "file_name string, reason string"), []
+        lines = (spread_for_parse(archive.read_lines_in_order(spark, sound), len(sound)) if sound
+                 else spark.createDataFrame([], "file_name string, line_no long, line string"))
+        counts = ingest.completeness_counts(lines)
+        found = (files.join(damaged, "file_name", "left").join(counts, "file_name", "left")
+                 .withColumn("reason", F.coalesce("reason", "unfit")))
+        valid = F.col("reason").isNull()
+        count = lambda name: F.when(valid, F.coalesce(name, F.lit(0))).cast("long").alias(name)
+        reports.append(found.select(F.lit(area).alias("area"), "file_name", valid.alias("valid"),
+                                    *[count(f.name) for f in LANDING_REPORT.fields[3:8]], "reason"))
+    return reduce(DataFrame.unionByName, reports) if reports else spark.createDataFrame([], LANDING_REPORT)
+
+
 # --------------------------------------------------------------------------
 # Loading dates into the event table
 

@@ -55,6 +55,11 @@ def repo_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.repo_health(staged(spark, tables_dir))
 
 
+def repo_health_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repository health per Sunday-start week."""
+    return marts.repo_health_weekly(staged(spark, tables_dir))
+
+
 def ai_agent_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The AI agent mart."""
     return marts.ai_agent_stats(staged(spark, tables_dir))

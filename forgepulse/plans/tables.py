@@ -8,18 +8,20 @@ and expired dates stay in the versions before, so every change can be undone.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators import marts, staging
+from forgepulse.operators import marts, repair, staging
 from forgepulse.plans import models
+from forgepulse.plans.build import refresh_mart_dates
 from forgepulse.plans.ingest import verify_load
-from forgepulse.schemas import EVENT_COLUMNS
+from forgepulse.schemas import EVENT_COLUMNS, EVENT_TABLE
 from forgepulse.session import new_work_folder
 from forgepulse.sources import archive, sinks
 from forgepulse.sources.tables import DateLike, as_date, read_table, scan_events, table_path
-from forgepulse.sources.versions import VersionedTable
+from forgepulse.sources.versions import VersionedTable, changed_dates
 
 
 def clustered_event_write(spark: SparkSession, tables_dir: str,
@@ -93,6 +95,48 @@ def replace_dates(spark: SparkSession, table: str, new_rows: DataFrame, dates: l
     return sinks.read_event_table(spark, table)
 
 
+def remove_duplicate_loads(spark: SparkSession, table: str, dates: list[DateLike] | None = None) -> DataFrame:
+    """Keep each event of the stored table once, in its latest load; the repaired table.
+
+    ``dates`` limits the repair. Only dates that lose rows are rewritten, all in
+    one step, so a second run writes nothing. What stays is described in
+    ``forgepulse.operators.repair``.
+    """
+    events = sinks.read_event_table(spark, table)
+    if dates is not None:
+        events = events.where(F.col("event_date").isin([as_date(d) for d in dates]))
+    days = [r["event_date"] for r in repair.dates_to_repair(events).collect()]
+    if days:
+        stored = VersionedTable(spark, table)
+        change = sinks.stage_dates(repair.without_repeats(events.where(F.col("event_date").isin(days))), stored)
+        stored.publish(stored.staged(change), change)
+    return sinks.read_event_table(spark, table)
+
+
+def version_contents(spark: SparkSession, table: str) -> DataFrame:
+    """Per version and date of the stored event table: its rows and their latest load."""
+    stored = VersionedTable(spark, table)
+    return reduce(DataFrame.unionByName, [
+        stored.read(EVENT_TABLE, version).groupBy("event_date").agg(
+            F.count(F.lit(1)).alias("row_count"), F.max("loaded_at").alias("last_loaded_at"))
+        .select(F.lit(version).cast("long").alias("version"), "event_date", "row_count", "last_loaded_at")
+        for version in range(stored.latest() + 1)])
+
+
+def restore_event_table(spark: SparkSession, table: str, version: int, marts_folder: str | None = None) -> int:
+    """Bring back an earlier version of the event table; the number it now has.
+
+    The marts in ``marts_folder`` are refreshed for the dates that changed.
+    """
+    stored = VersionedTable(spark, table)
+    before = stored.latest()
+    after = stored.restore(version)
+    days = changed_dates(stored, before, after)
+    if marts_folder and days:
+        refresh_mart_dates(sinks.read_event_table(spark, table), marts_folder, days)
+    return after
+
+
 def _rows_per_date(spark: SparkSession, table: str, days: list[dt.date]) -> dict[dt.date, int]:
     if not days:
         return {}

@@ -11,6 +11,7 @@ lines. The landing-area functions work on a listing DataFrame with ``path``,
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -154,6 +155,53 @@ def audit_landing_folder(spark: SparkSession, root: str) -> DataFrame:
                                      "valid boolean, file_count bigint, total_size_bytes bigint, reason string")
 
 
+# Larger objects do not fit in one row of the binary-file source.
+LARGEST_CHECKED = 2**31 - 1
+
+
+def _gzip_error(content: bytes) -> str | None:
+    """Why gzip data cannot be decompressed to its end; None if it can."""
+    rest = memoryview(content)
+    if not rest:
+        return "the file is empty"
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        try:
+            piece = rest
+            while piece:
+                member.decompress(piece, 1 << 20)
+                piece = member.unconsumed_tail
+        except zlib.error as error:
+            return f"damaged: {error}"
+        if not member.eof:
+            return "cut off: the compressed data has no end"
+        # Members may follow each other; zeros may fill up the file.
+        rest = memoryview(member.unused_data.lstrip(b"\0"))
+    return None
+
+
+def damaged_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files that cannot be decompressed to their end: file_name and reason.
+
+    Each file is one row of the binary-file source and is decompressed piece by
+    piece, so a task holds one compressed file at a time.
+    """
+    @F.udf("string")
+    def reason(content: bytes | None) -> str | None:
+        return "the file cannot be read" if content is None else _gzip_error(content)
+
+    # One row per batch: batches of many files would not fit in memory.
+    one_by_one = spark.newSession()
+    one_by_one.conf.set("spark.sql.execution.python.udf.maxRecordsPerBatch", "1")
+    name = F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name")
+    files = one_by_one.read.format("binaryFile").load(paths)
+    folder = new_work_folder(spark, "file-check")
+    (files.where(F.col("length") <= LARGEST_CHECKED).select(name, reason("content").alias("reason"))
+     .unionByName(files.where(F.col("length") > LARGEST_CHECKED).select(name, F.lit("over 2 GB: not checked").alias("reason")))
+     .where("reason is not null").write.parquet(folder))
+    return spark.read.schema("file_name string, reason string").parquet(folder)
+
+
 # --------------------------------------------------------------------------
 # Reading archive files
 

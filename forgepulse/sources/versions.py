@@ -57,6 +57,8 @@ class VersionedTable:
             return json.loads(text)
         if version:
             raise LookupError(f"{self.path} has no version {version}")
+        if self.partition_by is None:
+            return {"changes": [], "parts": {WHOLE: "."} if self.storage.list_files(self.path) else {}}
         prefix = f"{self.partition_by}="
         return {"changes": [], "parts": {name[len(prefix):]: name for name in self.storage.list_dirs(self.path) if name.startswith(prefix)}}
 
