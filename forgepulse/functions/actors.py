@@ -45,6 +45,8 @@ BOT_SUFFIX = "[bot]"
 AI_AGENT_TYPES = [label for label, _ in AI_AGENT_LOGINS]
 BOT_TYPES = ["Dependabot", "CI/CD Bot", "Security/Quality Bot", "Other Bot"]
 HUMAN_TYPE = "Human"
+# AI agents that people found and no rule lists.
+OTHER_AI_TYPE = "Other AI"
 ACTOR_TYPES = AI_AGENT_TYPES + BOT_TYPES + [HUMAN_TYPE]
 
 ALL_AI_LOGINS = [login for _, logins in AI_AGENT_LOGINS for login in logins]

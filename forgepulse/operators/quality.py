@@ -68,7 +68,7 @@ DECLARED_CHECKS: list[Check] = [
           allowed=tuple(scores.HEALTH_STATUSES)),
     *_not_null("ai_agent_stats", "stats_date", "actor_type", "total_events", "unique_agents"),
     *_range("ai_agent_stats", 0, 1, "push_ratio", "pr_ratio"),
-    Check("ai_agent_stats", "actor_type", ACCEPTED_VALUES, allowed=tuple(actors.ACTOR_TYPES)),
+    Check("ai_agent_stats", "actor_type", ACCEPTED_VALUES, allowed=(*actors.ACTOR_TYPES, actors.OTHER_AI_TYPE)),
     *_not_null("ai_ratio_timeline", "event_date", "total_events", "ai_events", "human_events"),
     *_range("ai_ratio_timeline", 0, 100, "ai_percentage"),
 ]

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators import dashboards as dash
 from forgepulse.operators import marts
-from forgepulse.plans import models
-from forgepulse.plans.build import read_mart
+from forgepulse.plans import models, publish
 from forgepulse.plans import sql_statements as rs
+from forgepulse.plans.build import read_mart
+from forgepulse.session import new_work_folder
 from forgepulse.sources.tables import DateLike, lookup_events, table_path
 
 # Dashboards are evaluated as of this date unless told otherwise.
@@ -54,6 +55,12 @@ def _daily_activity(spark: SparkSession, tables_dir: str, marts_folder: str | No
     return marts.with_day_sums(by_type.where(F.col("stats_date").isNotNull()))
 
 
+def publish_dashboards(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
+                       folder: str | None = None) -> DataFrame:
+    """Every tile of both dashboards published together as CSV; rows per tile."""
+    return publish.publish_dashboards(models.events(spark, tables_dir), folder or new_work_folder(spark, "published"), as_of)
+
+
 def top_repos_by_health(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_AS_OF,
                         days: int = 30, k: int = 10,
                         marts_folder: str | None = None) -> DataFrame:

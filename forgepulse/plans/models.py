@@ -60,6 +60,34 @@ def repo_health_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.repo_health_weekly(staged(spark, tables_dir))
 
 
+REPO_HEALTH_WEEKLY_SQL = rs.with_staged("""
+SELECT *, CASE WHEN overall_health_score >= 80 THEN 'Healthy' WHEN overall_health_score >= 50 THEN 'Moderate'
+    WHEN overall_health_score >= 20 THEN 'At Risk' ELSE 'Critical' END AS health_status
+FROM (SELECT *, round(activity_score * 0.4 + diversity_score * 0.3 + consistency_score * 0.3, 2) AS overall_health_score
+      FROM (SELECT *, CASE WHEN total_events < 10 THEN 20 WHEN total_events < 50 THEN 40 WHEN total_events < 100 THEN 60
+                WHEN total_events < 500 THEN 80 ELSE 100 END AS activity_score,
+              CASE WHEN push_events + pr_events + comment_events = 0 THEN 0.0::DOUBLE
+                ELSE ((push_events > 0)::INT + (pr_events > 0)::INT + (comment_events > 0)::INT
+                      + (watch_events > 0)::INT + (fork_events > 0)::INT) / 5.0::DOUBLE * 100 END AS diversity_score,
+              greatest(0, 100 - event_volatility / avg_daily_events * 100) AS consistency_score
+            FROM (SELECT week_start, repo_owner, repo_name, repo_owner || '/' || repo_name AS repo_full_name,
+                    sum(events) AS total_events, sum(push) AS push_events, sum(pr) AS pr_events, sum(comment) AS comment_events,
+                    sum(watch) AS watch_events, sum(fork) AS fork_events, any_value(people) AS unique_contributors,
+                    count_if(push > 0) AS days_with_pushes, avg(events) AS avg_daily_events,
+                    stddev_samp(events) AS event_volatility, max(events) AS peak_daily_events
+                  FROM (SELECT r.*, count(s.event_id) AS events, count_if(s.event_type = 'PushEvent') AS push,
+                          count_if(s.event_type = 'PullRequestEvent') AS pr, count_if(s.event_type = 'IssueCommentEvent') AS comment,
+                          count_if(s.event_type = 'WatchEvent') AS watch, count_if(s.event_type = 'ForkEvent') AS fork
+                        FROM (SELECT * FROM (SELECT event_week AS week_start, repo_owner_parsed AS repo_owner, repo_name_parsed AS repo_name,
+                                count(DISTINCT actor_login) AS people FROM staged_events WHERE repo_name_parsed IS NOT NULL GROUP BY ALL) w
+                              CROSS JOIN range(7) d(day)) r
+                        LEFT JOIN staged_events s ON s.repo_owner_parsed = r.repo_owner AND s.repo_name_parsed = r.repo_name
+                          AND s.event_date = r.week_start + CAST(r.day AS INTEGER)
+                        GROUP BY ALL) days
+                  GROUP BY week_start, repo_owner, repo_name) weeks) scored) rated
+""")
+
+
 def ai_agent_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The AI agent mart."""
     return marts.ai_agent_stats(staged(spark, tables_dir))

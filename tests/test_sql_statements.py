@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from forgepulse.plans import checks, dashboards, models, tables
+from forgepulse.plans import activity, checks, dashboards, models, tables
 
 from .compare import assert_same, normalise, spark_rows
 from .conftest import data_root, tables as scale_dir
 
-MODULES = [models, dashboards, checks, tables]
+MODULES = [models, dashboards, checks, tables, activity]
 
 
 def statements():
