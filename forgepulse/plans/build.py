@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from forgepulse.operators import marts, quality, staging
 from forgepulse.plans.models import events as read_events
+from forgepulse.schemas import EVENT_TABLE
 from forgepulse.session import new_work_folder
 from forgepulse.sources import sinks
 from forgepulse.sources.tables import DateLike, as_date
@@ -69,10 +70,10 @@ def mart_table(spark: SparkSession, folder: str, spec: ModelSpec) -> VersionedTa
     return VersionedTable(spark, mart_path(folder, spec.name), spec.partition_column)
 
 
-def read_mart(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """A published mart, its latest version."""
-    frame = mart_table(spark, folder, next(s for s in TABLE_SPECS if s.name == name)).read(schema)
-    return frame.select(*schema.names) if schema else frame
+def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A published mart, its latest version, with the columns its model gives."""
+    schema = MART_BUILDERS[name](staging.staged_events(spark.createDataFrame([], EVENT_TABLE))).schema
+    return mart_table(spark, folder, next(s for s in TABLE_SPECS if s.name == name)).read(schema).select(*schema.names)
 
 
 def publish_table(df: DataFrame, folder: str, spec: ModelSpec) -> DataFrame:
@@ -169,6 +170,6 @@ def refresh_mart_dates(events: DataFrame, folder: str, dates: list[DateLike]) ->
 def mart_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per (model_name, mart_date) of the three mart tables."""
     return reduce(DataFrame.unionByName, [
-        mart_table(spark, folder, spec).read().groupBy(F.col(spec.partition_column).alias("mart_date"))
+        read_mart(spark, folder, spec.name).groupBy(F.col(spec.partition_column).alias("mart_date"))
         .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(spec.name).alias("model_name"), "mart_date", "row_count")
         for spec in TABLE_SPECS])

@@ -40,10 +40,9 @@ def _mart(spark: SparkSession, tables_dir: str, name: str, marts_folder: str | N
     """A mart, read from the tables the model build published under
     ``marts_folder`` (scans pruned to the window's dates), or else built from
     the event table."""
-    built = MART_BUILDERS[name](_staged(spark, tables_dir))
-    if not marts_folder:
-        return built
-    return read_mart(spark, marts_folder, name, built.schema)
+    if marts_folder:
+        return read_mart(spark, marts_folder, name)
+    return MART_BUILDERS[name](_staged(spark, tables_dir))
 
 
 def _daily_activity(spark: SparkSession, tables_dir: str, marts_folder: str | None) -> DataFrame:

@@ -108,7 +108,7 @@ def test_mart_refresh_stopped_at_every_write(spark, scratch, monkeypatch):
     seen = stopped_everywhere(monkeypatch, lambda run: build.refresh_mart_dates(new, folder, [D1, D2]), days)
     assert seen and all(s == whole for s in seen)
     expected = build.MART_BUILDERS["repo_health"](staging.staged_events(new))
-    assert rows_of(build.read_mart(spark, folder, "repo_health", expected.schema)) == rows_of(expected)
+    assert rows_of(build.read_mart(spark, folder, "repo_health")) == rows_of(expected)
 
 
 def test_versions_stay_readable_and_come_back(spark, table):
