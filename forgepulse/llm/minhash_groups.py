@@ -120,37 +120,17 @@ def _possible(a: Column, b: Column, threshold: int) -> Column:
     return 100 * common >= threshold * (a["n"] + b["n"] - common)
 
 
-def _star_pairs(members: DataFrame, threshold: int) -> DataFrame:
-    """Each set with the centres of its buckets that are in other groups."""
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Each set of a bucket with the bucket's centre, the set that meets the most others."""
     met = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("met"))
     known = members.join(met, "bucket").groupBy("set_id").agg(F.sum("met").alias("met"))
     ranked = members.join(known, "set_id")
     centres = ranked.groupBy("bucket").agg(F.max(F.struct("met", "set_id", "size", "group")).alias("centre"))
-    return (members.join(centres, "bucket")
-            .where((F.col("centre.group") != F.col("group")) & _possible(F.col("size"), F.col("centre.size"), threshold))
-            .select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).distinct())
+    return members.join(centres, "bucket")
 
 
-def _remaining_pairs(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Sets of different groups that share a bucket; the largest group is only paired with others.
-
-    A pair is made in the first bucket that its sets share and in no other.
-    """
-    groups = members.groupBy("bucket", "group").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("n_groups")).where("n_groups > 1")
-    mixed = written(members.join(groups.select("bucket", F.col("largest.group").alias("largest")), "bucket")
-                    .join(sets.select("set_id", "hashes"), "set_id"), "mixed-buckets")
-    few = mixed.where(F.col("group") != F.col("largest")).select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "group", "size", "hashes")])
-    all_ = mixed.select("bucket", "largest", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "group", "size", "hashes")])
-    once = (F.col("group_b") == F.col("largest")) | (F.col("set_id_a") < F.col("set_id_b"))
-    first = F.array_intersect("hashes_a", "hashes_b")[0] == F.col("bucket")
-    return (few.join(all_, "bucket")
-            .where((F.col("group_a") != F.col("group_b")) & once & _possible(F.col("size_a"), F.col("size_b"), threshold) & first)
-            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
-
-
-def _confirmed(pairs: DataFrame, shingles: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the threshold.
+def _side_by_side(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the whole sets of both.
 
     The set of a much-compared ``b`` is copied, so that no task compares it with all.
     """
@@ -159,10 +139,44 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, threshold: int) -> DataFra
     centres = (shingles.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("hashes").alias("hashes_b"))
                .join(slots, "b").withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("slots") - 1))))
     pairs = pairs.join(slots, "b").withColumn("slot", F.pmod(F.xxhash64("a"), F.col("slots")).cast("int")).drop("slots")
-    common = F.size(F.array_intersect("hashes_a", "hashes_b"))
     return (pairs.join(shingles.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("hashes").alias("hashes_a")), "a")
-            .join(centres, ["b", "slot"])
-            .where(100 * common >= threshold * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
+            .join(centres, ["b", "slot"]))
+
+
+def _star_links(members: DataFrame, shingles: DataFrame, threshold: int) -> DataFrame:
+    """Links (a, b) of sets with the centres of their buckets."""
+    pairs = (_with_centres(members).where((F.col("centre.set_id") != F.col("set_id")) & _possible(F.col("size"), F.col("centre.size"), threshold))
+             .select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).distinct())
+    common = F.size(F.array_intersect("hashes_a", "hashes_b"))
+    return _side_by_side(pairs, shingles).where(100 * common >= threshold * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
+
+
+def _remaining_links(members: DataFrame, shingles: DataFrame, threshold: int) -> DataFrame:
+    """Links (a, b) between sets of different groups that share a bucket.
+
+    The largest group of a bucket is only compared with the others. Sets are
+    compared by their differences from the bucket's centre, which are short:
+    what two sets differ in is what one of them, not both, differs in from it.
+    """
+    groups = members.groupBy("bucket", "group").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("n_groups")).where("n_groups > 1")
+    mixed = written(_with_centres(members.join(groups.select("bucket", F.col("largest.group").alias("largest")), "bucket"))
+                    .withColumn("centre", F.col("centre.set_id")), "mixed-buckets")
+    pairs = mixed.select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
+    differences = _side_by_side(pairs, shingles).select(
+        F.col("a").alias("set_id"), F.col("b").alias("centre"),
+        F.concat(F.array_except("hashes_a", "hashes_b"), F.array_except("hashes_b", "hashes_a")).alias("apart"))
+    mixed = mixed.join(written(differences, "near-differences"), ["set_id", "centre"])
+    few = mixed.where(F.col("group") != F.col("largest")).select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "group", "size", "apart")])
+    all_ = mixed.select("bucket", "largest", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "group", "size", "apart")])
+    once = (F.col("group_b") == F.col("largest")) | (F.col("set_id_a") < F.col("set_id_b"))
+    total = F.col("size_a.n") + F.col("size_b.n")
+    linked = lambda apart: 100 * (total - apart) >= threshold * (total + apart)
+    a, b = F.size("apart_a"), F.size("apart_b")
+    return (few.join(all_, "bucket")
+            .where((F.col("group_a") != F.col("group_b")) & once & _possible(F.col("size_a"), F.col("size_b"), threshold)
+                   & linked(F.abs(a - b)) & linked(a + b - 2 * F.size(F.array_intersect("apart_a", "apart_b"))))
+            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
 
 
 def _linked(sets: DataFrame, documents: DataFrame, shingle_words: int, threshold: int) -> DataFrame:
@@ -175,11 +189,11 @@ def _linked(sets: DataFrame, documents: DataFrame, shingle_words: int, threshold
                        .select("s.*").dropDuplicates(["set_id"]), "near-shingles")
     rows = written(rows.join(_shared_shingles(shingles), "set_id").where(100 * F.col("n_shared") >= threshold * F.col("n"))
                    .select("set_id", "bucket", F.struct("n", "n_shared").alias("size")), "near-buckets")
-    links = written(_confirmed(_star_pairs(rows.withColumn("group", F.col("set_id")), threshold), shingles, threshold), "near-links")
+    links = written(_star_links(rows.withColumn("group", F.col("set_id")), shingles, threshold), "near-links")
     known = small_side(written(connected_components(links), "near-groups"))
     members = (rows.join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("group", F.coalesce("component", "set_id")).drop("component"))
-    more = written(_confirmed(_remaining_pairs(members, sets, threshold), shingles, threshold), "near-links")
+    more = written(_remaining_links(members, shingles, threshold), "near-links")
     return connected_components(reduce(DataFrame.unionAll, [links, more]))
 
 
