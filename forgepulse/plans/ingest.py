@@ -136,15 +136,15 @@ def validate_landing(spark: SparkSession, areas: dict[str, str]) -> DataFrame:
         files = spark.createDataFrame([(name, None if name in packed else "not a .gz file") for name in names],
                                       "file_name string, unfit string")
         if packed:
-            damaged = archive.damaged_files(spark, [f"{folder}/{name}" for name in packed])
-            bad = {r["file_name"] for r in damaged.select("file_name").collect()}
+            checked = archive.checked_files(spark, [f"{folder}/{name}" for name in packed])
+            bad = {r["file_name"] for r in checked.where("reason is not null").collect()}
             sound = [f"{folder}/{name}" for name in packed if name not in bad]
         else:
-            damaged, sound = spark.createDataFrame([], "file_name string, reason string"), []
+            checked, sound = spark.createDataFrame([], "file_name string, reason string"), []
         lines = (spread_for_parse(archive.read_lines_in_order(spark, sound), len(sound)) if sound
                  else spark.createDataFrame([], "file_name string, line_no long, line string"))
         counts = ingest.completeness_counts(lines)
-        found = (files.join(damaged, "file_name", "left").join(counts, "file_name", "left")
+        found = (files.join(checked, "file_name", "left").join(counts, "file_name", "left")
                  .withColumn("reason", F.coalesce("reason", "unfit")))
         valid = F.col("reason").isNull()
         count = lambda name: F.when(valid, F.coalesce(name, F.lit(0))).cast("long").alias(name)

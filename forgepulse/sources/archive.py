@@ -162,8 +162,6 @@ LARGEST_CHECKED = 2**31 - 1
 def _gzip_error(content: bytes) -> str | None:
     """Why gzip data cannot be decompressed to its end; None if it can."""
     rest = memoryview(content)
-    if not rest:
-        return "the file is empty"
     while rest:
         member = zlib.decompressobj(wbits=31)
         try:
@@ -180,8 +178,8 @@ def _gzip_error(content: bytes) -> str | None:
     return None
 
 
-def damaged_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The files that cannot be decompressed to their end: file_name and reason.
+def checked_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Per file why it cannot be decompressed to its end, or null: file_name and reason.
 
     Each file is one row of the binary-file source and is decompressed piece by
     piece, so a task holds one compressed file at a time.
@@ -198,8 +196,12 @@ def damaged_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     folder = new_work_folder(spark, "file-check")
     (files.where(F.col("length") <= LARGEST_CHECKED).select(name, reason("content").alias("reason"))
      .unionByName(files.where(F.col("length") > LARGEST_CHECKED).select(name, F.lit("over 2 GB: not checked").alias("reason")))
-     .where("reason is not null").write.parquet(folder))
-    return spark.read.schema("file_name string, reason string").parquet(folder)
+     .write.parquet(folder))
+    # Sources leave out files without any byte.
+    listed = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in paths], "file_name string")
+    found = spark.read.schema("file_name string, reason string").parquet(folder).withColumn("seen", F.lit(True))
+    return listed.join(found, "file_name", "left").select(
+        "file_name", F.when(F.col("seen"), F.col("reason")).otherwise("the file is empty").alias("reason"))
 
 
 # --------------------------------------------------------------------------
