@@ -156,16 +156,30 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES) -> D
     return marked.withColumn("secret_spans", spans).drop("_to_verify")
 
 
+# Characters of a text that are redacted together.
+PIECE = 4096
+
+
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; overlapping spans give one mark."""
-    state = F.struct(F.lit(0).alias("end"), F.lit([]).cast("array<string>").alias("parts"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, F.greatest(span["start"] - done["end"], F.lit(0)))
-        fresh = (span["start"] > done["end"]) | (done["end"] == 0)
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"),
-                        F.when(fresh, F.concat(done["parts"], F.array(gap, F.lit(mark)))).otherwise(done["parts"]).alias("parts"))
-
-    cleaned = F.aggregate(spans, state, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, s["end"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, cleaned).otherwise(text)
+    """The text with every span replaced by ``mark``; spans that overlap or touch give one mark.
+
+    ``spans`` are sorted by start. The text is cut into pieces, so that the time
+    grows with its length also when it is full of secrets.
+    """
+    def piece(chunk: Column, k: Column) -> Column:
+        base = k * PIECE
+        own = F.filter(spans, lambda s: (s["start"] >= base) & (s["start"] < base + PIECE))
+        reached = F.coalesce(F.array_max(F.transform(F.filter(spans, lambda s: s["start"] < base), lambda s: s["end"])), F.lit(0))
+        rest = lambda end: F.greatest(end - base, F.lit(0))
+
+        def step(done: Column, span: Column) -> Column:
+            gap = F.substring(chunk, rest(done["end"]) + 1, F.greatest(span["start"] - base - rest(done["end"]), F.lit(0)))
+            fresh = (span["start"] > done["end"]) | (done["end"] == 0)
+            return F.struct(F.greatest(done["end"], span["end"]).alias("end"),
+                            F.when(fresh, F.concat(done["parts"], F.array(gap, F.lit(mark)))).otherwise(done["parts"]).alias("parts"))
+
+        state = F.struct(reached.cast("int").alias("end"), F.lit([]).cast("array<string>").alias("parts"))
+        return F.aggregate(own, state, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(chunk, rest(s["end"]) + 1, PIECE)))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(pieces, piece), "")).otherwise(text)
