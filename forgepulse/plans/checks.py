@@ -38,19 +38,6 @@ def quality_report(spark: SparkSession, tables_dir: str,
     return quality.quality_report(frames, select_checks(checks))
 
 
-def _check_sql(chk: quality.Check) -> str:
-    if chk.check == quality.NOT_NULL:
-        cond = f"{chk.column} IS NULL"
-    elif chk.check == quality.RANGE:
-        cond = f"{chk.column} IS NOT NULL AND {chk.column} NOT BETWEEN {chk.low} AND {chk.high}"
-    else:
-        allowed = ", ".join("'" + v + "'" for v in chk.allowed)
-        cond = f"{chk.column} IS NOT NULL AND {chk.column} NOT IN ({allowed})"
-    return (f"SELECT '{chk.model}' AS model, '{chk.column}' AS column_name, "
-            f"'{chk.check}' AS \"check\", CAST(count_if({cond}) AS BIGINT) AS failures "
-            f"FROM {chk.model}")
-
-
 def failing_rows(spark: SparkSession, tables_dir: str,
                  checks: list[str] | None = None) -> DataFrame:
     """The rows that break the chosen checks, each as a JSON object."""
