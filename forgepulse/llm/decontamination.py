@@ -5,7 +5,8 @@ placeholders. Every run of eight template words of a document is looked up
 among those of the benchmark by hash, and shorter items as a whole. For the runs that meet, the replaced
 values are compared: a passage counts as leaked only if each value of the
 benchmark item stands for one value in the document throughout, so texts that
-merely share a form are left alone.
+merely share a form are left alone. Items that are almost only values, which no
+template can tell apart, are looked up by their exact words.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from forgepulse.llm.tables import small_side, written
 WINDOW = 8
 # Of a window's words, this many at least must not be placeholders.
 PLAIN_WORDS = 4
+# Rows of item windows, with their words below 1 KB each, that every task may hold at once.
+BROADCAST_WINDOWS = 100_000
 # Neighbouring windows that must match, or all of an item that has fewer.
 MIN_WINDOWS = 3
 
@@ -29,6 +32,12 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "l
          "euros", "cents", "percent", "usd", "eur"]
 
 MAX_CHARS = 2**31 - 1
+# Scripts written without spaces between words; each character counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[\p{{L}}&&[^{UNSPACED}]]+"
+LETTER = rf"[\p{{L}}&&[{UNSPACED}]]"
+# What ends a sentence or quotation, or stands before one.
+SENTENCE_END = r"[.!?:;\n\"“”„«»。！？：；]"
 NUMBER = r"\p{N}+(?:[.,:]\p{N}+)*"
 # A capitalised word that follows another word of its sentence.
 NAME = r"\p{Lu}(?<=[^.!?\s]\s\p{Lu})\p{Ll}+(?!\p{L})"
@@ -54,7 +63,7 @@ def forms(text: Column, common: list[str]) -> Column:
     """
     typed = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), NAME, "#p"), FIRST, f"{UNSURE}$1")
     typed = F.regexp_replace(F.regexp_replace(typed, NUMBER, " #n "), UNIT, "#n #u")
-    words = F.regexp_extract_all(F.lower(typed), F.lit(rf"[#{UNSURE}]?\p{{L}}+"), F.lit(0))
+    words = F.regexp_extract_all(F.lower(typed), F.lit(rf"[#{UNSURE}]?{WORD}|{LETTER}"), F.lit(0))
     known = [UNSURE + word for word in common]
     return F.transform(words, lambda word: F.when(~word.startswith(UNSURE), word)
                        .when(word.isin(known), F.substring(word, 2, MAX_CHARS)).otherwise("#p"))
@@ -62,7 +71,14 @@ def forms(text: Column, common: list[str]) -> Column:
 
 def values(text: Column) -> Column:
     """The words of a text as they stand, one for each of ``forms``, in lower case."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(rf"{NUMBER}|\p{{L}}+"), F.lit(0))
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(rf"{NUMBER}|{WORD}|{LETTER}"), F.lit(0))
+
+
+def ends(text: Column) -> Column:
+    """For each of ``values``, whether a sentence, a quotation or the text ends after it."""
+    gaps = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))),
+                                F.lit(rf"(?:{NUMBER}|{WORD}|{LETTER})([^\p{{L}}\p{{N}}]*)"), F.lit(1))
+    return F.transform(gaps, lambda gap, i: gap.rlike(SENTENCE_END) | (i == F.size(gaps) - 1))
 
 
 def _windows(words: Column, length: Column) -> Column:
@@ -82,8 +98,8 @@ def _plain(words: Column) -> Column:
 def item_windows(benchmark: DataFrame, common: list[str]) -> DataFrame:
     """The windows to look for: item_id, item_key, exact, length, hash, item_place, item_words.
 
-    An item under ``WINDOW`` words is one window. If too few of its words are
-    plain to recognise it by its form, it is ``exact``: hashed by its values.
+    An item under ``WINDOW`` words is one window. If no window has enough plain
+    words to recognise it by its form, the item is ``exact``: hashed by its values.
     What stands before a passage can turn its first word into a name or a
     unit, so the first window is also looked up in these forms.
     """
@@ -93,11 +109,13 @@ def item_windows(benchmark: DataFrame, common: list[str]) -> DataFrame:
     hashed = F.when(F.col("exact"), F.col("words.value")).otherwise(
         F.concat(F.array("first"), F.slice("words.form", F.lit(2), n - 1)))
     own = F.slice("words", F.col("place") + 1, F.col("length"))
+    size = F.least(n, F.lit(WINDOW))
+    by_form = F.exists(F.sequence(F.lit(1), n - size + 1), lambda i: _plain(F.slice(words, i, size)) >= PLAIN_WORDS)
     return (benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), F.arrays_zip(
                 forms(F.col("text"), common).alias("form"), values(F.col("text")).alias("value")).alias("words"))
-            .where(n >= PLAIN_WORDS).withColumn("exact", (n < WINDOW) & (_plain(words) < PLAIN_WORDS))
+            .where(n > 0).withColumn("exact", ~by_form)
             .withColumn("first", F.explode(looks))
-            .select("item_id", "item_key", "exact", "words", F.inline(_windows(hashed, F.least(n, F.lit(WINDOW)))))
+            .select("item_id", "item_key", "exact", "words", F.inline(_windows(hashed, size)))
             .select("item_id", "item_key", "exact", "length", "hash", F.col("place").alias("item_place"), own.alias("item_words"))
             .where(F.col("exact") | (_plain(F.col("item_words")) >= PLAIN_WORDS)).distinct())
 
@@ -118,8 +136,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row per document text and item. ``n_windows`` counts the matching
     runs of the longest passage and ``same_values`` tells whether numbers,
     names and units are those of the item or were replaced. Items under eight
-    words are looked for as a whole; those under four are ordinary phrases and
-    are not looked for. Null and empty texts hold nothing. Repeated rows of one
+    words are looked for as a whole. Those under four could be part of any
+    sentence, so they count only where they stand between the ends of sentences,
+    quotations or the text. Null and empty texts hold nothing. Repeated rows of one
     id and text give one row; further columns are ignored.
     """
     common = common_words(benchmark)
@@ -131,13 +150,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     met = written(keyed.select("_row_key", F.explode(places["hash"]).alias("hash"))
                   .join(small_side(items.select("hash").distinct()), "hash", "left_semi")
                   .select("_row_key").distinct(), "documents-with-windows")
-    words = F.arrays_zip(forms(F.col("text"), common).alias("form"), values(F.col("text")).alias("value"))
+    words = F.arrays_zip(forms(F.col("text"), common).alias("form"), values(F.col("text")).alias("value"),
+                         ends(F.col("text")).alias("ends"))
     runs = let(words, lambda words: F.transform(places, lambda at: F.struct(
-        at["hash"].alias("hash"), at["place"].alias("place"), F.slice(words, at["place"] + 1, at["length"]).alias("words"))))
+        at["hash"].alias("hash"), at["place"].alias("place"), F.slice(words, at["place"] + 1, at["length"]).alias("words"),
+        ((at["place"] == 0) | F.get(words, at["place"] - 1)["ends"]).alias("begins"))))
     # A first word that only looks like a name or unit has to be the item's.
     first = F.col("item_words")[0]
     found = (keyed.join(small_side(met), "_row_key", "left_semi").select("doc_id", "_row_key", F.inline(runs))
-             .join(small_side(items), "hash")
+             .join(small_side(items, BROADCAST_WINDOWS), "hash")
+             .where((F.col("length") >= PLAIN_WORDS) | (F.col("begins") & F.element_at("words", -1)["ends"]))
              .where(first["form"].startswith("#") | (first["value"] == F.col("words")[0]["value"])))
     n_windows = items.groupBy("item_key").agg(F.count_distinct("item_place").alias("n_item"))
     pairs = F.transform(F.filter(F.arrays_zip("item_words", "words"), lambda p: p["item_words"]["form"].startswith("#")),
