@@ -32,10 +32,9 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "l
          "euros", "cents", "percent", "usd", "eur"]
 
 MAX_CHARS = 2**31 - 1
-# Scripts written without spaces between words; each character counts as a word.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[\p{{L}}&&[^{UNSPACED}]]+"
-LETTER = rf"[\p{{L}}&&[{UNSPACED}]]"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words; each character counts as a word.
+UNSPACED = (r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+            r"\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]")
 # What ends a sentence or quotation, or stands before one.
 SENTENCE_END = r"[.!?:;\n\"“”„«»。！？：；]"
 NUMBER = r"\p{N}+(?:[.,:]\p{N}+)*"
@@ -48,6 +47,12 @@ UNSURE = "\uE000"
 UNIT = rf"#n\s*(?:{'|'.join(UNITS)})(?!\p{{L}})"
 
 
+def spaced(text: Column) -> Column:
+    """The text with spaces around characters of ``UNSPACED`` scripts; null gives ''."""
+    text = F.coalesce(text, F.lit(""))
+    return F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+
+
 def common_words(benchmark: DataFrame) -> list[str]:
     """The words that the benchmark also writes in lower case, so they are no names."""
     words = F.regexp_extract_all("text", F.lit(r"(?<!\p{L})\p{Ll}+(?!\p{L})"), F.lit(0))
@@ -61,9 +66,9 @@ def forms(text: Column, common: list[str]) -> Column:
     name is a capitalised word inside a sentence, or at its start if it is not
     among the ``common`` words. Punctuation is dropped. Null gives no words.
     """
-    typed = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), NAME, "#p"), FIRST, f"{UNSURE}$1")
+    typed = F.regexp_replace(F.regexp_replace(spaced(text), NAME, "#p"), FIRST, f"{UNSURE}$1")
     typed = F.regexp_replace(F.regexp_replace(typed, NUMBER, " #n "), UNIT, "#n #u")
-    words = F.regexp_extract_all(F.lower(typed), F.lit(rf"[#{UNSURE}]?{WORD}|{LETTER}"), F.lit(0))
+    words = F.regexp_extract_all(F.lower(typed), F.lit(rf"[#{UNSURE}]?\p{{L}}+"), F.lit(0))
     known = [UNSURE + word for word in common]
     return F.transform(words, lambda word: F.when(~word.startswith(UNSURE), word)
                        .when(word.isin(known), F.substring(word, 2, MAX_CHARS)).otherwise("#p"))
@@ -71,14 +76,14 @@ def forms(text: Column, common: list[str]) -> Column:
 
 def values(text: Column) -> Column:
     """The words of a text as they stand, one for each of ``forms``, in lower case."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(rf"{NUMBER}|{WORD}|{LETTER}"), F.lit(0))
+    return F.regexp_extract_all(F.lower(spaced(text)), F.lit(rf"{NUMBER}|\p{{L}}+"), F.lit(0))
 
 
 def ends(text: Column) -> Column:
     """For each of ``values``, whether a sentence, a quotation or the text ends after it."""
-    gaps = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))),
-                                F.lit(rf"(?:{NUMBER}|{WORD}|{LETTER})([^\p{{L}}\p{{N}}]*)"), F.lit(1))
-    return F.transform(gaps, lambda gap, i: gap.rlike(SENTENCE_END) | (i == F.size(gaps) - 1))
+    gaps = F.regexp_extract_all(F.lower(spaced(text)),
+                                F.lit(rf"(?:{NUMBER}|\p{{L}}+)([^\p{{L}}\p{{N}}]*)"), F.lit(1))
+    return let(gaps, lambda gaps: F.transform(gaps, lambda gap, i: gap.rlike(SENTENCE_END) | (i == F.size(gaps) - 1)))
 
 
 def _windows(words: Column, length: Column) -> Column:
