@@ -38,6 +38,10 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}}
 TEXT = "#text"
+# An element around at least this share of the page's text and one of these tags wraps the
+# page. What its own tag and class say against it, as in ``has-sidebar``, does not count.
+WRAPPER_SHARE = 0.9
+WRAPPED = {"main", "article", "h1"}
 # Pages whose nodes go through the trees together.
 PAGES_AT_ONCE = 64
 
@@ -150,8 +154,9 @@ def read_page(html: str, holds: Mapping[str, float]) -> Page:
     chars = [len(node.text) for node in nodes]
     linked = [min(len(node.text), builder.linked.get(node, 0)) for node in nodes]
     inner = [1] * n
+    wrapped = [int(node.tag in WRAPPED) for node in nodes]
     for i in range(n - 1, 0, -1):
-        for sums in (chars, linked, inner):
+        for sums in (chars, linked, inner, wrapped):
             sums[parents[i]] += sums[i]
     features: list[tuple[float, ...]] = []
     for i, node in enumerate(nodes):
@@ -159,6 +164,8 @@ def read_page(html: str, holds: Mapping[str, float]) -> Page:
         tag = holds.get(f"<{node.tag}>", 0.0)
         known = [holds[w] for w in node.words if w in holds] or [0.0]
         low, high, size = min(known), max(known), chars[i]
+        if node.tag in ("html", "body") or (wrapped[i] and size >= WRAPPER_SHARE * chars[0]):
+            tag, low, high = max(0.0, tag), max(0.0, low), max(0.0, high)
         features.append((
             tag, low, high, min(up[3], tag), min(up[4], low), max(up[5], high), up[6] + 1,
             math.log1p(size), size / inner[i], linked[i] / max(1, size), size / max(1, chars[0]),
