@@ -23,6 +23,11 @@ def stripped(line: Column) -> Column:
     return F.trim(line, F.lit(WHITE_SPACE))
 
 
+# Characters from which a line may hold a text that the plain parser refuses.
+LONG_LINE = 20_000_000
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+
 def parse(text: Column) -> Column:
     """Stripped text and a mark derived from it, as one VARIANT array.
 
@@ -30,7 +35,8 @@ def parse(text: Column) -> Column:
     would go unseen. Inside an array that ends with the mark it cannot: the
     mark is the second element only if the line is exactly one value.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _mark(text), F.lit('"]')))
+    marked = F.concat(F.lit("["), text, F.lit(',"'), _mark(text), F.lit('"]'))
+    return F.when(F.length(text) >= LONG_LINE, F.from_json(marked, "variant", ANY_LENGTH)).otherwise(F.try_parse_json(marked))
 
 
 def _mark(text: Column) -> Column:
@@ -63,7 +69,7 @@ def text_or(v: Column, path: str, absent: str, null: str | None) -> Column:
 def id_text(v: Column, line: Column) -> Column:
     """The event id as text; a number too long for a VARIANT keeps its digits."""
     long_number = F.schema_of_variant(_field(v, "$.id")) == "DOUBLE"
-    return F.when(long_number, F.from_json(stripped(line), "id string")["id"]).otherwise(
+    return F.when(long_number, F.from_json(stripped(line), "id string", ANY_LENGTH)["id"]).otherwise(
         text_or(v, "$.id", "", "None"))
 
 
@@ -77,7 +83,7 @@ def payload_text(v: Column, line: Column) -> Column:
     nested = F.schema_of_variant(field).rlike("^(OBJECT|ARRAY)")
     return (F.when(field.isNull(), F.lit("{}"))
             .when(F.is_variant_null(field), F.lit(None).cast("string"))
-            .when(line.rlike(r"\d[\d.]{38}") & nested, F.from_json(stripped(line), "payload string")["payload"])
+            .when(line.rlike(r"\d[\d.]{38}") & nested, F.from_json(stripped(line), "payload string", ANY_LENGTH)["payload"])
             .otherwise(F.to_json(field)))
 
 

@@ -14,6 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.raw_json import ANY_LENGTH
 from forgepulse.schemas import EVENT_CLUSTER_KEYS, EVENT_COLUMNS, EVENT_TABLE
 from forgepulse.sources.storage import Storage
 from forgepulse.sources.versions import VersionedTable
@@ -139,4 +140,4 @@ def write_ndjson(df: DataFrame, path: str, partition_by: str) -> None:
 def read_ndjson(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read gzip NDJSON written by ``write_ndjson`` with an explicit schema."""
     fields = [f.name for f in schema.fields]
-    return spark.read.schema(schema).json(path).select(*fields)
+    return spark.read.schema(schema).options(**ANY_LENGTH).json(path).select(*fields)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from forgepulse.operators import ingest
 from forgepulse.plans import ingest as loads
@@ -28,6 +29,16 @@ def test_only_single_objects_are_records(spark, line, is_record):
     assert flat(spark, line).count() == int(is_record)
 
 
+def test_very_long_texts_are_kept(spark):
+    size = 21_000_000
+    start = spark.range(1).select(F.lit(FILE).alias("file_name"), F.lit(1).cast("long").alias("line_no"), F.concat(
+        F.lit('{"id":"7","repo":{"name":"a/b"},"payload":{"body":"'), F.repeat(F.lit("x"), size), F.lit('"')).alias("line"))
+    good, cut = (start.withColumn("line", F.concat("line", F.lit(end))) for end in ("}}", "}} junk"))
+    rows = ingest.flatten_events(good.union(cut)).select(
+        "event_id", "repo_owner", F.length("payload")).collect()
+    assert list(map(tuple, rows)) == [("7", "a", size + len('{"body":""}'))]
+
+
 def test_long_numbers_keep_their_digits(spark):
     digits = "12345678901234567890123456789012345678901234567890"
     row = flat(spark, f'{{"id":{digits},"payload":{{"n":{digits}}}}}').first()
