@@ -3,9 +3,11 @@
 import datetime as dt
 import gzip
 import os
+import re
 
 import pytest
 
+from forgepulse.operators import repair
 from forgepulse.plans import build, daily
 from forgepulse.plans import ingest as ingest_jobs
 from forgepulse.plans import tables as table_jobs
@@ -59,6 +61,17 @@ def test_repair_of_chosen_dates_only(spark, scratch):
     assert sorted((r["event_date"], r["loaded_at"].hour) for r in repaired.collect()) == [(D1, 1), (D1, 2), (D2, 2)]
 
 
+def test_payloads_are_shuffled_once(spark, capsys):
+    events = events_frame(spark, [event(event_id="x", created_at=at(D1))])
+
+    def shuffles_with_payload(frame):
+        frame.explain("formatted")
+        return len(re.findall(r"\) Exchange\nInput[^\n]*\bpayload#", capsys.readouterr().out))
+
+    assert shuffles_with_payload(repair.dates_to_repair(events)) == 0
+    assert shuffles_with_payload(repair.without_repeats(events)) == 1
+
+
 def test_damaged_files_are_reported_and_others_counted(spark, scratch):
     folder = os.path.join(scratch, "landing")
     good = af.line("1", "2024-01-01T00:00:00Z")
